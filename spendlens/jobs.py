@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from spendlens.plans import lending
+from spendlens.plans import activity, clicks, lending, loading, segments
 from spendlens.runtime import run_folder, write_and_reload
-from spendlens.sinks import format_line, write_lines
-from spendlens.sources import DataFolder
+from spendlens.sinks import format_line, write_lines, write_table
+from spendlens.sources import TABLE_NAMES, DataFolder
 
 REFERENCE_SPOT_CHECK_UID = "77371"
 
@@ -132,3 +132,188 @@ def user_loan_rows(spark: SparkSession, data_dir: str, uid: str = REFERENCE_SPOT
 def loan_rows_for_user(spark: SparkSession, data_dir: str, uid: str = REFERENCE_SPOT_CHECK_UID) -> DataFrame:
     """All loan rows of one uid, unchanged."""
     return lending.loan_rows_for_user(_tables(spark, data_dir).loans(), uid)
+
+
+# User segments and pairings ---------------------------------------------------------
+
+
+def never_discounted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered users with no discounted purchase line."""
+    t = _tables(spark, data_dir)
+    return segments.never_discounted_users(t.profiles(), t.purchases())
+
+
+def never_borrowed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered users with no loan of non-zero amount."""
+    t = _tables(spark, data_dir)
+    return segments.never_borrowed_users(t.profiles(), t.loans())
+
+
+def full_price_non_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered users who never bought at a discount and never borrowed."""
+    t = _tables(spark, data_dir)
+    return segments.full_price_non_borrowers(t.profiles(), t.purchases(), t.loans())
+
+
+def full_price_buyers_non_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As full_price_non_borrowers, for users who bought at least once."""
+    t = _tables(spark, data_dir)
+    return segments.full_price_buyers_non_borrowers(t.profiles(), t.purchases(), t.loans())
+
+
+def dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered users with no purchase, loan or click."""
+    t = _tables(spark, data_dir)
+    return segments.dormant_users(t.profiles(), t.purchases(), t.loans(), t.click_lines())
+
+
+def user_purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase line of a registered user with its discount."""
+    t = _tables(spark, data_dir)
+    return segments.user_purchase_rows(t.profiles(), t.purchases())
+
+
+def purchase_loan_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase line of a registered user paired with every loan of that user."""
+    t = _tables(spark, data_dir)
+    return segments.purchase_loan_pairs(t.profiles(), t.purchases(), t.loans())
+
+
+def zero_sum_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase-loan pairs whose discount plus amount is 0; one text line per pair."""
+    t = _tables(spark, data_dir)
+    return _stored(
+        spark,
+        "zero_sum_matches",
+        segments.zero_sum_matches(t.profiles(), t.purchases(), t.loans()),
+        format_line("%s-------%s", "uid", "total"),
+    )
+
+
+def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase and loan rows per unregistered uid."""
+    t = _tables(spark, data_dir)
+    return segments.orphan_records(t.profiles(), t.purchases(), t.loans())
+
+
+# Activity summaries -----------------------------------------------------------------
+
+
+def user_finance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per registered user."""
+    t = _tables(spark, data_dir)
+    return activity.user_finance_profile(t.profiles(), t.purchases(), t.loans(), t.click_lines())
+
+
+def user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last purchase and loan times per registered user."""
+    t = _tables(spark, data_dir)
+    return activity.user_activity_span(t.profiles(), t.purchases(), t.loans())
+
+
+def monthly_user_spend_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending and borrowing per user and month."""
+    t = _tables(spark, data_dir)
+    return activity.monthly_user_spend_loans(t.purchases(), t.loans())
+
+
+def daily_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase, loan and click volumes per day."""
+    t = _tables(spark, data_dir)
+    return activity.daily_activity_totals(t.purchases(), t.loans(), t.click_lines())
+
+
+def discount_share_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each buyer's lines that were discounted."""
+    return activity.discount_share_by_user(_tables(spark, data_dir).purchases())
+
+
+def plan_length_loan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, amount and borrowers per instalment plan length."""
+    return activity.plan_length_loan_totals(_tables(spark, data_dir).loans())
+
+
+def category_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, spend, discounted lines and buyers per product category."""
+    return activity.category_spend_totals(_tables(spark, data_dir).purchases())
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and distinct-row counts of every input table."""
+    t = _tables(spark, data_dir)
+    return activity.table_row_counts({name: t.table(name) for name in TABLE_NAMES})
+
+
+# Loading the exports ----------------------------------------------------------------
+
+
+def load_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the user export and write it as a table; returns the written table."""
+    t = _tables(spark, data_dir)
+    out = run_folder(spark, "load_user_profiles")
+    write_table(loading.typed_profiles(t.profiles()), f"{out}/user_profiles")
+    return spark.read.parquet(f"{out}/user_profiles")
+
+
+def load_purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the purchase export, quarantine rows with unreadable amounts, write both."""
+    t = _tables(spark, data_dir)
+    out = run_folder(spark, "load_purchase_records")
+    write_table(loading.unreadable_purchase_rows(t.purchases()), f"{out}/quarantine")
+    write_table(loading.typed_purchases(t.purchases()), f"{out}/purchase_records")
+    return spark.read.parquet(f"{out}/purchase_records")
+
+
+def load_loan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the loan export, quarantine rows with unreadable amounts, write both."""
+    t = _tables(spark, data_dir)
+    out = run_folder(spark, "load_loan_records")
+    write_table(loading.unreadable_loan_rows(t.loans()), f"{out}/quarantine")
+    write_table(loading.typed_loans(t.loans()), f"{out}/loan_records")
+    return spark.read.parquet(f"{out}/loan_records")
+
+
+def quarantine_unreadable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every money field of purchases and loans that holds unreadable text."""
+    t = _tables(spark, data_dir)
+    return loading.quarantine_unreadable_amounts(t.purchases(), t.loans())
+
+
+def load_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw click log into a typed table and write it; returns the written table."""
+    t = _tables(spark, data_dir)
+    return _stored(spark, "load_click_lines", loading.typed_click_lines(t.click_lines()))
+
+
+# The raw click log ------------------------------------------------------------------
+
+
+def click_token_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of the raw click log; one text line per token."""
+    t = _tables(spark, data_dir)
+    return _stored(
+        spark,
+        "click_token_frequency",
+        clicks.click_token_frequency(t.click_lines()),
+        format_line("%s - %s", "token", "n"),
+    )
+
+
+def token_frequency_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of the raw click log per field position."""
+    return clicks.token_frequency_by_field(_tables(spark, data_dir).click_lines())
+
+
+def top_click_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent click log tokens."""
+    return clicks.top_click_tokens(_tables(spark, data_dir).click_lines())
+
+
+def click_counts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click log lines per uid."""
+    return clicks.click_counts_per_user(_tables(spark, data_dir).click_lines())
+
+
+def click_counts_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and distinct users per page id."""
+    return clicks.click_counts_per_page(_tables(spark, data_dir).click_lines())
