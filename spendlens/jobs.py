@@ -19,7 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from spendlens.plans import activity, clicks, lending, loading, segments
 from spendlens.runtime import run_folder, write_and_reload
 from spendlens.sinks import format_line, write_lines, write_table
-from spendlens.sources import TABLE_NAMES, DataFolder
+from spendlens.sinks import MessageSink
+from spendlens.sources import TABLE_NAMES, DataFolder, MessageSource
+from spendlens.streaming import messages as msg
+from spendlens.streaming import totals as running
+from spendlens.streaming.changelog import current_view, run_to_end
 
 REFERENCE_SPOT_CHECK_UID = "77371"
 
@@ -317,3 +321,163 @@ def click_counts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_counts_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and distinct users per page id."""
     return clicks.click_counts_per_page(_tables(spark, data_dir).click_lines())
+
+
+# Streaming over appended export files -----------------------------------------------
+
+
+def _running_table(spark: SparkSession, job: str) -> running.RunningTable:
+    return running.RunningTable(run_folder(spark, job))
+
+
+def streaming_token_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click log token counts kept current as log files arrive; the view after draining."""
+    t = _tables(spark, data_dir)
+    where = _running_table(spark, "streaming_token_frequency")
+    running.drain(running.running_token_counts(t.stream("click_lines", running.LINE_SCHEMA)), where)
+    return running.token_counts_view(spark, where)
+
+
+def streaming_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend totals per uid kept current as purchase files arrive."""
+    t = _tables(spark, data_dir)
+    where = _running_table(spark, "streaming_spend_totals")
+    running.drain(
+        running.running_spend_totals(t.stream("purchase_records", running.PURCHASE_SCHEMA)), where
+    )
+    return running.spend_totals_view(spark, where)
+
+
+def streaming_loan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan totals per uid kept current as loan files arrive."""
+    t = _tables(spark, data_dir)
+    where = _running_table(spark, "streaming_loan_totals")
+    running.drain(running.running_loan_totals(t.stream("loan_records", running.LOAN_SCHEMA)), where)
+    return running.loan_totals_view(spark, where)
+
+
+def streaming_big_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose running loan total is above 200."""
+    t = _tables(spark, data_dir)
+    where = _running_table(spark, "streaming_big_borrowers")
+    running.drain(running.running_loan_totals(t.stream("loan_records", running.LOAN_SCHEMA)), where)
+    return running.big_borrowers_view(spark, where)
+
+
+def _running_balances(spark: SparkSession, data_dir: str, job: str) -> running.RunningTable:
+    t = _tables(spark, data_dir)
+    where = _running_table(spark, job)
+    updates = running.running_balances(
+        t.stream("purchase_records", running.PURCHASE_SCHEMA),
+        t.stream("loan_records", running.LOAN_SCHEMA),
+    )
+    running.drain(updates, where)
+    return where
+
+
+def stream_spend_exceeds_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers over 200 spending more than they borrow, from purchase and loan streams."""
+    where = _running_balances(spark, data_dir, "stream_spend_exceeds_loan")
+    return running.spend_exceeds_loan_view(spark, where)
+
+
+def stream_loan_exceeds_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers over 200 borrowing more than they spend, from purchase and loan streams."""
+    where = _running_balances(spark, data_dir, "stream_loan_exceeds_spend")
+    return running.loan_exceeds_spend_view(spark, where)
+
+
+# Click messages -----------------------------------------------------------------------
+
+
+def publish_click_messages(
+    spark: SparkSession, data_dir: str, topic: str = "test", sink: MessageSink | None = None
+) -> DataFrame:
+    """Publish one keyed message per click log line; returns the messages sent.
+
+    Without a sink the topic is a folder of record files under this run's folder.
+    """
+    t = _tables(spark, data_dir)
+    out = run_folder(spark, "publish_click_messages")
+    sent = write_and_reload(msg.click_messages(t.click_lines()), f"{out}/sent")
+    (sink or MessageSink.files(f"{out}/topics")).publish(sent, topic)
+    return sent
+
+
+def consume_click_messages(
+    spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC, source: MessageSource | None = None
+) -> DataFrame:
+    """Consume the click topic from its earliest record into a table and printed lines."""
+    records = (source or _tables(spark, data_dir).message_source()).read_stream(spark)
+    out = run_folder(spark, "consume_click_messages")
+    run_to_end(msg.start_consumer(records, topic, out, f"{out}/checkpoint"))
+    return _read_batches(spark, f"{out}/records", "topic string, key string, value string")
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path).drop("batch_id")
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+def click_round_trip(spark: SparkSession, data_dir: str, topic: str = "test") -> DataFrame:
+    """Publish the click log as messages, then consume the topic as a stream until drained."""
+    t = _tables(spark, data_dir)
+    out = run_folder(spark, "click_round_trip")
+    sink = MessageSink.files(f"{out}/topics")
+    sink.publish(msg.click_messages(t.click_lines()), topic)
+    records = MessageSource.files(sink.topic_path(topic)).read_stream(spark)
+    run_to_end(msg.start_archive(records, f"{out}/consumed", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/consumed").select("topic", "key", "value")
+
+
+def archive_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the click message stream into a table holding each record exactly once."""
+    records = _tables(spark, data_dir).message_source().read_stream(spark)
+    out = run_folder(spark, "archive_click_messages")
+    run_to_end(msg.start_archive(records, f"{out}/archive", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/archive")
+
+
+def _message_changelog(spark: SparkSession, data_dir: str, job: str, updates_of) -> str:
+    records = _tables(spark, data_dir).message_source().read_stream(spark)
+    where = _running_table(spark, job)
+    running.drain(updates_of(records), where)
+    return where.table
+
+
+def message_key_counts(spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC) -> DataFrame:
+    """Records, first and last broker time per message key, kept current."""
+    table = _message_changelog(
+        spark, data_dir, "message_key_counts", lambda r: msg.running_key_counts(r, topic)
+    )
+    schema = "key string, records bigint, first_seen timestamp, last_seen timestamp"
+    return current_view(spark, table, ["key"], schema).select(
+        "key", "records", "first_seen", "last_seen"
+    )
+
+
+def hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and distinct keys per topic and broker hour, kept current."""
+    table = _message_changelog(spark, data_dir, "hourly_message_counts", msg.running_hourly_key_counts)
+    schema = "topic string, hour timestamp, raw_key binary, records bigint"
+    return msg.hourly_view(current_view(spark, table, ["topic", "hour", "raw_key"], schema))
+
+
+def message_token_frequency(spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC) -> DataFrame:
+    """Token counts of the click message feed, kept current."""
+    table = _message_changelog(
+        spark, data_dir, "message_token_frequency", lambda r: msg.running_message_tokens(r, topic)
+    )
+    return current_view(spark, table, ["token"], "token string, n bigint").select("token", "n")
+
+
+def streaming_click_counts_per_user(
+    spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC
+) -> DataFrame:
+    """Clicks per message key (tombstones ignored), kept current."""
+    table = _message_changelog(
+        spark, data_dir, "streaming_click_counts_per_user", lambda r: msg.running_clicks_per_key(r, topic)
+    )
+    return current_view(spark, table, ["key"], "key string, clicks bigint").select("key", "clicks")

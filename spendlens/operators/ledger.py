@@ -106,23 +106,24 @@ def _count_of(source: str) -> Column:
     return F.count(F.when(_is(source), F.lit(1)))
 
 
-def summary_columns() -> list[Column]:
-    """Every per-group aggregate a ledger supports, by name."""
-    return [
-        (_count_of(PROFILE) > 0).alias("registered"),
-        _count_of(PURCHASE).alias("purchases"),
-        F.sum("price").alias("spend_total"),
-        F.sum("price_blank_as_zero").alias("spend_total_blank_as_zero"),
-        F.count(F.when(F.col("discounted"), F.lit(1))).alias("discounted"),
-        _count_of(LOAN).alias("loans"),
-        F.sum("amount").alias("loan_total"),
-        F.count(F.when(F.col("amount_text"), F.lit(1))).alias("loan_count"),
-        _count_of(CLICK).alias("clicks"),
-        F.min(F.when(_is(PURCHASE), F.col("event_time"))).alias("first_purchase"),
-        F.max(F.when(_is(PURCHASE), F.col("event_time"))).alias("last_purchase"),
-        F.min(F.when(_is(LOAN), F.col("event_time"))).alias("first_loan"),
-        F.max(F.when(_is(LOAN), F.col("event_time"))).alias("last_loan"),
-    ]
+def summary_columns(*names: str) -> list[Column]:
+    """Per-group aggregates over ledger rows, by name (all of them when none is given)."""
+    aggregates = {
+        "registered": _count_of(PROFILE) > 0,
+        "purchases": _count_of(PURCHASE),
+        "spend_total": F.sum("price"),
+        "spend_total_blank_as_zero": F.sum("price_blank_as_zero"),
+        "discounted": F.count(F.when(F.col("discounted"), F.lit(1))),
+        "loans": _count_of(LOAN),
+        "loan_total": F.sum("amount"),
+        "loan_count": F.count(F.when(F.col("amount_text"), F.lit(1))),
+        "clicks": _count_of(CLICK),
+        "first_purchase": F.min(F.when(_is(PURCHASE), F.col("event_time"))),
+        "last_purchase": F.max(F.when(_is(PURCHASE), F.col("event_time"))),
+        "first_loan": F.min(F.when(_is(LOAN), F.col("event_time"))),
+        "last_loan": F.max(F.when(_is(LOAN), F.col("event_time"))),
+    }
+    return [aggregates[n].alias(n) for n in (names or aggregates)]
 
 
 def summarize(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -261,6 +261,10 @@ SELECT lt.uid, lt.loan_total, st.spend_total
 FROM lt JOIN st ON lt.uid = st.uid
 WHERE lt.loan_total > 200 AND lt.loan_total > st.spend_total"""
 
+LOAN_EXCEEDS_SPEND_WITH_TOTALS_SQL = f"""
+SELECT uid, loan_total, spend_total FROM ({_BORROWERS_SQL}) b
+WHERE loan_total > spend_total"""
+
 BORROWER_BALANCE_SEGMENTS_SQL = f"""
 SELECT uid, loan_total, spend_total,
        CASE WHEN spend_total IS NULL THEN 'no_spend'
