@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from spendlens.plans import activity, clicks, lending, loading, segments
+from spendlens.plans import activity, approx, clicks, forecast, lending, loading, segments
 from spendlens.runtime import run_folder, write_and_reload
 from spendlens.sinks import format_line, write_lines, write_table
 from spendlens.sinks import MessageSink
@@ -481,3 +481,46 @@ def streaming_click_counts_per_user(
         spark, data_dir, "streaming_click_counts_per_user", lambda r: msg.running_clicks_per_key(r, topic)
     )
     return current_view(spark, table, ["key"], "key string, clicks bigint").select("key", "clicks")
+
+
+# Approximate answers ------------------------------------------------------------------
+
+
+def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct uids of each activity table (HyperLogLog++, 1% error)."""
+    t = _tables(spark, data_dir)
+    return approx.approx_distinct_users(t.purchases(), t.loans(), t.click_lines(), t.click_messages())
+
+
+def approx_heavy_click_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """uids writing at least 1% of click lines, found with bounded memory."""
+    return approx.approx_heavy_click_users(_tables(spark, data_dir).click_lines())
+
+
+def approx_top_click_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens making up at least 0.1% of click log pieces, found with bounded memory."""
+    return approx.approx_top_click_tokens(_tables(spark, data_dir).click_lines())
+
+
+def approx_spend_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of per-user spending."""
+    return approx.approx_spend_total_quantiles(_tables(spark, data_dir).purchases())
+
+
+# Forecast -----------------------------------------------------------------------------
+
+
+def next_month_loan_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted scaled November borrowing of every unlabelled registered user.
+
+    The per-user features are written once and read back, so model training
+    iterates over a stored table instead of re-aggregating the raw history.
+    """
+    t = _tables(spark, data_dir)
+    out = run_folder(spark, "next_month_loan_forecast")
+    features = write_and_reload(
+        forecast.user_features(t.profiles(), t.purchases(), t.loans(), t.click_lines()),
+        f"{out}/features",
+    )
+    result = forecast.next_month_loan_forecast(features, t.labels())
+    return write_and_reload(result, f"{out}/predictions")
