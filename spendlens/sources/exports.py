@@ -44,6 +44,18 @@ def header_row_mask(columns: tuple[str, ...] | list[str]) -> Column:
 def drop_header_rows(df: DataFrame) -> DataFrame:
     """Remove stray header rows, whose every field equals its column name.
 
-    Equality is null-safe, so the mask is never null and no ordinary row is lost.
+    A header row must hold the first column's own name in that column, so
+    rows are split on that one column: every other row passes unchanged, and
+    only rows whose first field is the column name are checked field by
+    field. Each branch keeps its own column pruning, so a query that needs two
+    columns still scans two columns for the bulk of the data; the check branch
+    pushes an equality filter to the Parquet scan, whose row-group statistics
+    skip nearly all of the file. Equality is null-safe, so no ordinary row is
+    lost. Streams use the single combined filter.
     """
-    return df.where(~header_row_mask(df.columns))
+    if df.isStreaming:
+        return df.where(~header_row_mask(df.columns))
+    first = df.columns[0]
+    ordinary = df.where(~F.col(first).eqNullSafe(F.lit(first)))
+    suspect = df.where(F.col(first) == F.lit(first)).where(~header_row_mask(df.columns))
+    return ordinary.unionByName(suspect)
