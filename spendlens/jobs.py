@@ -487,9 +487,14 @@ def streaming_click_counts_per_user(
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct uids of each activity table (HyperLogLog++, 1% error)."""
+    """Estimated distinct uids of each activity table (HyperLogLog++, 1% error).
+
+    Rows count as stored, stray header rows included.
+    """
     t = _tables(spark, data_dir)
-    return approx.approx_distinct_users(t.purchases(), t.loans(), t.click_lines(), t.click_messages())
+    return approx.approx_distinct_users(
+        t.raw_purchases(), t.raw_loans(), t.click_lines(), t.click_messages()
+    )
 
 
 def approx_heavy_click_users(spark: SparkSession, data_dir: str) -> DataFrame:

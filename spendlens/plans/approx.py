@@ -37,7 +37,7 @@ def approx_distinct_users(
     click_messages: DataFrame,
     rsd: float = DISTINCT_RSD,
 ) -> DataFrame:
-    """Estimated distinct non-empty uids of each activity table."""
+    """Estimated distinct non-empty uids of each activity table, rows taken as given."""
     uids = {
         "purchase_records": purchases.select(nonblank("uid").alias("uid")),
         "loan_records": loans.select(nonblank("uid").alias("uid")),

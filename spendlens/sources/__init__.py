@@ -8,6 +8,7 @@ from spendlens.sources.exports import (
     drop_header_rows,
     header_row_mask,
     read_export,
+    read_positional_csv,
 )
 from spendlens.sources.folder import TABLE_NAMES, DataFolder
 from spendlens.sources.lines import read_lines
@@ -34,5 +35,6 @@ __all__ = [
     "header_row_mask",
     "read_export",
     "read_lines",
+    "read_positional_csv",
     "utf8_text",
 ]

@@ -30,12 +30,35 @@ def read_export(
     Spark's reader of that name.
     """
     if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        df = spark.read.options(
+            header=True,
+            inferSchema=False,
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        ).csv(path)
     else:
         df = spark.read.format(fmt).load(path)
     return df.select(*columns)
 
 
+def read_positional_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
+    """Read a headerless CSV export, naming its first ``len(columns)`` fields.
+
+    Fields are text; a short line gives nulls for its missing fields and
+    fields beyond ``columns`` are ignored. Quoted fields keep their commas.
+    """
+    df = spark.read.options(
+        header=False, inferSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
+    present = df.columns
+    return df.select(
+        *[
+            (F.col(present[i]) if i < len(present) else F.lit(None).cast("string")).alias(name)
+            for i, name in enumerate(columns)
+        ]
+    )
+
+
 def header_row_mask(columns: tuple[str, ...] | list[str]) -> Column:
     """True for a stray header row: every field holds its own column name."""
     return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(c)) for c in columns])

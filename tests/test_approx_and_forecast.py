@@ -21,7 +21,7 @@ def tables(request, spark, data_root):
 
 def test_distinct_users_within_five_percent(tables):
     got = {r["table_name"]: r["approx_uids"] for r in approx.approx_distinct_users(
-        tables.purchases(), tables.loans(), tables.click_lines(), tables.click_messages()).collect()}
+        tables.raw_purchases(), tables.raw_loans(), tables.click_lines(), tables.click_messages()).collect()}
     exact = {
         "purchase_records": tables.raw_purchases().select(nonblank("uid").alias("u")),
         "loan_records": tables.raw_loans().select(nonblank("uid").alias("u")),
