@@ -25,12 +25,14 @@ from pyspark.sql import types as T
 
 from spendlens.functions import (
     MONEY,
+    calendar_date,
     click_uid,
     event_time,
     is_blank,
     is_discounted,
     money,
     nonblank,
+    whole_number,
 )
 
 # Source tags of ledger rows.
@@ -45,6 +47,11 @@ _LEDGER_SCHEMA = [
     ("amount", MONEY),
     ("amount_text", T.BooleanType()),
     ("event_time", T.TimestampNTZType()),
+    ("plannum", T.IntegerType()),
+    ("age", T.IntegerType()),
+    ("sex", T.StringType()),
+    ("credit_limit", MONEY),
+    ("active_date", T.DateType()),
 ]
 
 
@@ -56,8 +63,17 @@ def _ledger(uid: Column, source: str, **values: Column) -> list[Column]:
 
 
 def profile_ledger(profiles: DataFrame) -> DataFrame:
-    """One ledger row per registered user (uid as exact text)."""
-    return profiles.select(*_ledger(F.col("uid"), PROFILE))
+    """One ledger row per registered user (uid as exact text), with the typed profile fields."""
+    return profiles.select(
+        *_ledger(
+            F.col("uid"),
+            PROFILE,
+            age=whole_number("age"),
+            sex=nonblank("sex"),
+            credit_limit=money("credit_limit"),
+            active_date=calendar_date("active_date"),
+        )
+    )
 
 
 def purchase_ledger(purchases: DataFrame) -> DataFrame:
@@ -84,6 +100,7 @@ def loan_ledger(loans: DataFrame) -> DataFrame:
             amount=money("loan_amount"),
             amount_text=~is_blank("loan_amount"),
             event_time=event_time("loan_time"),
+            plannum=whole_number("plannum"),
         )
     )
 
@@ -122,6 +139,11 @@ def summary_columns(*names: str) -> list[Column]:
         "last_purchase": F.max(F.when(_is(PURCHASE), F.col("event_time"))),
         "first_loan": F.min(F.when(_is(LOAN), F.col("event_time"))),
         "last_loan": F.max(F.when(_is(LOAN), F.col("event_time"))),
+        "mean_plannum": F.avg("plannum"),
+        "age": F.max("age"),
+        "sex": F.max("sex"),
+        "credit_limit": F.max("credit_limit"),
+        "active_date": F.max("active_date"),
     }
     return [aggregates[n].alias(n) for n in (names or aggregates)]
 

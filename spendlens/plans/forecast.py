@@ -26,7 +26,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions import nonblank, whole_number
 from spendlens.operators.ledger import (
     LOAN,
     PURCHASE,
@@ -37,7 +36,6 @@ from spendlens.operators.ledger import (
     purchase_ledger,
     summary_columns,
 )
-from spendlens.plans.loading import typed_profiles
 
 HISTORY_MONTHS = (8, 9, 10)
 FORECAST_START = dt.date(2023, 11, 1)
@@ -54,7 +52,11 @@ def _monthly(source: str, value: str | None, month: int, name: str):
 def user_features(
     profiles: DataFrame, purchases: DataFrame, loans: DataFrame, click_lines: DataFrame
 ) -> DataFrame:
-    """One row per registered user: numeric features, no nulls."""
+    """One row per registered user: numeric features, no nulls.
+
+    Profile fields, purchase, loan and click history all come out of one
+    ledger aggregate, so the whole feature table costs a single shuffle.
+    """
     rows = ledger(
         profile_ledger(profiles),
         purchase_ledger(purchases),
@@ -69,25 +71,18 @@ def user_features(
             _monthly(PURCHASE, "price", m, f"spend_total_m{m}"),
             _monthly(PURCHASE, None, m, f"purchases_m{m}"),
         ]
-    activity = (
+    history = (
         rows.groupBy("uid")
         .agg(
             *summary_columns(
-                "registered", "purchases", "spend_total", "discounted", "loans", "loan_total", "clicks"
+                "registered", "purchases", "spend_total", "discounted", "loans", "loan_total",
+                "clicks", "last_loan", "mean_plannum", "age", "sex", "credit_limit", "active_date",
             ),
             *monthly,
-            F.max(F.when(F.col("source") == F.lit(LOAN), F.col("event_time"))).alias("last_loan"),
         )
         .where(F.col("registered"))
     )
-    plans = (
-        loans.select(nonblank("uid").alias("uid"), whole_number("plannum").alias("plannum"))
-        .groupBy("uid")
-        .agg(F.avg("plannum").alias("mean_plannum"))
-    )
-    profile = typed_profiles(profiles)
     start = F.lit(FORECAST_START)
-    joined = profile.join(activity, "uid", "left").join(plans, "uid", "left")
     numeric = {
         "age": F.col("age").cast("double"),
         "credit_limit": F.col("credit_limit").cast("double"),
@@ -103,11 +98,18 @@ def user_features(
     ]
     cols = [F.col("uid")]
     for name, c in numeric.items():
-        cols += [F.coalesce(c, F.lit(0.0)).alias(name), c.isNull().cast("double").alias(f"{name}_missing")]
-    cols.append(F.when(F.col("sex") == F.lit("1"), 1.0).when(F.col("sex") == F.lit("2"), 2.0).otherwise(0.0).alias("sex"))
+        cols += [
+            F.coalesce(c, F.lit(0.0)).alias(name),
+            c.isNull().cast("double").alias(f"{name}_missing"),
+        ]
+    sex = F.col("sex")
+    cols.append(F.when(sex == F.lit("1"), 1.0).when(sex == F.lit("2"), 2.0).otherwise(0.0).alias("sex"))
     cols += [F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in counts]
-    cols += [F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))).alias(f"log_{c}") for c in money_cols]
-    return joined.select(*cols)
+    cols += [
+        F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))).alias(f"log_{c}")
+        for c in money_cols
+    ]
+    return history.select(*cols)
 
 
 def feature_names(features: DataFrame) -> list[str]:
