@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from spendlens.plans import activity, approx, clicks, forecast, lending, loading, segments
+from spendlens.plans import activity, approx, clicks, deliveries, forecast, lending, loading, segments
 from spendlens.runtime import run_folder, write_and_reload
 from spendlens.sinks import format_line, write_lines, write_table
 from spendlens.sinks import MessageSink
@@ -483,6 +483,16 @@ def streaming_click_counts_per_user(
     return current_view(spark, table, ["key"], "key string, clicks bigint").select("key", "clicks")
 
 
+def message_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and day: how late click messages reach the broker."""
+    return deliveries.message_delivery_lag(_tables(spark, data_dir).click_messages())
+
+
+def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per message key: records, distinct values and redeliveries."""
+    return deliveries.redelivered_messages(_tables(spark, data_dir).click_messages())
+
+
 # Approximate answers ------------------------------------------------------------------
 
 
