@@ -23,7 +23,7 @@ from spendlens.sinks import MessageSink
 from spendlens.sources import TABLE_NAMES, DataFolder, MessageSource
 from spendlens.streaming import messages as msg
 from spendlens.streaming import totals as running
-from spendlens.streaming.changelog import current_view, run_to_end
+from spendlens.streaming.changelog import FILES_PER_BATCH, RECORDS_PER_BATCH, current_view, run_to_end
 
 REFERENCE_SPOT_CHECK_UID = "77371"
 
@@ -215,6 +215,18 @@ def user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_activity_span(t.profiles(), t.purchases(), t.loans())
 
 
+def credit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowing against the credit limit per registered user."""
+    t = _tables(spark, data_dir)
+    return activity.credit_utilisation(t.profiles(), t.loans())
+
+
+def first_purchase_to_loan_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from first purchase to first loan per registered user."""
+    t = _tables(spark, data_dir)
+    return activity.first_purchase_to_loan_days(t.profiles(), t.purchases(), t.loans())
+
+
 def monthly_user_spend_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending and borrowing per user and month."""
     t = _tables(spark, data_dir)
@@ -334,7 +346,7 @@ def streaming_token_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click log token counts kept current as log files arrive; the view after draining."""
     t = _tables(spark, data_dir)
     where = _running_table(spark, "streaming_token_frequency")
-    running.drain(running.running_token_counts(t.stream("click_lines", running.LINE_SCHEMA)), where)
+    running.drain(running.running_token_counts(t.stream("click_lines", running.LINE_SCHEMA, FILES_PER_BATCH)), where)
     return running.token_counts_view(spark, where)
 
 
@@ -343,7 +355,7 @@ def streaming_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     where = _running_table(spark, "streaming_spend_totals")
     running.drain(
-        running.running_spend_totals(t.stream("purchase_records", running.PURCHASE_SCHEMA)), where
+        running.running_spend_totals(t.stream("purchase_records", running.PURCHASE_SCHEMA, FILES_PER_BATCH)), where
     )
     return running.spend_totals_view(spark, where)
 
@@ -352,7 +364,7 @@ def streaming_loan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan totals per uid kept current as loan files arrive."""
     t = _tables(spark, data_dir)
     where = _running_table(spark, "streaming_loan_totals")
-    running.drain(running.running_loan_totals(t.stream("loan_records", running.LOAN_SCHEMA)), where)
+    running.drain(running.running_loan_totals(t.stream("loan_records", running.LOAN_SCHEMA, FILES_PER_BATCH)), where)
     return running.loan_totals_view(spark, where)
 
 
@@ -360,7 +372,7 @@ def streaming_big_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose running loan total is above 200."""
     t = _tables(spark, data_dir)
     where = _running_table(spark, "streaming_big_borrowers")
-    running.drain(running.running_loan_totals(t.stream("loan_records", running.LOAN_SCHEMA)), where)
+    running.drain(running.running_loan_totals(t.stream("loan_records", running.LOAN_SCHEMA, FILES_PER_BATCH)), where)
     return running.big_borrowers_view(spark, where)
 
 
@@ -368,8 +380,8 @@ def _running_balances(spark: SparkSession, data_dir: str, job: str) -> running.R
     t = _tables(spark, data_dir)
     where = _running_table(spark, job)
     updates = running.running_balances(
-        t.stream("purchase_records", running.PURCHASE_SCHEMA),
-        t.stream("loan_records", running.LOAN_SCHEMA),
+        t.stream("purchase_records", running.PURCHASE_SCHEMA, FILES_PER_BATCH),
+        t.stream("loan_records", running.LOAN_SCHEMA, FILES_PER_BATCH),
     )
     running.drain(updates, where)
     return where
@@ -408,7 +420,7 @@ def consume_click_messages(
     spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC, source: MessageSource | None = None
 ) -> DataFrame:
     """Consume the click topic from its earliest record into a table and printed lines."""
-    records = (source or _tables(spark, data_dir).message_source()).read_stream(spark)
+    records = _message_stream(spark, source or _tables(spark, data_dir).message_source())
     out = run_folder(spark, "consume_click_messages")
     run_to_end(msg.start_consumer(records, topic, out, f"{out}/checkpoint"))
     return _read_batches(spark, f"{out}/records", "topic string, key string, value string")
@@ -427,21 +439,27 @@ def click_round_trip(spark: SparkSession, data_dir: str, topic: str = "test") ->
     out = run_folder(spark, "click_round_trip")
     sink = MessageSink.files(f"{out}/topics")
     sink.publish(msg.click_messages(t.click_lines()), topic)
-    records = MessageSource.files(sink.topic_path(topic)).read_stream(spark)
+    records = _message_stream(spark, MessageSource.files(sink.topic_path(topic)))
     run_to_end(msg.start_archive(records, f"{out}/consumed", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/consumed").select("topic", "key", "value")
 
 
 def archive_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the click message stream into a table holding each record exactly once."""
-    records = _tables(spark, data_dir).message_source().read_stream(spark)
+    records = _message_stream(spark, _tables(spark, data_dir).message_source())
     out = run_folder(spark, "archive_click_messages")
     run_to_end(msg.start_archive(records, f"{out}/archive", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/archive")
 
 
+def _message_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
+    """Records from the earliest one, in micro-batches of bounded size."""
+    limit = RECORDS_PER_BATCH if source.kind == "kafka" else FILES_PER_BATCH
+    return source.read_stream(spark, max_per_batch=limit)
+
+
 def _message_changelog(spark: SparkSession, data_dir: str, job: str, updates_of) -> str:
-    records = _tables(spark, data_dir).message_source().read_stream(spark)
+    records = _message_stream(spark, _tables(spark, data_dir).message_source())
     where = _running_table(spark, job)
     running.drain(updates_of(records), where)
     return where.table

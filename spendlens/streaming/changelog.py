@@ -25,6 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 DRAIN = {"availableNow": True}
 # Keep running, starting a micro-batch about once a second.
 EVERY_SECOND = {"processingTime": "1 second"}
+# Bounds on one micro-batch, so a backlog is worked off in steady steps.
+FILES_PER_BATCH = 1000
+RECORDS_PER_BATCH = 20_000_000
 
 
 def batch_folder(table: str, batch_id: int) -> str:
