@@ -25,7 +25,7 @@ from spendlens.streaming import messages as msg
 from spendlens.streaming import totals as running
 from spendlens.streaming.changelog import FILES_PER_BATCH, RECORDS_PER_BATCH, current_view, run_to_end
 
-REFERENCE_SPOT_CHECK_UID = "77371"
+SPOT_CHECK_UID = "77371"
 
 
 def _tables(spark: SparkSession, data_dir: str) -> DataFolder:
@@ -55,7 +55,7 @@ def spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_totals_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total purchase value per uid after the legacy blank-uid and blank-price defaults."""
+    """Total purchase value per uid with blank uids as '00' and blank prices as 0."""
     return lending.spend_totals_filled(_tables(spark, data_dir).purchases())
 
 
@@ -128,12 +128,12 @@ def spend_minus_loan_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending.spend_minus_loan_all_users(t.purchases(), t.loans())
 
 
-def user_loan_rows(spark: SparkSession, data_dir: str, uid: str = REFERENCE_SPOT_CHECK_UID) -> DataFrame:
+def user_loan_rows(spark: SparkSession, data_dir: str, uid: str = SPOT_CHECK_UID) -> DataFrame:
     """Number of loan rows of one uid (a spot check)."""
     return lending.user_loan_rows(_tables(spark, data_dir).loans(), uid)
 
 
-def loan_rows_for_user(spark: SparkSession, data_dir: str, uid: str = REFERENCE_SPOT_CHECK_UID) -> DataFrame:
+def loan_rows_for_user(spark: SparkSession, data_dir: str, uid: str = SPOT_CHECK_UID) -> DataFrame:
     """All loan rows of one uid, unchanged."""
     return lending.loan_rows_for_user(_tables(spark, data_dir).loans(), uid)
 

@@ -64,7 +64,7 @@ def click_counts_per_page(click_lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB). DuckDB lists are 1-based; length() counts code points.
+# Oracle SQL (DuckDB). DuckDB lists are 1-based; length() counts code points.
 CLICK_TOKEN_FREQUENCY_SQL = """
 SELECT token, COUNT(*) AS n
 FROM (SELECT unnest(string_split(line, ',')) AS token FROM click_lines)

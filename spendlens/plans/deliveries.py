@@ -79,7 +79,7 @@ def redelivered_messages(click_messages: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the stored click_messages table.
+# Oracle SQL (DuckDB) over the stored click_messages table.
 MESSAGE_DELIVERY_LAG_SQL = """
 WITH m AS (
   SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS day,

@@ -34,7 +34,7 @@ def spend_totals(purchases: DataFrame) -> DataFrame:
 
 
 def spend_totals_filled(purchases: DataFrame) -> DataFrame:
-    """Spend totals under the legacy defaults: blank uid is '00', blank price is 0."""
+    """Spend totals with blanks filled: a blank uid becomes '00', a blank price 0."""
     price = F.when(is_blank("price"), F.lit(0).cast(MONEY)).otherwise(money("price"))
     return (
         purchases.select(
@@ -113,7 +113,7 @@ def loan_exceeds_spend(
 def loan_exceeds_spend_filled(
     loans: DataFrame, purchases: DataFrame, min_loan: float | int | Decimal = MIN_LOAN
 ) -> DataFrame:
-    """As :func:`loan_exceeds_spend`, counting blank prices as 0 (the legacy default)."""
+    """As :func:`loan_exceeds_spend`, counting blank prices as 0."""
     return _borrowers_with_purchases(
         purchases, loans, min_loan, spend_column="spend_total_blank_as_zero"
     ).where(F.col("loan_total") > F.col("spend_total"))
@@ -192,7 +192,7 @@ def loan_rows_for_user(loans: DataFrame, uid: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named after the stored
+# Oracle SQL (DuckDB) for the jobs above, over views named after the stored
 # tables. Each is an independent formulation: separate aggregates joined
 # afterwards, where the Spark jobs aggregate one union.
 _MONEY_SQL = "TRY_CAST(trim({c}) AS DECIMAL(18,6))"

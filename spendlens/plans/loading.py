@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import (
     calendar_date,
-    click_field,
     event_time,
     money,
     nonblank,
@@ -110,7 +109,7 @@ def typed_click_lines(click_lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Oracle SQL (DuckDB).
 _M = "TRY_CAST(trim({c}) AS DECIMAL(18,6))"
 _T = "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN TRY_CAST({c} AS TIMESTAMP) END"
 _I = "TRY_CAST(trim({c}) AS INTEGER)"

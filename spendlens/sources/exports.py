@@ -1,7 +1,7 @@
 """Readers for the shop's exports: user profiles, purchases, loans and labels.
 
 The exports were comma-separated files read with a header, so every field is
-text. They may be stored as Parquet (the default) or as the original CSV;
+text. They may be stored as Parquet (the default) or as CSV;
 either way columns are selected by name, never by position, and no type is
 inferred. Column pruning and filters reach the Parquet scan unchanged.
 """

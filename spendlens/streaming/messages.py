@@ -145,7 +145,7 @@ def running_clicks_per_key(records: DataFrame, topic: str = CLICK_TOPIC) -> Data
     )
 
 
-# Reference SQL (DuckDB) for the final results over the stored click_messages
+# Oracle SQL (DuckDB) for the final results over the stored click_messages
 # table, and for the messages derived from the click log.
 _DECODE = "decode({c})"
 

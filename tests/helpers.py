@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL, as unordered bags."""
+"""Comparing Spark results with DuckDB oracle SQL, as unordered bags."""
 
 from __future__ import annotations
 

@@ -6,8 +6,6 @@ from collections import Counter
 from decimal import Decimal
 from itertools import product
 
-from pyspark.sql import functions as F
-
 from spendlens.functions import (
     calendar_date,
     click_uid,
