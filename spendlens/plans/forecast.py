@@ -104,7 +104,8 @@ def user_features(
         ]
     sex = F.col("sex")
     cols.append(F.when(sex == F.lit("1"), 1.0).when(sex == F.lit("2"), 2.0).otherwise(0.0).alias("sex"))
-    cols += [F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in counts]
+    # Counts are heavy-tailed (a scripted account has thousands of clicks), so they enter on a log scale.
+    cols += [F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")).alias(f"log_{c}") for c in counts]
     cols += [
         F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))).alias(f"log_{c}")
         for c in money_cols
@@ -129,12 +130,13 @@ def fit(labelled: DataFrame, reg_param: float = 0.1, elastic_net: float = 0.5) -
     return Pipeline(stages=[assembler, scaler, regression]).fit(labelled)
 
 
-def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Predicted scaled borrowing per uid, never below 0."""
+def predict(model: PipelineModel, features: DataFrame, ceiling: float | None = None) -> DataFrame:
+    """Predicted scaled borrowing per uid, within [0, ceiling] (the largest training label)."""
     scored = model.transform(features)
-    return scored.select(
-        "uid", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_loan_sum")
-    )
+    value = F.greatest(F.col("prediction"), F.lit(0.0))
+    if ceiling is not None:
+        value = F.least(value, F.lit(float(ceiling)))
+    return scored.select("uid", value.alias("predicted_loan_sum"))
 
 
 def labelled_features(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -148,9 +150,11 @@ def next_month_loan_forecast(features: DataFrame, labels: DataFrame) -> DataFram
 
     ``features`` is :func:`user_features`; ``labels`` has ``uid`` and ``loan_sum``.
     """
-    model = fit(labelled_features(features, labels))
+    labelled = labelled_features(features, labels)
+    model = fit(labelled)
+    ceiling = labelled.agg(F.max("label")).first()[0]
     unlabelled = features.join(labels.select("uid"), "uid", "left_anti")
-    return predict(model, unlabelled)
+    return predict(model, unlabelled, ceiling)
 
 
 def holdout_rmse(features: DataFrame, labels: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = 11):
@@ -158,8 +162,8 @@ def holdout_rmse(features: DataFrame, labels: DataFrame, fraction: float = HOLDO
     data = labelled_features(features, labels)
     train, test = data.randomSplit([1 - fraction, fraction], seed=seed)
     model = fit(train)
-    mean = train.agg(F.avg("label")).first()[0]
-    scored = predict(model, test).join(test.select("uid", "label"), "uid")
+    mean, ceiling = train.agg(F.avg("label"), F.max("label")).first()
+    scored = predict(model, test, ceiling).join(test.select("uid", "label"), "uid")
     err = scored.agg(
         F.sqrt(F.avg((F.col("predicted_loan_sum") - F.col("label")) ** 2)).alias("model"),
         F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2)).alias("mean"),
