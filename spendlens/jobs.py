@@ -20,7 +20,7 @@ from spendlens.plans import activity, approx, clicks, deliveries, forecast, lend
 from spendlens.runtime import run_folder, write_and_reload
 from spendlens.sinks import format_line, write_lines, write_table
 from spendlens.sinks import MessageSink
-from spendlens.sources import TABLE_NAMES, DataFolder, MessageSource
+from spendlens.sources import TABLE_NAMES, DataFolder, MessageSource, decoded_messages
 from spendlens.streaming import messages as msg
 from spendlens.streaming import totals as running
 from spendlens.streaming.changelog import FILES_PER_BATCH, RECORDS_PER_BATCH, current_view, run_to_end
@@ -407,13 +407,17 @@ def publish_click_messages(
 ) -> DataFrame:
     """Publish one keyed message per click log line; returns the messages sent.
 
-    Without a sink the topic is a folder of record files under this run's folder.
+    Without a sink the topic is a folder of record files under this run's
+    folder, and the returned rows are read back from it. With a Kafka sink
+    the returned DataFrame is the (deterministic) message plan itself.
     """
-    t = _tables(spark, data_dir)
-    out = run_folder(spark, "publish_click_messages")
-    sent = write_and_reload(msg.click_messages(t.click_lines()), f"{out}/sent")
-    (sink or MessageSink.files(f"{out}/topics")).publish(sent, topic)
-    return sent
+    messages = msg.click_messages(_tables(spark, data_dir).click_lines())
+    if sink is not None:
+        sink.publish(messages, topic)
+        return messages
+    files = MessageSink.files(f"{run_folder(spark, 'publish_click_messages')}/topics")
+    files.publish(messages, topic)
+    return decoded_messages(MessageSource.files(files.topic_path(topic)).read(spark)).select("key", "value")
 
 
 def consume_click_messages(
