@@ -23,7 +23,13 @@ from spendlens.sinks import MessageSink
 from spendlens.sources import TABLE_NAMES, DataFolder, MessageSource, decoded_messages
 from spendlens.streaming import messages as msg
 from spendlens.streaming import totals as running
-from spendlens.streaming.changelog import FILES_PER_BATCH, RECORDS_PER_BATCH, current_view, run_to_end
+from spendlens.streaming.changelog import (
+    EVERY_SECOND,
+    FILES_PER_BATCH,
+    RECORDS_PER_BATCH,
+    current_view,
+    run_to_end,
+)
 
 SPOT_CHECK_UID = "77371"
 
@@ -430,6 +436,26 @@ def consume_click_messages(
     return _read_batches(spark, f"{out}/records", "topic string, key string, value string")
 
 
+def start_click_consumer(
+    spark: SparkSession,
+    out: str,
+    topic: str = msg.CLICK_TOPIC,
+    source: MessageSource | None = None,
+    data_dir: str | None = None,
+    trigger: dict | None = None,
+):
+    """Keep consuming the click topic, a micro-batch about once a second; returns the query.
+
+    Decoded records go to ``out/records`` and their printed lines to
+    ``out/lines``; progress is kept in ``out/checkpoint``, so starting again
+    with the same ``out`` resumes where the last run stopped.
+    """
+    src = source or _tables(spark, data_dir or "").message_source()
+    return msg.start_consumer(
+        _message_stream(spark, src), topic, out, f"{out}/checkpoint", trigger or EVERY_SECOND
+    )
+
+
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path).drop("batch_id")

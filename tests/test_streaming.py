@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -159,3 +160,27 @@ def test_kafka_options_follow_the_publisher_settings():
     from spendlens.sinks.messages import KAFKA_PRODUCER_OPTIONS
 
     assert KAFKA_PRODUCER_OPTIONS["kafka.acks"] == "all" and KAFKA_PRODUCER_OPTIONS["kafka.retries"] == "0"
+
+
+def test_consumer_stopped_mid_stream_resumes_exactly_once(spark, small, work):
+    # Split the stored records into several files so the consumer needs several batches.
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    files = split_table(spark, small, "click_messages", 6, work)
+    publish(files, inbox, "click_messages")
+    source = DataFolder(spark, inbox).message_source()
+    out = os.path.join(work, "consumer")
+    first = msg.start_consumer(
+        source.read_stream(spark, max_per_batch=1), msg.CLICK_TOPIC, out, out + "-ck", {"processingTime": "1 second"}
+    )
+    deadline = time.time() + 60
+    while time.time() < deadline and len(first.recentProgress) < 2:
+        time.sleep(0.2)
+    first.stop()
+    run_to_end(msg.start_consumer(source.read_stream(spark, max_per_batch=2), msg.CLICK_TOPIC, out, out + "-ck"))
+    got = spark.read.parquet(os.path.join(out, "records")).drop("batch_id")
+    want = small.click_messages().where("topic = 'user-clicks'")
+    assert got.count() == want.count()
+    assert spark_bag(got) == spark_bag(
+        msg.decoded_messages(want, msg.CLICK_TOPIC).select("topic", "key", "value")
+    )
