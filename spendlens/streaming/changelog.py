@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,8 +83,11 @@ def run_to_end(query: StreamingQuery) -> None:
 def current_view(spark: SparkSession, table: str, keys: list[str], schema=None) -> DataFrame:
     """The latest row of every group in a change log (``batch_id`` dropped).
 
-    Null keys are groups of their own. An empty log (no batch yet) gives an
-    empty result with ``schema`` when one is supplied.
+    A group changes at most once per batch, so its latest row is the one with
+    the largest batch id; ``max_by`` picks it in a hash aggregate with
+    partial aggregation, without sorting the log. Null keys are groups of
+    their own. An empty log (no batch yet) gives an empty result with
+    ``schema`` when one is supplied.
     """
     try:
         log = spark.read.parquet(table)
@@ -92,8 +95,11 @@ def current_view(spark: SparkSession, table: str, keys: list[str], schema=None)
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    latest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
-    return log.withColumn("_latest", latest).where(F.col("_latest") == 1).drop("_latest", "batch_id")
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
+    )
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
 def compact(spark: SparkSession, table: str, keys: list[str], snapshot: str) -> DataFrame:
