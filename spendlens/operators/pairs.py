@@ -59,20 +59,25 @@ def salted_count_join(
 
 
 def repeat_rows(
-    df: DataFrame, times: str, chunk_rows: int = DEFAULT_CHUNK_ROWS
+    df: DataFrame, times: str, chunk_rows: int = DEFAULT_CHUNK_ROWS, partitions: int | None = None
 ) -> DataFrame:
     """Each row of ``df`` repeated ``times`` times, without the ``times`` column.
 
     Rows are first cut into chunks of at most ``chunk_rows`` copies and the
     chunks are hash-partitioned apart, so one row with a huge count is
-    generated by many tasks.
+    generated by many tasks. The partition count is explicit (default: the
+    session's ``spark.sql.shuffle.partitions``) because adaptive execution
+    would otherwise merge the partitions by their input size, which is a few
+    count rows, and put the whole expansion back into one task.
     """
     keep = [c for c in df.columns if c != times]
     n = F.col(times)
     chunked = df.where(n > 0).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / F.lit(chunk_rows))))
     )
-    spread = chunked.repartition(*[F.col(c) for c in keep], F.col("_chunk"))
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunked.repartition(partitions, *[F.col(c) for c in keep], F.col("_chunk"))
     size: Column = F.least(F.lit(chunk_rows).cast("bigint"), n - F.col("_chunk") * chunk_rows)
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size))).select(
         *keep
