@@ -44,13 +44,12 @@ def approx_distinct_users(
         "click_lines": click_lines.select(nonblank(click_uid("line")).alias("uid")),
         "click_messages": click_messages.select(nonblank(utf8_text("key")).alias("uid")),
     }
-    parts = [
-        df.agg(F.approx_count_distinct("uid", rsd).cast("double").alias("approx_uids")).select(
-            F.lit(name).alias("table_name"), "approx_uids"
-        )
-        for name, df in uids.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    tagged = [df.select(F.lit(name).alias("table_name"), "uid") for name, df in uids.items()]
+    union = reduce(lambda a, b: a.unionByName(b), tagged)
+    # One pass: each task keeps one HyperLogLog++ sketch per table, merged after one small shuffle.
+    return union.groupBy("table_name").agg(
+        F.approx_count_distinct("uid", rsd).cast("double").alias("approx_uids")
+    )
 
 
 def approx_heavy_click_users(click_lines: DataFrame, share: float = HEAVY_USER_SHARE) -> DataFrame:

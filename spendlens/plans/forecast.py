@@ -126,6 +126,7 @@ def fit(labelled: DataFrame, reg_param: float = 0.1, elastic_net: float = 0.5) -
         labelCol="label",
         regParam=reg_param,
         elasticNetParam=elastic_net,
+        maxIter=30,
     )
     return Pipeline(stages=[assembler, scaler, regression]).fit(labelled)
 
