@@ -97,6 +97,11 @@ def running_key_counts(records: DataFrame, topic: str = CLICK_TOPIC) -> DataFram
     )
 
 
+def utc_hour(ts: str) -> Column:
+    """Start of the UTC hour holding an instant, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / F.lit(3600)) * F.lit(3600))
+
+
 def running_hourly_key_counts(records: DataFrame) -> DataFrame:
     """Streaming: records per topic, broker hour and raw key.
 
@@ -105,7 +110,7 @@ def running_hourly_key_counts(records: DataFrame) -> DataFrame:
     counts the non-null keys.
     """
     return records.groupBy(
-        "topic", F.date_trunc("hour", "timestamp").alias("hour"), F.col("key").alias("raw_key")
+        "topic", utc_hour("timestamp").alias("hour"), F.col("key").alias("raw_key")
     ).agg(F.count(F.lit(1)).alias("records"))
 
 

@@ -102,3 +102,22 @@ def test_threshold_sweep_never_rises(small):
     rows = sorted(lending.spend_loan_threshold_sweep(small.loans(), small.purchases()).collect(), key=lambda r: r["min_loan"])
     for a, b in zip(rows, rows[1:]):
         assert a["borrowers"] >= b["borrowers"] and a["spend_over"] >= b["spend_over"] and a["loan_over"] >= b["loan_over"]
+
+
+def test_time_zone_of_the_session_does_not_matter(spark, small, data_root):
+    import os
+
+    from spendlens.plans import deliveries
+    from spendlens.streaming import messages as msg
+    from tests.helpers import duck_bag, duckdb_over
+
+    con = duckdb_over(os.path.join(data_root, "sf0.01"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hourly = msg.hourly_view(msg.running_hourly_key_counts(small.click_messages()))
+        assert spark_bag(hourly) == duck_bag(con, msg.HOURLY_MESSAGE_COUNTS_SQL)
+        lag = deliveries.message_delivery_lag(small.click_messages())
+        assert spark_bag(lag) == duck_bag(con, deliveries.MESSAGE_DELIVERY_LAG_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
