@@ -106,3 +106,14 @@ def test_frequent_values_against_exact_counts(spark):
     exact = Counter(v for v in values if v is not None)
     assert got == {v: c for v, c in exact.items() if c >= 0.03 * total}
     assert "hot" in got and "warm" in got
+
+
+def test_utf8_repair_matches_standard_replacement(spark):
+    from spendlens.sources import utf8_text
+
+    # Deliberately corrupted bytes, made up for the test: truncated, overlong and surrogate sequences.
+    cases = [b"ab\xffcd", b"\xe2\x82", b"\xe2\x82x", b"\xf0\x9f\x98", b"\xc0\xaf", b"\xed\xa0\x80",
+             b"ok\xe9t\xe9", b"\x80\x80", "é😀".encode(), b""]
+    df = spark.createDataFrame([(bytearray(c),) for c in cases] + [(None,)], "b binary")
+    got = [r[0] for r in df.select(utf8_text("b")).collect()]
+    assert got == [c.decode("utf-8", errors="replace") for c in cases] + [None]
