@@ -409,19 +409,27 @@ def stream_loan_exceeds_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_click_messages(
-    spark: SparkSession, data_dir: str, topic: str = "test", sink: MessageSink | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = "test",
+    sink: MessageSink | None = None,
+    log_lines: bool = False,
 ) -> DataFrame:
     """Publish one keyed message per click log line; returns the messages sent.
 
     Without a sink the topic is a folder of record files under this run's
     folder, and the returned rows are read back from it. With a Kafka sink
     the returned DataFrame is the (deterministic) message plan itself.
+    ``log_lines`` also writes one ``key:K------value:V`` line per message.
     """
+    out = run_folder(spark, "publish_click_messages")
     messages = msg.click_messages(_tables(spark, data_dir).click_lines())
+    if log_lines:
+        write_lines(messages, f"{out}/lines", msg.sent_message_line())
     if sink is not None:
         sink.publish(messages, topic)
         return messages
-    files = MessageSink.files(f"{run_folder(spark, 'publish_click_messages')}/topics")
+    files = MessageSink.files(f"{out}/topics")
     files.publish(messages, topic)
     return decoded_messages(MessageSource.files(files.topic_path(topic)).read(spark)).select("key", "value")
 

@@ -47,6 +47,11 @@ def click_messages(click_lines: DataFrame) -> DataFrame:
     )
 
 
+def sent_message_line() -> Column:
+    """The logged form of a published message: ``key:KEY------value:VALUE``."""
+    return format_line("key:%s------value:%s", "key", "value")
+
+
 def message_log_line() -> Column:
     """The printed form of a consumed record: ``topic---key---KEY--value---VALUE``."""
     return format_line("%s---key---%s--value---%s", "topic", "key", "value")

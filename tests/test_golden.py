@@ -116,3 +116,11 @@ def test_token_frequency(t):
 def test_click_messages(t):
     got = [(r["key"], r["value"]) for r in click_messages(t["lines"]).collect()]
     assert sorted(got) == sorted([("1", "aa,10"), ("1", "AA,10"), ("22", "aa,3"), ("22", ",10"), ("33", "b c,")])
+
+
+def test_sent_message_log_format(t):
+    from spendlens.streaming.messages import sent_message_line
+
+    lines = sorted(r[0] for r in click_messages(t["lines"]).select(sent_message_line()).collect())
+    assert lines[0] == "key:1------value:AA,10"
+    assert "key:22------value:,10" in lines
