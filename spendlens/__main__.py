@@ -17,6 +17,7 @@ from spendlens.runtime import run_folder
 
 
 def available() -> dict:
+    """Every job of :mod:`spendlens.jobs` that takes a session and a data folder, by name."""
     return {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -27,6 +28,7 @@ def available() -> dict:
 
 
 def main() -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="spendlens")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

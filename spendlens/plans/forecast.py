@@ -114,6 +114,7 @@ def user_features(
 
 
 def feature_names(features: DataFrame) -> list[str]:
+    """The model inputs: every column except the key and the label."""
     return [c for c in features.columns if c not in ("uid", "label")]
 
 
@@ -141,6 +142,7 @@ def predict(model: PipelineModel, features: DataFrame, ceiling: float | None = N
 
 
 def labelled_features(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Features of labelled users with their label as ``label`` (double)."""
     return features.join(
         labels.select("uid", F.col("loan_sum").cast("double").alias("label")), "uid", "inner"
     )

@@ -52,13 +52,16 @@ class MessageSink:
 
     @staticmethod
     def kafka(servers: str, **options: str) -> "MessageSink":
+        """Publish to a Kafka cluster; ``options`` override connector settings."""
         return MessageSink(kind="kafka", servers=servers, options=options)
 
     @staticmethod
     def files(root: str) -> "MessageSink":
+        """Publish into ``<root>/<topic>`` folders of record files."""
         return MessageSink(kind="files", root=root)
 
     def topic_path(self, topic: str) -> str:
+        """The folder holding a file topic's records."""
         return f"{(self.root or '').rstrip('/')}/{topic}"
 
     def publish(self, messages: DataFrame, topic: str) -> None:

@@ -40,6 +40,7 @@ class DataFolder:
     fmt: str = "parquet"
 
     def path(self, name: str) -> str:
+        """Where table ``name`` is stored."""
         return f"{self.root.rstrip('/')}/{name}.{self.fmt}"
 
     def table(self, name: str) -> DataFrame:
@@ -48,25 +49,32 @@ class DataFolder:
 
     # Raw exports, with stray header rows still in them.
     def raw_profiles(self) -> DataFrame:
+        """The user export as stored."""
         return read_export(self.spark, self.path("user_profiles"), PROFILE_COLUMNS, self.fmt)
 
     def raw_purchases(self) -> DataFrame:
+        """The purchase export as stored, stray header rows included."""
         return read_export(self.spark, self.path("purchase_records"), PURCHASE_COLUMNS, self.fmt)
 
     def raw_loans(self) -> DataFrame:
+        """The loan export as stored, stray header rows included."""
         return read_export(self.spark, self.path("loan_records"), LOAN_COLUMNS, self.fmt)
 
     # Exports as the jobs use them: stray header rows removed.
     def profiles(self) -> DataFrame:
+        """User profiles (one row per uid)."""
         return self.raw_profiles()
 
     def purchases(self) -> DataFrame:
+        """Purchase lines without stray header rows."""
         return drop_header_rows(self.raw_purchases())
 
     def loans(self) -> DataFrame:
+        """Loans without stray header rows."""
         return drop_header_rows(self.raw_loans())
 
     def labels(self) -> DataFrame:
+        """Next-month borrowing labels: uid and loan_sum."""
         return read_export(self.spark, self.path("loan_month_totals"), LABEL_COLUMNS, self.fmt)
 
     def click_lines(self) -> DataFrame:

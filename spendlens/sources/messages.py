@@ -56,13 +56,16 @@ class MessageSource:
 
     @staticmethod
     def kafka(servers: str, topics: str, **options: str) -> "MessageSource":
+        """Read ``topics`` (comma-separated) from a Kafka cluster."""
         return MessageSource(kind="kafka", servers=servers, topics=topics, options=options)
 
     @staticmethod
     def files(path: str, pattern: str | None = None, fmt: str = "parquet") -> "MessageSource":
+        """Read record files from ``path`` (only names matching ``pattern`` when given)."""
         return MessageSource(kind="files", path=path, pattern=pattern, fmt=fmt)
 
     def kafka_options(self) -> dict[str, str]:
+        """Options for Spark's Kafka source."""
         opts = {
             "kafka.bootstrap.servers": self.servers or "",
             "subscribe": self.topics or "",

@@ -31,6 +31,7 @@ RECORDS_PER_BATCH = 20_000_000
 
 
 def batch_folder(table: str, batch_id: int) -> str:
+    """The folder one micro-batch writes, replaced when the batch is replayed."""
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 

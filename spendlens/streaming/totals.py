@@ -43,10 +43,12 @@ class RunningTable:
 
     @property
     def table(self) -> str:
+        """The change log folder."""
         return f"{self.root.rstrip('/')}/changes"
 
     @property
     def checkpoint(self) -> str:
+        """The streaming checkpoint folder."""
         return f"{self.root.rstrip('/')}/checkpoint"
 
 
@@ -96,20 +98,24 @@ BALANCE_SCHEMA = "uid string, purchases bigint, spend_total decimal(28,6), loan_
 
 
 def spend_totals_view(spark: SparkSession, where: RunningTable) -> DataFrame:
+    """Current spend total per uid."""
     return current_view(spark, where.table, ["uid"], SPEND_SCHEMA).select("uid", "spend_total")
 
 
 def loan_totals_view(spark: SparkSession, where: RunningTable) -> DataFrame:
+    """Current loan total per uid."""
     return current_view(spark, where.table, ["uid"], LOAN_SCHEMA_OUT).select("uid", "loan_total")
 
 
 def big_borrowers_view(spark: SparkSession, where: RunningTable, min_loan=MIN_LOAN) -> DataFrame:
+    """Users whose current loan total is above ``min_loan``."""
     return loan_totals_view(spark, where).where(
         F.col("uid").isNotNull() & (F.col("loan_total") > F.lit(min_loan))
     )
 
 
 def token_counts_view(spark: SparkSession, where: RunningTable) -> DataFrame:
+    """Current count per click log token."""
     return current_view(spark, where.table, ["token"], TOKEN_SCHEMA).select("token", "n")
 
 
@@ -122,6 +128,7 @@ def _borrowers_view(spark: SparkSession, where: RunningTable, min_loan) -> DataF
 
 
 def spend_exceeds_loan_view(spark: SparkSession, where: RunningTable, min_loan=MIN_LOAN) -> DataFrame:
+    """Borrowers over ``min_loan`` currently spending more than they borrowed."""
     return (
         _borrowers_view(spark, where, min_loan)
         .where(F.col("spend_total") > F.col("loan_total"))
@@ -130,6 +137,7 @@ def spend_exceeds_loan_view(spark: SparkSession, where: RunningTable, min_loan=M
 
 
 def loan_exceeds_spend_view(spark: SparkSession, where: RunningTable, min_loan=MIN_LOAN) -> DataFrame:
+    """Borrowers over ``min_loan`` currently borrowing more than they spent."""
     return (
         _borrowers_view(spark, where, min_loan)
         .where(F.col("loan_total") > F.col("spend_total"))
