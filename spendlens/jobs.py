@@ -1,7 +1,8 @@
 """Ready-to-run jobs: each takes a Spark session and a folder of input tables.
 
 Every function here reads the tables it needs from ``data_dir`` (one
-``<name>.parquet`` per table, see :class:`spendlens.sources.DataFolder`),
+``<name>.parquet`` per table; pass a :class:`spendlens.sources.DataFolder`
+instead of a path for one folder per table),
 runs one query from :mod:`spendlens.plans` or :mod:`spendlens.streaming`,
 performs the job's own output steps (text lines, typed tables, quarantine
 folders, previews), and returns the result as a DataFrame.
@@ -34,7 +35,10 @@ from spendlens.streaming.changelog import (
 SPOT_CHECK_UID = "77371"
 
 
-def _tables(spark: SparkSession, data_dir: str) -> DataFolder:
+def _tables(spark: SparkSession, data_dir: str | DataFolder) -> DataFolder:
+    """A path means one ``<name>.parquet`` file per table; pass a DataFolder for other layouts."""
+    if isinstance(data_dir, DataFolder):
+        return data_dir
     return DataFolder(spark, data_dir)
 
 

@@ -1,4 +1,11 @@
-"""A folder of input tables, one ``<name>.parquet`` per table.
+"""A folder of input tables.
+
+Two layouts are understood. ``layout="file"`` (the default): one
+``<name>.parquet`` file per table, and streams watch the folder for files
+whose names start with the table name. ``layout="folder"``: one folder per
+table (``<name>/`` holding any number of part files, as Spark writes them),
+and streams watch that table's folder, so a trigger lists only its own
+table's files. Large tables belong in the folder layout.
 
 :class:`DataFolder` is the single place that knows the file layout. Every
 reader returns a lazy DataFrame; nothing is scanned until a job runs.
@@ -33,14 +40,17 @@ TABLE_NAMES = (
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Input tables stored as ``<root>/<name>.<fmt>``."""
+    """Input tables stored as ``<root>/<name>.<fmt>`` files or ``<root>/<name>/`` folders."""
 
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    layout: str = "file"
 
     def path(self, name: str) -> str:
         """Where table ``name`` is stored."""
+        if self.layout == "folder":
+            return f"{self.root.rstrip('/')}/{name}"
         return f"{self.root.rstrip('/')}/{name}.{self.fmt}"
 
     def table(self, name: str) -> DataFrame:
@@ -88,18 +98,19 @@ class DataFolder:
     def stream(self, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
         """Files of table ``name`` as an unbounded stream, oldest first.
 
-        Every file in the folder whose name starts with ``name`` belongs to the
-        table, so appending ``<name>-<anything>.<fmt>`` feeds the running jobs.
+        File layout: every file in the folder whose name starts with ``name``
+        belongs to the table, so appending ``<name>-<anything>.<fmt>`` feeds
+        the running jobs. Folder layout: every file added to ``<name>/``.
         """
-        reader = (
-            self.spark.readStream.schema(schema)
-            .format(self.fmt)
-            .option("pathGlobFilter", f"{name}*.{self.fmt}")
-        )
+        reader = self.spark.readStream.schema(schema).format(self.fmt)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.load(self.root)
+        if self.layout == "folder":
+            return reader.load(self.path(name))
+        return reader.option("pathGlobFilter", f"{name}*.{self.fmt}").load(self.root)
 
     def message_source(self) -> MessageSource:
         """The stored click messages as a file-backed message source."""
+        if self.layout == "folder":
+            return MessageSource.files(self.path("click_messages"), fmt=self.fmt)
         return MessageSource.files(self.root, pattern=f"click_messages*.{self.fmt}", fmt=self.fmt)

@@ -67,3 +67,20 @@ def test_folder_reads_every_table(spark, small):
     assert isinstance(small, DataFolder)
     for df in (small.profiles(), small.purchases(), small.loans(), small.click_lines(), small.click_messages(), small.labels()):
         assert df.count() > 0
+
+
+def test_folder_layout_gives_the_same_answers(spark, small):
+    from spendlens.sources import TABLE_NAMES
+    from spendlens.streaming import totals as running
+
+    work = tempfile.mkdtemp(prefix="spendlens-folders-")
+    for name in TABLE_NAMES:
+        small.table(name).repartition(3).write.parquet(os.path.join(work, name))
+    folders = DataFolder(spark, work, layout="folder")
+    assert spark_bag(lending.spend_exceeds_loan(folders.loans(), folders.purchases())) == spark_bag(
+        lending.spend_exceeds_loan(small.loans(), small.purchases())
+    )
+    where = running.RunningTable(os.path.join(work, "_running"))
+    running.drain(running.running_loan_totals(folders.stream("loan_records", running.LOAN_SCHEMA, 1)), where)
+    assert spark_bag(running.loan_totals_view(spark, where)) == spark_bag(lending.loan_totals(small.loans()))
+    assert folders.message_source().read(spark).count() == small.click_messages().count()
