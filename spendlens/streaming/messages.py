@@ -64,12 +64,15 @@ def start_consumer(
     decoded = decoded_messages(records, topic).select("topic", "key", "value")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Both outputs come from one read of the batch; the cache is released even on failure.
         batch.persist()
-        batch.write.mode("overwrite").parquet(batch_folder(f"{out}/records", batch_id))
-        batch.select(message_log_line().alias("value")).write.mode("overwrite").text(
-            batch_folder(f"{out}/lines", batch_id)
-        )
-        batch.unpersist()
+        try:
+            batch.write.mode("overwrite").parquet(batch_folder(f"{out}/records", batch_id))
+            batch.select(message_log_line().alias("value")).write.mode("overwrite").text(
+                batch_folder(f"{out}/lines", batch_id)
+            )
+        finally:
+            batch.unpersist()
 
     return start_batches(decoded, handle, checkpoint, trigger)
 
