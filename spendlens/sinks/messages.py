@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,13 +28,17 @@ KAFKA_PRODUCER_OPTIONS = {
 }
 
 
-def message_rows(messages: DataFrame, topic: str) -> DataFrame:
-    """Records in the broker layout for ``messages`` (string ``key`` and ``value``)."""
+def message_rows(messages: DataFrame, topic: str, partition: Column | None = None) -> DataFrame:
+    """Records in the broker layout for ``messages`` (string ``key`` and ``value``).
+
+    ``partition`` defaults to the writing task's partition; offsets are unique
+    within a partition.
+    """
     return messages.select(
         F.col("key").cast(T.BinaryType()).alias("key"),
         F.col("value").cast(T.BinaryType()).alias("value"),
         F.lit(topic).alias("topic"),
-        F.spark_partition_id().alias("partition"),
+        (partition if partition is not None else F.spark_partition_id()).cast("int").alias("partition"),
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
@@ -77,7 +81,13 @@ class MessageSink:
             message_rows(messages, topic).write.mode("append").parquet(self.topic_path(topic))
 
     def publish_stream(self, messages: DataFrame, topic: str, checkpoint: str, trigger: dict):
-        """Start publishing a streaming DataFrame of messages; returns the query."""
+        """Start publishing a streaming DataFrame of messages; returns the query.
+
+        Delivery is at least once either way: a micro-batch replayed after a
+        failure is sent again. A file topic receives each micro-batch as its
+        own record partition (numbered by batch id), so ``(topic, partition,
+        offset)`` stays unique across batches.
+        """
         if self.kind == "kafka":
             opts = {"kafka.bootstrap.servers": self.servers or "", "topic": topic}
             opts.update(KAFKA_PRODUCER_OPTIONS)
@@ -86,7 +96,10 @@ class MessageSink:
                 F.col("key").cast(T.BinaryType()), F.col("value").cast(T.BinaryType())
             ).writeStream.format("kafka").options(**opts)
         else:
-            writer = message_rows(messages, topic).writeStream.format("parquet").option(
-                "path", self.topic_path(topic)
-            )
+            path = self.topic_path(topic)
+
+            def write_batch(batch: DataFrame, batch_id: int) -> None:
+                message_rows(batch, topic, F.lit(batch_id)).write.mode("append").parquet(path)
+
+            writer = messages.writeStream.foreachBatch(write_batch)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -184,3 +184,16 @@ def test_consumer_stopped_mid_stream_resumes_exactly_once(spark, small, work):
     assert spark_bag(got) == spark_bag(
         msg.decoded_messages(want, msg.CLICK_TOPIC).select("topic", "key", "value")
     )
+
+
+def test_stream_publish_to_file_topic(spark, small, work):
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    publish(split_table(spark, small, "click_lines", 3, work), inbox, "click_lines")
+    lines = DataFolder(spark, inbox).stream("click_lines", running.LINE_SCHEMA, 1)
+    sink = MessageSink.files(os.path.join(work, "topics"))
+    run_to_end(sink.publish_stream(msg.click_messages(lines), "test", os.path.join(work, "pub-ck"), DRAIN))
+    records = MessageSource.files(sink.topic_path("test")).read(spark)
+    assert records.select("partition", "offset").distinct().count() == records.count()
+    back = msg.decoded_messages(records).select("key", "value")
+    assert spark_bag(back) == spark_bag(msg.click_messages(small.click_lines()))
