@@ -462,7 +462,9 @@ def start_click_consumer(
     ``out/lines``; progress is kept in ``out/checkpoint``, so starting again
     with the same ``out`` resumes where the last run stopped.
     """
-    src = source or _tables(spark, data_dir or "").message_source()
+    if source is None and data_dir is None:
+        raise ValueError("give a message source or a data folder holding click_messages")
+    src = source or _tables(spark, data_dir).message_source()
     return msg.start_consumer(
         _message_stream(spark, src), topic, out, f"{out}/checkpoint", trigger or EVERY_SECOND
     )
