@@ -117,3 +117,14 @@ def test_utf8_repair_matches_standard_replacement(spark):
     df = spark.createDataFrame([(bytearray(c),) for c in cases] + [(None,)], "b binary")
     got = [r[0] for r in df.select(utf8_text("b")).collect()]
     assert got == [c.decode("utf-8", errors="replace") for c in cases] + [None]
+
+
+def test_flags_from_several_columns(spark):
+    from pyspark.sql import functions as F
+
+    from spendlens.operators.membership import flags_from
+
+    a = spark.createDataFrame([("1",), ("2",)], "uid string").withColumn("registered", F.lit(True))
+    b = spark.createDataFrame([("2", True), ("2", False), ("3", False), (None, True)], "uid string, discounted boolean")
+    got = {r["uid"]: (r["registered"], r["discounted"]) for r in flags_from(a, b).collect()}
+    assert got == {"1": (True, False), "2": (True, True), "3": (False, False)}
