@@ -78,21 +78,22 @@ def unreadable_loan_rows(loans: DataFrame) -> DataFrame:
 
 
 def quarantine_unreadable_amounts(purchases: DataFrame, loans: DataFrame) -> DataFrame:
-    """One row per money field (price, discount, loan_amount) holding unreadable text."""
+    """One row per money field (price, discount, loan_amount) holding unreadable text.
+
+    Each export is scanned once: its money fields become (field, text) pairs,
+    and the pairs whose text is unreadable are kept.
+    """
     checks = [
-        (purchases, "purchase_records", "price"),
-        (purchases, "purchase_records", "discount"),
-        (loans, "loan_records", "loan_amount"),
+        (purchases, "purchase_records", ("price", "discount")),
+        (loans, "loan_records", ("loan_amount",)),
     ]
-    parts = [
-        df.where(unreadable(col)).select(
-            F.lit(source).alias("source"),
-            F.lit(col).alias("field"),
-            "uid",
-            F.col(col).alias("raw_value"),
+    parts = []
+    for df, source, fields in checks:
+        pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("raw_value")) for f in fields])
+        exploded = df.select(F.lit(source).alias("source"), "uid", F.inline(pairs))
+        parts.append(
+            exploded.where(unreadable("raw_value")).select("source", "field", "uid", "raw_value")
         )
-        for df, source, col in checks
-    ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
