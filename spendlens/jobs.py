@@ -231,6 +231,18 @@ def credit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.credit_utilisation(t.profiles(), t.loans())
 
 
+def monthly_credit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowing per registered user and month against the credit limit."""
+    t = _tables(spark, data_dir)
+    return activity.monthly_credit_utilisation(t.profiles(), t.loans())
+
+
+def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, buyers, borrowers and totals per account-opening month."""
+    t = _tables(spark, data_dir)
+    return activity.cohort_activity(t.profiles(), t.purchases(), t.loans())
+
+
 def first_purchase_to_loan_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from first purchase to first loan per registered user."""
     t = _tables(spark, data_dir)
