@@ -11,10 +11,10 @@ import duckdb
 from spendlens.sources import TABLE_NAMES
 
 
-def duckdb_over(folder_root: str) -> duckdb.DuckDBPyConnection:
+def duckdb_over(folder_root: str, names=TABLE_NAMES) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in names:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder_root}/{name}.parquet')")
     return con
 
