@@ -33,14 +33,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money(c: Column | str) -> Column:
-    """Amount text as ``DECIMAL(18,6)``, or null when it is blank or unreadable."""
-    return F.trim(_col(c)).try_cast(MONEY)
+def money(c: Column | str, dtype: T.DecimalType = MONEY) -> Column:
+    """Amount text as ``dtype`` (``DECIMAL(18,6)``), or null when blank or unreadable.
+
+    The type fixes both the rounding (its scale) and the readable range (its
+    precision): with the default, magnitudes of 1e12 and above overflow to null.
+    """
+    return F.trim(_col(c)).try_cast(dtype)
 
 
-def money_or_zero(c: Column | str) -> Column:
-    """Amount text as ``DECIMAL(18,6)``, with 0 for blank or unreadable text."""
-    return F.coalesce(money(c), F.lit(0).cast(MONEY))
+def money_or_zero(c: Column | str, dtype: T.DecimalType = MONEY) -> Column:
+    """Amount text as ``dtype``, with 0 for blank or unreadable text."""
+    return F.coalesce(money(c, dtype), F.lit(0).cast(dtype))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -128,3 +128,13 @@ def test_flags_from_several_columns(spark):
     b = spark.createDataFrame([("2", True), ("2", False), ("3", False), (None, True)], "uid string, discounted boolean")
     got = {r["uid"]: (r["registered"], r["discounted"]) for r in flags_from(a, b).collect()}
     assert got == {"1": (True, False), "2": (True, True), "3": (False, False)}
+
+
+def test_money_type_is_a_parameter(spark):
+    from pyspark.sql import types as T
+
+    row = spark.createDataFrame([("1234567890123.456",)], "v string").select(
+        money("v").alias("default"), money("v", T.DecimalType(22, 3)).alias("wide")
+    ).first()
+    assert row["default"] is None
+    assert row["wide"] == Decimal("1234567890123.456")
