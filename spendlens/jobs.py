@@ -360,47 +360,55 @@ def click_counts_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming over appended export files -----------------------------------------------
 
 
-def _running_table(spark: SparkSession, job: str) -> running.RunningTable:
-    return running.RunningTable(run_folder(spark, job))
+def _running_table(spark: SparkSession, job: str, state_dir: str | None = None) -> running.RunningTable:
+    """Where a running job keeps its change log and checkpoint.
+
+    Jobs take an optional ``state_dir``: run again with the same folder and
+    the job resumes from its checkpoint, processing only input that arrived
+    since. Without one, each call starts afresh in a new run folder.
+    """
+    return running.RunningTable(state_dir or run_folder(spark, job))
 
 
-def streaming_token_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_token_frequency(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Click log token counts kept current as log files arrive; the view after draining."""
     t = _tables(spark, data_dir)
-    where = _running_table(spark, "streaming_token_frequency")
+    where = _running_table(spark, "streaming_token_frequency", state_dir)
     running.drain(running.running_token_counts(t.stream("click_lines", running.LINE_SCHEMA, FILES_PER_BATCH)), where)
     return running.token_counts_view(spark, where)
 
 
-def streaming_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_spend_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Spend totals per uid kept current as purchase files arrive."""
     t = _tables(spark, data_dir)
-    where = _running_table(spark, "streaming_spend_totals")
+    where = _running_table(spark, "streaming_spend_totals", state_dir)
     running.drain(
         running.running_spend_totals(t.stream("purchase_records", running.PURCHASE_SCHEMA, FILES_PER_BATCH)), where
     )
     return running.spend_totals_view(spark, where)
 
 
-def streaming_loan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_loan_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Loan totals per uid kept current as loan files arrive."""
     t = _tables(spark, data_dir)
-    where = _running_table(spark, "streaming_loan_totals")
+    where = _running_table(spark, "streaming_loan_totals", state_dir)
     running.drain(running.running_loan_totals(t.stream("loan_records", running.LOAN_SCHEMA, FILES_PER_BATCH)), where)
     return running.loan_totals_view(spark, where)
 
 
-def streaming_big_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_big_borrowers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Users whose running loan total is above 200."""
     t = _tables(spark, data_dir)
-    where = _running_table(spark, "streaming_big_borrowers")
+    where = _running_table(spark, "streaming_big_borrowers", state_dir)
     running.drain(running.running_loan_totals(t.stream("loan_records", running.LOAN_SCHEMA, FILES_PER_BATCH)), where)
     return running.big_borrowers_view(spark, where)
 
 
-def _running_balances(spark: SparkSession, data_dir: str, job: str) -> running.RunningTable:
+def _running_balances(
+    spark: SparkSession, data_dir: str, job: str, state_dir: str | None = None
+) -> running.RunningTable:
     t = _tables(spark, data_dir)
-    where = _running_table(spark, job)
+    where = _running_table(spark, job, state_dir)
     updates = running.running_balances(
         t.stream("purchase_records", running.PURCHASE_SCHEMA, FILES_PER_BATCH),
         t.stream("loan_records", running.LOAN_SCHEMA, FILES_PER_BATCH),
@@ -409,15 +417,15 @@ def _running_balances(spark: SparkSession, data_dir: str, job: str) -> running.R
     return where
 
 
-def stream_spend_exceeds_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spend_exceeds_loan(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Borrowers over 200 spending more than they borrow, from purchase and loan streams."""
-    where = _running_balances(spark, data_dir, "stream_spend_exceeds_loan")
+    where = _running_balances(spark, data_dir, "stream_spend_exceeds_loan", state_dir)
     return running.spend_exceeds_loan_view(spark, where)
 
 
-def stream_loan_exceeds_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_loan_exceeds_spend(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Borrowers over 200 borrowing more than they spend, from purchase and loan streams."""
-    where = _running_balances(spark, data_dir, "stream_loan_exceeds_spend")
+    where = _running_balances(spark, data_dir, "stream_loan_exceeds_spend", state_dir)
     return running.loan_exceeds_spend_view(spark, where)
 
 
@@ -451,11 +459,18 @@ def publish_click_messages(
 
 
 def consume_click_messages(
-    spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC, source: MessageSource | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = msg.CLICK_TOPIC,
+    source: MessageSource | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
-    """Consume the click topic from its earliest record into a table and printed lines."""
+    """Consume the click topic from its earliest record into a table and printed lines.
+
+    With the same ``state_dir`` a later call resumes after the last consumed record.
+    """
     records = _message_stream(spark, source or _tables(spark, data_dir).message_source())
-    out = run_folder(spark, "consume_click_messages")
+    out = state_dir or run_folder(spark, "consume_click_messages")
     run_to_end(msg.start_consumer(records, topic, out, f"{out}/checkpoint"))
     return _read_batches(spark, f"{out}/records", "topic string, key string, value string")
 
@@ -500,10 +515,13 @@ def click_round_trip(spark: SparkSession, data_dir: str, topic: str = "test") ->
     return spark.read.parquet(f"{out}/consumed").select("topic", "key", "value")
 
 
-def archive_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the click message stream into a table holding each record exactly once."""
+def archive_click_messages(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Copy the click message stream into a table holding each record exactly once.
+
+    With the same ``state_dir`` a later call appends only records that arrived since.
+    """
     records = _message_stream(spark, _tables(spark, data_dir).message_source())
-    out = run_folder(spark, "archive_click_messages")
+    out = state_dir or run_folder(spark, "archive_click_messages")
     run_to_end(msg.start_archive(records, f"{out}/archive", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/archive")
 
@@ -514,17 +532,21 @@ def _message_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
     return source.read_stream(spark, max_per_batch=limit)
 
 
-def _message_changelog(spark: SparkSession, data_dir: str, job: str, updates_of) -> str:
+def _message_changelog(
+    spark: SparkSession, data_dir: str, job: str, updates_of, state_dir: str | None = None
+) -> str:
     records = _message_stream(spark, _tables(spark, data_dir).message_source())
-    where = _running_table(spark, job)
+    where = _running_table(spark, job, state_dir)
     running.drain(updates_of(records), where)
     return where.table
 
 
-def message_key_counts(spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC) -> DataFrame:
+def message_key_counts(
+    spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC, state_dir: str | None = None
+) -> DataFrame:
     """Records, first and last broker time per message key, kept current."""
     table = _message_changelog(
-        spark, data_dir, "message_key_counts", lambda r: msg.running_key_counts(r, topic)
+        spark, data_dir, "message_key_counts", lambda r: msg.running_key_counts(r, topic), state_dir
     )
     schema = "key string, records bigint, first_seen timestamp, last_seen timestamp"
     return current_view(spark, table, ["key"], schema).select(
@@ -532,27 +554,35 @@ def message_key_counts(spark: SparkSession, data_dir: str, topic: str = msg.CLIC
     )
 
 
-def hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_message_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Records and distinct keys per topic and broker hour, kept current."""
-    table = _message_changelog(spark, data_dir, "hourly_message_counts", msg.running_hourly_key_counts)
+    table = _message_changelog(
+        spark, data_dir, "hourly_message_counts", msg.running_hourly_key_counts, state_dir
+    )
     schema = "topic string, hour timestamp, raw_key binary, records bigint"
     return msg.hourly_view(current_view(spark, table, ["topic", "hour", "raw_key"], schema))
 
 
-def message_token_frequency(spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC) -> DataFrame:
+def message_token_frequency(
+    spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC, state_dir: str | None = None
+) -> DataFrame:
     """Token counts of the click message feed, kept current."""
     table = _message_changelog(
-        spark, data_dir, "message_token_frequency", lambda r: msg.running_message_tokens(r, topic)
+        spark, data_dir, "message_token_frequency", lambda r: msg.running_message_tokens(r, topic), state_dir
     )
     return current_view(spark, table, ["token"], "token string, n bigint").select("token", "n")
 
 
 def streaming_click_counts_per_user(
-    spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC
+    spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC, state_dir: str | None = None
 ) -> DataFrame:
     """Clicks per message key (tombstones ignored), kept current."""
     table = _message_changelog(
-        spark, data_dir, "streaming_click_counts_per_user", lambda r: msg.running_clicks_per_key(r, topic)
+        spark,
+        data_dir,
+        "streaming_click_counts_per_user",
+        lambda r: msg.running_clicks_per_key(r, topic),
+        state_dir,
     )
     return current_view(spark, table, ["key"], "key string, clicks bigint").select("key", "clicks")
 

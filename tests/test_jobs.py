@@ -78,3 +78,18 @@ def test_consumer_job_prints_each_record(spark, tiny_dir, tiny):
 def test_publish_job_logs_and_returns_messages(spark, tiny_dir, tiny):
     sent = jobs.publish_click_messages(spark, tiny_dir, log_lines=True)
     assert sent.count() == tiny.click_lines().count()
+
+
+def test_streaming_jobs_resume_from_their_state(spark, tiny_dir, tiny):
+    import tempfile
+
+    from spendlens.plans import lending
+
+    state = tempfile.mkdtemp(prefix="spendlens-state-")
+    first = spark_bag(jobs.streaming_loan_totals(spark, tiny_dir, state_dir=state))
+    again = spark_bag(jobs.streaming_loan_totals(spark, tiny_dir, state_dir=state))
+    assert first == again == spark_bag(lending.loan_totals(tiny.loans()))
+
+    archive = tempfile.mkdtemp(prefix="spendlens-archive-")
+    jobs.archive_click_messages(spark, tiny_dir, state_dir=archive)
+    assert jobs.archive_click_messages(spark, tiny_dir, state_dir=archive).count() == tiny.click_messages().count()
