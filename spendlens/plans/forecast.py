@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,16 +120,17 @@ def feature_names(features: DataFrame) -> list[str]:
 
 def fit(labelled: DataFrame, reg_param: float = 0.1, elastic_net: float = 0.5) -> PipelineModel:
     """Train the model on rows with features and a ``label`` column."""
-    assembler = VectorAssembler(inputCols=feature_names(labelled), outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False)
+    assembler = VectorAssembler(inputCols=feature_names(labelled), outputCol="features")
+    # The regression standardises features itself, so the penalty treats them alike.
     regression = LinearRegression(
         featuresCol="features",
         labelCol="label",
         regParam=reg_param,
         elasticNetParam=elastic_net,
+        standardization=True,
         maxIter=30,
     )
-    return Pipeline(stages=[assembler, scaler, regression]).fit(labelled)
+    return Pipeline(stages=[assembler, regression]).fit(labelled)
 
 
 def predict(model: PipelineModel, features: DataFrame, ceiling: float | None = None) -> DataFrame:
