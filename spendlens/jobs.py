@@ -370,48 +370,58 @@ def _running_table(spark: SparkSession, job: str, state_dir: str | None = None)
     return running.RunningTable(state_dir or run_folder(spark, job))
 
 
-def streaming_token_frequency(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """Table ``name`` as a stream of files, in micro-batches of bounded size."""
+    return _tables(spark, data_dir).stream(name, schema, FILES_PER_BATCH)
+
+
+def streaming_token_frequency(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Click log token counts kept current as log files arrive; the view after draining."""
-    t = _tables(spark, data_dir)
     where = _running_table(spark, "streaming_token_frequency", state_dir)
-    running.drain(running.running_token_counts(t.stream("click_lines", running.LINE_SCHEMA, FILES_PER_BATCH)), where)
+    lines = _stream(spark, data_dir, "click_lines", running.LINE_SCHEMA)
+    running.drain(running.running_token_counts(lines), where)
     return running.token_counts_view(spark, where)
 
 
-def streaming_spend_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def streaming_spend_totals(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Spend totals per uid kept current as purchase files arrive."""
-    t = _tables(spark, data_dir)
     where = _running_table(spark, "streaming_spend_totals", state_dir)
-    running.drain(
-        running.running_spend_totals(t.stream("purchase_records", running.PURCHASE_SCHEMA, FILES_PER_BATCH)), where
-    )
+    purchases = _stream(spark, data_dir, "purchase_records", running.PURCHASE_SCHEMA)
+    running.drain(running.running_spend_totals(purchases), where)
     return running.spend_totals_view(spark, where)
 
 
-def streaming_loan_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def streaming_loan_totals(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Loan totals per uid kept current as loan files arrive."""
-    t = _tables(spark, data_dir)
     where = _running_table(spark, "streaming_loan_totals", state_dir)
-    running.drain(running.running_loan_totals(t.stream("loan_records", running.LOAN_SCHEMA, FILES_PER_BATCH)), where)
+    loans = _stream(spark, data_dir, "loan_records", running.LOAN_SCHEMA)
+    running.drain(running.running_loan_totals(loans), where)
     return running.loan_totals_view(spark, where)
 
 
-def streaming_big_borrowers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def streaming_big_borrowers(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Users whose running loan total is above 200."""
-    t = _tables(spark, data_dir)
     where = _running_table(spark, "streaming_big_borrowers", state_dir)
-    running.drain(running.running_loan_totals(t.stream("loan_records", running.LOAN_SCHEMA, FILES_PER_BATCH)), where)
+    loans = _stream(spark, data_dir, "loan_records", running.LOAN_SCHEMA)
+    running.drain(running.running_loan_totals(loans), where)
     return running.big_borrowers_view(spark, where)
 
 
 def _running_balances(
     spark: SparkSession, data_dir: str, job: str, state_dir: str | None = None
 ) -> running.RunningTable:
-    t = _tables(spark, data_dir)
     where = _running_table(spark, job, state_dir)
     updates = running.running_balances(
-        t.stream("purchase_records", running.PURCHASE_SCHEMA, FILES_PER_BATCH),
-        t.stream("loan_records", running.LOAN_SCHEMA, FILES_PER_BATCH),
+        _stream(spark, data_dir, "purchase_records", running.PURCHASE_SCHEMA),
+        _stream(spark, data_dir, "loan_records", running.LOAN_SCHEMA),
     )
     running.drain(updates, where)
     return where

@@ -130,7 +130,9 @@ def hourly_view(changes: DataFrame) -> DataFrame:
     )
 
 
-def message_tokens(records: DataFrame, topic: str = CLICK_TOPIC, min_length: int = MIN_TOKEN_LENGTH) -> DataFrame:
+def message_tokens(
+    records: DataFrame, topic: str = CLICK_TOPIC, min_length: int = MIN_TOKEN_LENGTH
+) -> DataFrame:
     """Tokens of messages: the decoded key and the comma pieces of the decoded value."""
     msgs = records.where(F.col("topic") == F.lit(topic)).select(
         utf8_text("key").alias("key"), utf8_text("value").alias("value")
