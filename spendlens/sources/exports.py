@@ -64,7 +64,7 @@ def header_row_mask(columns: tuple[str, ...] | list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(c)) for c in columns])
 
 
-def drop_header_rows(df: DataFrame) -> DataFrame:
+def drop_header_rows(df: DataFrame, columnar: bool = True) -> DataFrame:
     """Remove stray header rows, whose every field equals its column name.
 
     A header row must hold the first column's own name in that column, so
@@ -74,9 +74,10 @@ def drop_header_rows(df: DataFrame) -> DataFrame:
     columns still scans two columns for the bulk of the data; the check branch
     pushes an equality filter to the Parquet scan, whose row-group statistics
     skip nearly all of the file. Equality is null-safe, so no ordinary row is
-    lost. Streams use the single combined filter.
+    lost. Streams, and row formats such as CSV (``columnar=False``) where a
+    second branch would mean a second full read, use the single combined filter.
     """
-    if df.isStreaming:
+    if df.isStreaming or not columnar:
         return df.where(~header_row_mask(df.columns))
     first = df.columns[0]
     ordinary = df.where(~F.col(first).eqNullSafe(F.lit(first)))

@@ -77,11 +77,16 @@ class DataFolder:
 
     def purchases(self) -> DataFrame:
         """Purchase lines without stray header rows."""
-        return drop_header_rows(self.raw_purchases())
+        return drop_header_rows(self.raw_purchases(), self.columnar)
 
     def loans(self) -> DataFrame:
         """Loans without stray header rows."""
-        return drop_header_rows(self.raw_loans())
+        return drop_header_rows(self.raw_loans(), self.columnar)
+
+    @property
+    def columnar(self) -> bool:
+        """Whether the format prunes columns and skips row groups (Parquet, ORC)."""
+        return self.fmt in ("parquet", "orc")
 
     def labels(self) -> DataFrame:
         """Next-month borrowing labels: uid and loan_sum."""

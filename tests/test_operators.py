@@ -70,6 +70,7 @@ def test_header_rows_dropped_null_safely(spark):
         [("uid", "price"), ("uid", None), (None, None), ("1", "price")], "uid string, price string"
     )
     assert drop_header_rows(df).count() == 3
+    assert drop_header_rows(df, columnar=False).count() == 3
 
 
 def test_flag_users(spark):

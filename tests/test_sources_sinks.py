@@ -26,8 +26,12 @@ def test_csv_exports_give_the_parquet_answer(spark, small):
         small.table(name).write.options(
             header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         ).csv(os.path.join(work, name))
-    purchases = drop_header_rows(read_export(spark, os.path.join(work, "purchase_records"), PURCHASE_COLUMNS, "csv"))
-    loans = drop_header_rows(read_export(spark, os.path.join(work, "loan_records"), LOAN_COLUMNS, "csv"))
+    purchases = drop_header_rows(
+        read_export(spark, os.path.join(work, "purchase_records"), PURCHASE_COLUMNS, "csv"), columnar=False
+    )
+    loans = drop_header_rows(
+        read_export(spark, os.path.join(work, "loan_records"), LOAN_COLUMNS, "csv"), columnar=False
+    )
     # CSV cannot tell an empty field from a missing one, so compare on the readable totals.
     assert spark_bag(lending.spend_exceeds_loan(loans, purchases)) == spark_bag(
         lending.spend_exceeds_loan(small.loans(), small.purchases())
