@@ -197,3 +197,34 @@ def test_stream_publish_to_file_topic(spark, small, work):
     assert records.select("partition", "offset").distinct().count() == records.count()
     back = msg.decoded_messages(records).select("key", "value")
     assert spark_bag(back) == spark_bag(msg.click_messages(small.click_lines()))
+
+
+def test_failed_batch_is_replayed_exactly_once(spark, small, work):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    marker = os.path.join(work, "failed-once")
+
+    # A fault made up for the test: the first micro-batch fails once, then the job is restarted.
+    @F.udf(T.StringType())
+    def fail_first_time(uid):
+        if not os.path.exists(marker):
+            open(marker, "w").close()
+            raise RuntimeError("injected batch failure")
+        return uid
+
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    publish(split_table(spark, small, "loan_records", 3, work), inbox, "loan_records")
+    where = running.RunningTable(os.path.join(work, "loans"))
+
+    def updates():
+        loans = DataFolder(spark, inbox).stream("loan_records", running.LOAN_SCHEMA, 1)
+        return running.running_loan_totals(loans.withColumn("uid", fail_first_time("uid")))
+
+    failed = running.keep_running(updates(), where, DRAIN)
+    with pytest.raises(Exception):
+        run_to_end(failed)
+    assert os.path.exists(marker)
+    running.drain(updates(), where)
+    assert spark_bag(running.loan_totals_view(spark, where)) == spark_bag(lending.loan_totals(small.loans()))
