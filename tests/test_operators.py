@@ -139,3 +139,15 @@ def test_money_type_is_a_parameter(spark):
     ).first()
     assert row["default"] is None
     assert row["wide"] == Decimal("1234567890123.456")
+
+
+def test_salted_join_splits_either_side(spark):
+    # Made-up count tables: one key hot on the left, another hot on the right, plus ordinary keys.
+    left_rows = [("L", str(i)) for i in range(40)] + [("R", "x")] + [(f"k{i}", "1") for i in range(10)]
+    right_rows = [("L", "a"), ("L", "b")] + [("R", str(i)) for i in range(50)] + [(f"k{i}", "2") for i in range(10)]
+    left = value_counts(spark.createDataFrame(left_rows, "k string, lv string"), "k", "lv")
+    right = value_counts(spark.createDataFrame(right_rows, "k string, rv string"), "k", "rv")
+    got = Counter(tuple(r) for r in repeat_rows(
+        salted_count_join(left, right, "k", "lv", "rv", buckets=5, share=0.2), "pairs", chunk_rows=3).collect())
+    want = Counter((lk, lv, rv) for (lk, lv), (rk, rv) in product(left_rows, right_rows) if lk == rk)
+    assert got == want
