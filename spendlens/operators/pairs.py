@@ -64,6 +64,9 @@ def salted_count_join(
     joins unsalted, so nothing is replicated for ordinary keys.
     """
     share = share or hot_share(left.sparkSession)
+    # Each count table is read three times (hot-key pass, recount, join): store it once in the
+    # shared checkpoint folder instead of recomputing it from the raw exports each time.
+    left, right = left.checkpoint(), right.checkpoint()
     hot_left = frequent_values(left.select(key), key, share).withColumnRenamed("count", "_dl")
     hot_right = frequent_values(right.select(key), key, share).withColumnRenamed("count", "_dr")
     hot = hot_left.join(hot_right, key, "full").select(
