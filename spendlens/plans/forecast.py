@@ -128,7 +128,7 @@ def fit(labelled: DataFrame, reg_param: float = 0.1, elastic_net: float = 0.5) -
         regParam=reg_param,
         elasticNetParam=elastic_net,
         standardization=True,
-        maxIter=30,
+        maxIter=15,
     )
     return Pipeline(stages=[assembler, regression]).fit(labelled)
 
