@@ -2,6 +2,7 @@
 
 The result is written under ``spark.checkpoint.dir`` (Parquet, one folder per
 run) and its location printed; ``--show N`` also prints the first N rows.
+``--layout folder`` reads each table from a ``<name>/`` folder of part files.
 ``--list`` prints the available jobs.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from spendlens import jobs
 from spendlens.runtime import run_folder
+from spendlens.sources import DataFolder
 
 
 def available() -> dict:
@@ -33,6 +35,10 @@ def main() -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--show", type=int, default=0)
+    parser.add_argument(
+        "--layout", choices=("file", "folder"), default="file",
+        help="tables as <name>.parquet files (default) or <name>/ folders of part files",
+    )
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args()
     table = available()
@@ -41,7 +47,8 @@ def main() -> None:
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
     spark = SparkSession.builder.appName(f"spendlens-{args.job}").getOrCreate()
-    result = table[args.job](spark, args.data_dir)
+    data = args.data_dir if args.layout == "file" else DataFolder(spark, args.data_dir, layout="folder")
+    result = table[args.job](spark, data)
     out = f"{run_folder(spark, args.job)}/output"
     result.write.parquet(out)
     print(out)
