@@ -276,6 +276,11 @@ def category_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.category_spend_totals(_tables(spark, data_dir).purchases())
 
 
+def category_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers and buyers returning in another month, per product category."""
+    return activity.category_repeat_buyers(_tables(spark, data_dir).purchases())
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and distinct-row counts of every input table."""
     t = _tables(spark, data_dir)
