@@ -136,8 +136,11 @@ def _minimise(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarra
 
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 150) -> Model:
     """Learn line weights, transitions and the calibration from texts labelled 1 (good) or 0."""
-    features, length, first = line_features(texts)
-    counts = np.diff(first)
+    # Block by block, so that the session's memory holds little more than the features.
+    blocks = [line_features(part.column(0)) for part in words.slices(pa.record_batch([texts], ["text"]), "text")]
+    features, length = (np.concatenate([b[k] for b in blocks]) for k in (0, 1))
+    counts = np.concatenate([np.diff(b[2]) for b in blocks])
+    first = np.r_[0, np.cumsum(counts)]
     label = np.repeat(labels, counts).astype(np.int64)
     parts = np.unique(np.concatenate([first, *(np.arange(a, b, PART_LINES) for a, b in zip(first, first[1:], strict=False))]))
     chains = Chains(parts)
