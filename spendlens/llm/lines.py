@@ -23,6 +23,7 @@ MAX_EDITS = 2
 MIN_CHARS = 20
 #: Letters counted to rule out lines that differ too much; frequent ones tell most.
 LETTERS = "entirsao"
+MORE_LETTERS = "dlhucmpg"
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -37,10 +38,10 @@ def _lines(rows: DataFrame) -> DataFrame:
     return split.withColumn("size", F.length("line")).withColumn("key", F.xxhash64("line", "size"))
 
 
-def _letter_counts() -> Column:
-    """The counts of :data:`LETTERS` in a line, up to 127 each, one to a byte."""
+def _letter_counts(letters: str) -> Column:
+    """The counts of eight letters in a line, up to 127 each, one to a byte."""
     count = lambda c: F.least(F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit(""))), F.lit(127)).cast("long")
-    return sum((F.shiftleft(count(c), 8 * k) for k, c in enumerate(LETTERS)), F.lit(0).cast("long"))
+    return sum((F.shiftleft(count(c), 8 * k) for k, c in enumerate(letters)), F.lit(0).cast("long"))
 
 
 def _count_difference(a: str, b: str) -> Column:
@@ -101,7 +102,9 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
                 inserted = F.shiftleft(following[-1], 1).bitwiseAND(F.lit(band))
                 now = now.bitwiseOR(before).bitwiseOR(F.shiftright(before, 1)).bitwiseOR(inserted)
             following.append(now)
-        return F.struct(*(f.alias(f"e{e}") for e, f in enumerate(following)))
+        after = F.struct(*(f.alias(f"e{e}") for e, f in enumerate(following)))
+        # Once no place in the band is within reach, none will be: the rest of the line costs next to nothing.
+        return F.when(state[f"e{max_edits}"] == 0, state).otherwise(after)
 
     first = F.struct(*(F.lit(s).alias(f"e{e}") for e, s in enumerate(start)))
     steps = F.when(F.length(a) > 0, F.sequence(F.lit(0), F.length(a) - 1)).otherwise(F.array().cast("array<int>"))
@@ -115,7 +118,7 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
 
 def close_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``(a, b)``: keys of all pairs of different lines at most ``max_edits`` edits apart, each pair once."""
-    once = lines.select("key", "size", _letter_counts().alias("letters"), _indexed(max_edits).alias("own"), _probed(max_edits).alias("others"))
+    once = lines.select("key", "size", _letter_counts(LETTERS).alias("letters"), _indexed(max_edits).alias("own"), _probed(max_edits).alias("others"))
     once = stored(once.dropDuplicates(["key"]), "segments")
     entry = lambda name, keys: once.select(
         F.col("key").alias(name), F.col("size").alias(f"{name}_size"), F.col("letters").alias(f"{name}_letters"), F.explode(keys).alias("segment")
@@ -127,9 +130,14 @@ def close_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     pairs = stored(pairs.filter(ordered & possible).select("a", "b").distinct(), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = stored(lines.select("key", "line").join(wanted, "key").dropDuplicates(["key"]), "texts")
-    pairs = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
-    return stored(pairs.filter(within_edits(F.col("a_line"), F.col("b_line"), max_edits)).select("a", "b"), "close")
+    texts = lines.select("key", "line").join(wanted, "key").dropDuplicates(["key"])
+    texts = stored(texts.select("key", "line", _letter_counts(LETTERS).alias("some"), _letter_counts(MORE_LETTERS).alias("more")), "texts")
+    side = lambda name: texts.select(F.col("key").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("line", "some", "more")))
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b")
+    pairs = pairs.filter(_count_difference("a_some", "b_some") + _count_difference("a_more", "b_more") <= 2 * max_edits)
+    # Comparing is much work for few bytes, so spread it evenly over the tasks.
+    spread = pairs.select("a", "b", "a_line", "b_line").repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return stored(spread.filter(within_edits(F.col("a_line"), F.col("b_line"), max_edits)).select("a", "b"), "close")
 
 
 def known_lines(rows: DataFrame, max_edits: int, min_chars: int) -> DataFrame:

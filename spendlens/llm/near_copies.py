@@ -12,9 +12,8 @@ compared.
 
 **Large groups.** Equal fingerprints are one node. Nodes that share a variant are
 first linked to the most frequent one among them, which joins most of a large
-group by one link a node. Only nodes outside their variant's largest component are then
-compared with the others, so that no group is expanded into all its pairs, yet
-every link between different components is found.
+group by one link a node. After that only links between different components are
+taken, so that no group is expanded into all its pairs, yet none is left apart.
 """
 
 from __future__ import annotations
@@ -106,20 +105,15 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     index = _variants(prints, max_bits)
     hubs = index.groupBy("bit", "rest").agg(F.max(F.struct("n", "print"))["print"].alias("hub"), F.count("*").alias("members"))
-    shared = stored(index.join(hubs.filter("members > 1"), ["bit", "rest"]).select("bit", "rest", "print", "hub"), "variants")
     near = _apart("print", "hub")
-    to_hubs = stored(shared.filter((near > 0) & (near <= max_bits)).select(F.col("print").alias("a"), F.col("hub").alias("b")).distinct(), "links")
-
-    roots = components(to_hubs)
-    members = (
-        shared.join(roots.toDF("print", "own"), "print", "left")
-        .join(roots.toDF("hub", "main"), "hub", "left")
-        .select("bit", "rest", "print", F.coalesce("own", "print").alias("own"), F.coalesce("main", "hub").alias("main"))
-    )
-    members = stored(members, "members")
-    others = members.filter("own != main").select("bit", "rest", F.col("print").alias("a"), F.col("own").alias("own_a"))
-    across = others.join(members, ["bit", "rest"]).filter((F.col("own_a") != F.col("own")) & (_apart("a", "print") <= max_bits))
-    return to_hubs.union(across.select("a", F.col("print").alias("b")).distinct())
+    to_hubs = index.join(hubs.filter("members > 1"), ["bit", "rest"]).filter((near > 0) & (near <= max_bits))
+    to_hubs = stored(to_hubs.select(F.col("print").alias("a"), F.col("hub").alias("b")).distinct(), "links")
+
+    grouped = prints.select("print").join(components(to_hubs).toDF("print", "root"), "print", "left")
+    grouped = stored(grouped.select("print", F.coalesce("root", "print").alias("root")), "groups")
+    side = lambda name: _variants(grouped, max_bits).select("bit", "rest", F.col("print").alias(name), F.col("root").alias(f"{name}_root"))
+    across = side("a").join(side("b"), ["bit", "rest"]).filter((F.col("a_root") < F.col("b_root")) & (_apart("a", "b") <= max_bits))
+    return to_hubs.union(across.select("a", "b").distinct())
 
 
 def near_copies(

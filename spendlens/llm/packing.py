@@ -10,8 +10,10 @@ sequences; these partitions exchange the released pieces and pack them again, as
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,10 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces that one partition packs at once.
 PART_PIECES = 50_000
-#: Words whose ids a task keeps; others are tokenized again when they return.
-KNOWN_WORDS = 600_000
+#: Words whose ids a worker keeps; others are tokenized again when they return.
+KNOWN_WORDS = 400_000
+#: Words tokenized in one call; the library's results take about a kilobyte a word.
+CALL_WORDS = 5_000
 
 
 class Encoder:
@@ -42,8 +46,12 @@ class Encoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def _tokenize(self, new: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found, strict=True)}
+        found = {}
+        for at in range(0, len(new), CALL_WORDS):
+            some = new[at : at + CALL_WORDS]
+            ids = (e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
+            found |= {w: struct.pack(f"<{len(i)}I", *i) for w, i in zip(some, ids, strict=True)}
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [t.replace("\n", " ").split(" ") for t in texts]
@@ -62,6 +70,12 @@ class Encoder:
         return ids
 
 
+@cache
+def _encoder(path: str) -> Encoder:
+    """One encoder for each worker process, which keeps its words from task to task."""
+    return Encoder(path)
+
+
 def _plain(word: str) -> tuple[str, str]:
     """A word as one or two parts with the same ids, in lower case if it has only letters."""
     body, tail = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
@@ -81,7 +95,7 @@ def pieces(
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         for batch in batches:
             for part in words.slices(batch, "text"):
                 rows = []
