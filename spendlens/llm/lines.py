@@ -91,9 +91,11 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     band = (1 << width) - 1
     start = [((2 << e) - 1) << max_edits & band for e in range(max_edits + 1)]
 
-    def step(chars: Column, state: Column, at: Column) -> Column:
+    def equal(chars: Column, at: Column) -> Column:
         here, there = F.get(chars["a"], at), (F.get(chars["b"], at + (k - max_edits)) for k in range(width))
-        equal = sum((F.when(t == here, F.lit(1 << k)).otherwise(F.lit(0)) for k, t in enumerate(there)), F.lit(0))
+        return sum((F.when(t == here, F.lit(1 << k)).otherwise(F.lit(0)) for k, t in enumerate(there)), F.lit(0))
+
+    def step(state: Column, equal: Column) -> Column:
         following: list[Column] = []
         for e in range(max_edits + 1):
             now = state[f"e{e}"].bitwiseAND(equal)
@@ -102,15 +104,18 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
                 inserted = F.shiftleft(following[-1], 1).bitwiseAND(F.lit(band))
                 now = now.bitwiseOR(before).bitwiseOR(F.shiftright(before, 1)).bitwiseOR(inserted)
             following.append(now)
-        after = F.struct(*(f.alias(f"e{e}") for e, f in enumerate(following)))
+        return F.struct(*(f.alias(f"e{e}") for e, f in enumerate(following)))
+
+    def step_if_alive(chars: Column, state: Column, at: Column) -> Column:
         # Once no place in the band is within reach, none will be: the rest of the line costs next to nothing.
+        after = F.transform(F.array(equal(chars, at)), lambda same: step(state, same))[0]
         return F.when(state[f"e{max_edits}"] == 0, state).otherwise(after)
 
     first = F.struct(*(F.lit(s).alias(f"e{e}") for e, s in enumerate(start)))
     steps = F.when(F.length(a) > 0, F.sequence(F.lit(0), F.length(a) - 1)).otherwise(F.array().cast("array<int>"))
     # As an array's element the characters are split once, not at every step.
     chars = F.array(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")))
-    last = F.transform(chars, lambda c: F.aggregate(steps, first, lambda state, at: step(c, state, at)))[0][f"e{max_edits}"]
+    last = F.transform(chars, lambda c: F.aggregate(steps, first, lambda state, at: step_if_alive(c, state, at)))[0][f"e{max_edits}"]
     apart = F.length(b) - F.length(a)
     end = F.call_function("shiftright", last, F.greatest(apart + max_edits, F.lit(0)))
     return (F.abs(apart) <= max_edits) & (end.bitwiseAND(F.lit(1)) == 1)
