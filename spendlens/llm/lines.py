@@ -123,25 +123,22 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
 
 def close_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``(a, b)``: keys of all pairs of different lines at most ``max_edits`` edits apart, each pair once."""
-    once = lines.select("key", "size", _letter_counts(LETTERS).alias("letters"), _indexed(max_edits).alias("own"), _probed(max_edits).alias("others"))
+    once = lines.select("key", "size", _letter_counts(LETTERS).alias("some"), _letter_counts(MORE_LETTERS).alias("more"), _indexed(max_edits).alias("own"), _probed(max_edits).alias("others"))
     once = stored(once.dropDuplicates(["key"]), "segments")
     entry = lambda name, keys: once.select(
-        F.col("key").alias(name), F.col("size").alias(f"{name}_size"), F.col("letters").alias(f"{name}_letters"), F.explode(keys).alias("segment")
+        F.col("key").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("size", "some", "more")), F.explode(keys).alias("segment")
     )
     pairs = entry("a", "own").join(entry("b", "others"), "segment")
     # One edit changes at most two letter counts by one.
-    possible = _count_difference("a_letters", "b_letters") <= 2 * max_edits
+    possible = _count_difference("a_some", "b_some") + _count_difference("a_more", "b_more") <= 2 * max_edits
     ordered = (F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a") < F.col("b")))
     pairs = stored(pairs.filter(ordered & possible).select("a", "b").distinct(), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = lines.select("key", "line").join(wanted, "key").dropDuplicates(["key"])
-    texts = stored(texts.select("key", "line", _letter_counts(LETTERS).alias("some"), _letter_counts(MORE_LETTERS).alias("more")), "texts")
-    side = lambda name: texts.select(F.col("key").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("line", "some", "more")))
-    pairs = pairs.join(side("a"), "a").join(side("b"), "b")
-    pairs = pairs.filter(_count_difference("a_some", "b_some") + _count_difference("a_more", "b_more") <= 2 * max_edits)
+    texts = stored(lines.select("key", "line").join(wanted, "key").dropDuplicates(["key"]), "texts")
+    pairs = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
     # Comparing is much work for few bytes, so spread it evenly over the tasks.
-    spread = pairs.select("a", "b", "a_line", "b_line").repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = pairs.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return stored(spread.filter(within_edits(F.col("a_line"), F.col("b_line"), max_edits)).select("a", "b"), "close")
 
 
