@@ -23,10 +23,10 @@ MONEY = T.DecimalType(18, 6)
 MONEY_TOTAL = T.DecimalType(28, 6)
 
 # Event times are written 'YYYY-MM-DD HH:MM:SS'; anything else is unreadable.
-_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Profile dates are written 'YYYY-MM-DD' or 'YYYY/MM/DD'.
-_DASH_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_SLASH_DATE = r"^\d{4}/\d{2}/\d{2}$"
+_DASH_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+_SLASH_DATE = r"^\d{4}/\d{2}/\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:

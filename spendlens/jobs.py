@@ -29,6 +29,7 @@ from spendlens.streaming.changelog import (
     FILES_PER_BATCH,
     RECORDS_PER_BATCH,
     current_view,
+    read_if_written,
     run_to_end,
 )
 
@@ -513,10 +514,8 @@ def start_click_consumer(
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = read_if_written(spark, path)
+    return spark.createDataFrame([], schema) if found is None else found.drop("batch_id")
 
 
 def click_round_trip(spark: SparkSession, data_dir: str, topic: str = "test") -> DataFrame:

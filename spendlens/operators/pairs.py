@@ -6,13 +6,12 @@ the rows would stall the job. Pairs are produced here in three steps:
 
 1. **Pre-aggregate** each side to ``(key, value, count)``. Identical rows
    collapse map-side, so the shuffle carries distinct values, not rows.
-2. **Join the counts.** When the join key is the uid alone, a hot uid can
-   still have many distinct values on a side. Hot uids are found with a
-   bounded frequent-values pass; for each, the side with more distinct
-   values is salted into ``buckets`` by a hash of its value and the other
-   side is copied once per bucket, so the hot uid's work spreads over
-   ``buckets`` tasks while ordinary uids join unsalted. When the value is
-   part of the join key the count tables join one to one and need no salt.
+2. **Join the counts.** A user can have many distinct values on both sides. Each
+   side of every user is cut into slices of about ``slice_values`` values, and every slice
+   meets every slice of the other side. Ordinary users have one slice a side,
+   so nothing of theirs is copied; a hot user's work spreads over as many tasks as
+   there are pairs of slices. When the value is part of the join key the count
+   tables join one to one and need no slices.
 3. **Expand** each matched row into ``left_count * right_count`` copies,
    cut into chunks of at most ``chunk_rows`` that are shuffled apart before
    they are generated, so no task emits more than one chunk of a hot pair.
@@ -25,9 +24,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.frequent import frequent_values
+from spendlens.runtime import run_folder, write_and_reload
 
-DEFAULT_BUCKETS = 16
+# Distinct values of one user and side that are joined in one task.
+DEFAULT_SLICE_VALUES = 10_000
 DEFAULT_CHUNK_ROWS = 1 << 16
 
 
@@ -36,61 +36,33 @@ def value_counts(df: DataFrame, *cols: str) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
 
 
-def hot_share(spark) -> float:
-    """Share of a count table's rows that makes a key hot: one task's fair share, at least 1e-4."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1.0 / partitions, 1e-4)
-
-
-def salted_count_join(
+def sliced_count_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
     left_value: str,
     right_value: str,
-    buckets: int = DEFAULT_BUCKETS,
-    share: float | None = None,
+    slice_values: int = DEFAULT_SLICE_VALUES,
 ) -> DataFrame:
-    """Join two count tables on ``key``, spreading each hot key over ``buckets`` tasks.
+    """Join two count tables on ``key``, slice by slice.
 
     ``left`` has columns ``key, left_value, n``; ``right`` has ``key,
     right_value, n``. The result has ``key, left_value, right_value, pairs``.
-
-    A key is hot when it holds at least ``share`` of either table's rows
-    (:func:`spendlens.operators.frequent.frequent_values`, so the hot list
-    has at most ``4 / share`` rows and is broadcast). For a hot key the side
-    with more distinct values is split into ``buckets`` by a hash of its
-    value and the other side is copied once per bucket; every other key
-    joins unsalted, so nothing is replicated for ordinary keys.
     """
-    share = share or hot_share(left.sparkSession)
-    # Each count table is read three times (hot-key pass, recount, join): store it once in the
-    # shared checkpoint folder instead of recomputing it from the raw exports each time.
-    left, right = left.checkpoint(), right.checkpoint()
-    hot_left = frequent_values(left.select(key), key, share).withColumnRenamed("count", "_dl")
-    hot_right = frequent_values(right.select(key), key, share).withColumnRenamed("count", "_dr")
-    hot = hot_left.join(hot_right, key, "full").select(
-        key,
-        (F.coalesce(F.col("_dl"), F.lit(0)) >= F.coalesce(F.col("_dr"), F.lit(0))).alias("_split_left"),
-    )
-
-    def salted(df: DataFrame, value: str, split_when: bool) -> DataFrame:
-        marked = df.join(F.broadcast(hot), key, "left")
-        is_hot = F.col("_split_left").isNotNull()
-        split = is_hot & (F.col("_split_left") == F.lit(split_when))
-        salts = (
-            F.when(split, F.array(F.pmod(F.xxhash64(F.col(value)), F.lit(buckets))))
-            .when(is_hot, F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint")))
-            .otherwise(F.array(F.lit(0).cast("bigint")))
-        )
-        return marked.withColumn("_salt", F.explode(salts)).drop("_split_left")
-
-    salted_left = salted(left, left_value, True).withColumnRenamed("n", "_ln")
-    salted_right = salted(right, right_value, False).withColumnRenamed("n", "_rn")
-    joined = salted_left.join(salted_right, [key, "_salt"], "inner")
-    return joined.select(
-        key, left_value, right_value, (F.col("_ln") * F.col("_rn")).alias("pairs")
-    )
+    spark = left.sparkSession
+    # Each count table is read twice, so it is stored once instead of recomputed from the raw exports.
+    left, right = (write_and_reload(df, run_folder(spark, "value_counts")) for df in (left, right))
+    slices = lambda df, name: df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / slice_values).alias(name))
+    both = slices(left, "_left_slices").join(slices(right, "_right_slices"), key)
+
+    def sliced(df: DataFrame, value: str, own: str, other: str) -> DataFrame:
+        placed = df.join(both, key).withColumn(own, F.pmod(F.xxhash64(value), F.col(f"{own}s")))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}s") - 1)))
+
+    sliced_left = sliced(left, left_value, "_left_slice", "_right_slice").withColumnRenamed("n", "_ln")
+    sliced_right = sliced(right, right_value, "_right_slice", "_left_slice").withColumnRenamed("n", "_rn")
+    joined = sliced_left.join(sliced_right, [key, "_left_slice", "_right_slice"])
+    return joined.select(key, left_value, right_value, (F.col("_ln") * F.col("_rn")).alias("pairs"))
 
 
 def repeat_rows(

@@ -75,11 +75,8 @@ def approx_spend_total_quantiles(
         F.col("uid").isNotNull() & F.col("spend_total").isNotNull()
     )
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    values = totals.agg(F.percentile_approx("spend_total", probs, accuracy).alias("v"))
-    rows = F.array(
-        *[
-            F.struct(F.lit(float(p)).alias("p"), F.col("v")[i].alias("spend_total"))
-            for i, p in enumerate(probabilities)
-        ]
-    )
-    return values.select(F.inline(rows))
+    near = totals.agg(F.percentile_approx("spend_total", probs, accuracy)).first()[0] or [None] * len(probabilities)
+    # The estimate is computed in doubles; the nearest total is a value that occurs.
+    nearest = lambda v: F.min_by("spend_total", F.struct(F.abs(F.col("spend_total") - F.lit(v)), "spend_total"))
+    rows = [F.struct(F.lit(float(p)).alias("p"), nearest(v).alias("spend_total")) for p, v in zip(probabilities, near, strict=True)]
+    return totals.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

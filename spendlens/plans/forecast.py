@@ -128,17 +128,14 @@ def fit(labelled: DataFrame, reg_param: float = 0.1, elastic_net: float = 0.5) -
         regParam=reg_param,
         elasticNetParam=elastic_net,
         standardization=True,
-        maxIter=15,
     )
     return Pipeline(stages=[assembler, regression]).fit(labelled)
 
 
-def predict(model: PipelineModel, features: DataFrame, ceiling: float | None = None) -> DataFrame:
-    """Predicted scaled borrowing per uid, within [0, ceiling] (the largest training label)."""
+def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Predicted scaled borrowing per uid, at least 0."""
     scored = model.transform(features)
     value = F.greatest(F.col("prediction"), F.lit(0.0))
-    if ceiling is not None:
-        value = F.least(value, F.lit(float(ceiling)))
     return scored.select("uid", value.alias("predicted_loan_sum"))
 
 
@@ -156,9 +153,8 @@ def next_month_loan_forecast(features: DataFrame, labels: DataFrame) -> DataFram
     """
     labelled = labelled_features(features, labels)
     model = fit(labelled)
-    ceiling = labelled.agg(F.max("label")).first()[0]
     unlabelled = features.join(labels.select("uid"), "uid", "left_anti")
-    return predict(model, unlabelled, ceiling)
+    return predict(model, unlabelled)
 
 
 def holdout_rmse(features: DataFrame, labels: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = 11):
@@ -166,8 +162,8 @@ def holdout_rmse(features: DataFrame, labels: DataFrame, fraction: float = HOLDO
     data = labelled_features(features, labels)
     train, test = data.randomSplit([1 - fraction, fraction], seed=seed)
     model = fit(train)
-    mean, ceiling = train.agg(F.avg("label"), F.max("label")).first()
-    scored = predict(model, test, ceiling).join(test.select("uid", "label"), "uid")
+    mean = train.agg(F.avg("label")).first()[0]
+    scored = predict(model, test).join(test.select("uid", "label"), "uid")
     err = scored.agg(
         F.sqrt(F.avg((F.col("predicted_loan_sum") - F.col("label")) ** 2)).alias("model"),
         F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2)).alias("mean"),

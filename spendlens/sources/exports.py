@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Column names of each export, in file order.
 PROFILE_COLUMNS = ("uid", "age", "sex", "active_date", "credit_limit")
@@ -47,15 +48,9 @@ def read_positional_csv(spark: SparkSession, path: str, columns: tuple[str, ...]
     Fields are text; a short line gives nulls for its missing fields and
     fields beyond ``columns`` are ignored. Quoted fields keep their commas.
     """
-    df = spark.read.options(
-        header=False, inferSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv(path)
-    present = df.columns
-    return df.select(
-        *[
-            (F.col(present[i]) if i < len(present) else F.lit(None).cast("string")).alias(name)
-            for i, name in enumerate(columns)
-        ]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
+    return spark.read.schema(schema).csv(
+        path, header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 

@@ -1,8 +1,8 @@
 """A folder of input tables.
 
-Two layouts are understood. ``layout="file"`` (the default): one
-``<name>.parquet`` file per table, and streams watch the folder for files
-whose names start with the table name. ``layout="folder"``: one folder per
+Two layouts are understood. ``layout="file"`` (the default): a table is
+``<name>.parquet`` and whatever was appended as ``<name>-<anything>.parquet``, each a file
+or a folder as Spark writes it; batch jobs and streams read the same ones. ``layout="folder"``: one folder per
 table (``<name>/`` holding any number of part files, as Spark writes them),
 and streams watch that table's folder, so a trigger lists only its own
 table's files. Large tables belong in the folder layout.
@@ -51,7 +51,7 @@ class DataFolder:
         """Where table ``name`` is stored."""
         if self.layout == "folder":
             return f"{self.root.rstrip('/')}/{name}"
-        return f"{self.root.rstrip('/')}/{name}.{self.fmt}"
+        return f"{self.root.rstrip('/')}/{name}{{,-*}}.{self.fmt}"
 
     def table(self, name: str) -> DataFrame:
         """A stored table exactly as it is, all columns."""
@@ -103,19 +103,14 @@ class DataFolder:
     def stream(self, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
         """Files of table ``name`` as an unbounded stream, oldest first.
 
-        File layout: every file in the folder whose name starts with ``name``
-        belongs to the table, so appending ``<name>-<anything>.<fmt>`` feeds
-        the running jobs. Folder layout: every file added to ``<name>/``.
+        Appending ``<name>-<anything>.<fmt>`` (file layout) or a file in
+        ``<name>/`` (folder layout) feeds the running jobs.
         """
         reader = self.spark.readStream.schema(schema).format(self.fmt)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        if self.layout == "folder":
-            return reader.load(self.path(name))
-        return reader.option("pathGlobFilter", f"{name}*.{self.fmt}").load(self.root)
+        return reader.load(self.path(name))
 
     def message_source(self) -> MessageSource:
         """The stored click messages as a file-backed message source."""
-        if self.layout == "folder":
-            return MessageSource.files(self.path("click_messages"), fmt=self.fmt)
-        return MessageSource.files(self.root, pattern=f"click_messages*.{self.fmt}", fmt=self.fmt)
+        return MessageSource.files(self.path("click_messages"), fmt=self.fmt)

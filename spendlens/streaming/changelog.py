@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,6 +82,16 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def current_view(spark: SparkSession, table: str, keys: list[str], schema=None) -> DataFrame:
     """The latest row of every group in a change log (``batch_id`` dropped).
 
@@ -90,11 +101,10 @@ def current_view(spark: SparkSession, table: str, keys: list[str], schema=None)
     their own. An empty log (no batch yet) gives an empty result with
     ``schema`` when one is supplied.
     """
-    try:
-        log = spark.read.parquet(table)
-    except Exception:
+    log = read_if_written(spark, table)
+    if log is None:
         if schema is None:
-            raise
+            raise ValueError(f"{table} holds no batch yet, so its columns are unknown")
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(

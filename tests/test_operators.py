@@ -17,7 +17,7 @@ from spendlens.functions import (
 )
 from spendlens.operators.frequent import frequent_values
 from spendlens.operators.membership import flag_users
-from spendlens.operators.pairs import repeat_rows, salted_count_join, value_counts
+from spendlens.operators.pairs import repeat_rows, sliced_count_join, value_counts
 from spendlens.operators.tokens import positioned_tokens, tokens
 from spendlens.sources import drop_header_rows
 
@@ -86,7 +86,7 @@ def test_pair_expansion_matches_brute_force(spark):
     right_rows = [("hot", str(i % 4)) for i in range(25)] + [("k1", "9"), ("k2", "2"), ("k2", "2")]
     left = spark.createDataFrame(left_rows, "k string, lv string")
     right = spark.createDataFrame(right_rows, "k string, rv string")
-    joined = salted_count_join(value_counts(left, "k", "lv"), value_counts(right, "k", "rv"), "k", "lv", "rv", buckets=4)
+    joined = sliced_count_join(value_counts(left, "k", "lv"), value_counts(right, "k", "rv"), "k", "lv", "rv", slice_values=3)
     got = Counter(tuple(r) for r in repeat_rows(joined, "pairs", chunk_rows=7).collect())
     want = Counter((lk, lv, rv) for (lk, lv), (rk, rv) in product(left_rows, right_rows) if lk == rk)
     assert got == want
@@ -148,6 +148,6 @@ def test_salted_join_splits_either_side(spark):
     left = value_counts(spark.createDataFrame(left_rows, "k string, lv string"), "k", "lv")
     right = value_counts(spark.createDataFrame(right_rows, "k string, rv string"), "k", "rv")
     got = Counter(tuple(r) for r in repeat_rows(
-        salted_count_join(left, right, "k", "lv", "rv", buckets=5, share=0.2), "pairs", chunk_rows=3).collect())
+        sliced_count_join(left, right, "k", "lv", "rv", slice_values=2), "pairs", chunk_rows=3).collect())
     want = Counter((lk, lv, rv) for (lk, lv), (rk, rv) in product(left_rows, right_rows) if lk == rk)
     assert got == want

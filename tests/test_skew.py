@@ -31,7 +31,7 @@ def skewed_tables(spark, hot_purchases=3000, hot_loans=400, others=200):
 
 def test_pairs_exact_and_spread(spark):
     users, purchases, loans = skewed_tables(spark)
-    pairs = segments.purchase_loan_pairs(users, purchases, loans, buckets=8, chunk_rows=10_000)
+    pairs = segments.purchase_loan_pairs(users, purchases, loans, slice_values=3, chunk_rows=10_000)
     p = purchases.groupBy("uid").count().withColumnRenamed("count", "p")
     l = loans.groupBy("uid").count().withColumnRenamed("count", "l")
     expected = p.join(l, "uid").agg(F.sum(F.col("p") * F.col("l"))).first()[0]

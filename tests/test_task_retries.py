@@ -31,7 +31,7 @@ SCRIPT = textwrap.dedent(
 
     users, purchases, loans = skewed_tables(spark, hot_purchases=2000, hot_loans=300)
     purchases = purchases.repartition(4).withColumn("uid", flaky("uid"))
-    pairs = segments.purchase_loan_pairs(users, purchases, loans, buckets=4, chunk_rows=5000).count()
+    pairs = segments.purchase_loan_pairs(users, purchases, loans, slice_values=3, chunk_rows=5000).count()
     totals = {r["uid"]: str(r["spend_total"]) for r in lending.spend_totals(purchases).collect()}
     print(json.dumps({"pairs": pairs, "hot_total": totals["hot"]}))
     """
