@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from spendlens.plans import activity, approx, clicks, deliveries, forecast, lending, loading, segments
+from spendlens.plans import activity, approx, clicks, deliveries, forecast, journeys, lending, loading, segments
 from spendlens.runtime import run_folder, write_and_reload
 from spendlens.sinks import format_line, write_lines, write_table
 from spendlens.sinks import MessageSink
@@ -288,6 +288,40 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.table_row_counts({name: t.table(name) for name in TABLE_NAMES})
 
 
+# The order of events ------------------------------------------------------------------
+
+
+def user_click_to_purchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from first click to first purchase per registered user."""
+    t = _tables(spark, data_dir)
+    return journeys.user_click_to_purchase_days(t.profiles(), t.click_lines(), t.raw_purchases())
+
+
+def borrowing_overtakes_spending(spark: SparkSession, data_dir: str, min_loan: float = lending.MIN_LOAN) -> DataFrame:
+    """When each user's borrowing first exceeded both 200 and their spending."""
+    t = _tables(spark, data_dir)
+    return journeys.borrowing_overtakes_spending(t.raw_purchases(), t.raw_loans(), min_loan)
+
+
+def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers scored 1 to 5 on how recently, how often and for how much they bought."""
+    return journeys.buyer_rfm_scores(_tables(spark, data_dir).raw_purchases())
+
+
+def loan_repayment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalments due per borrower and month; writes loans that can't be scheduled to their own table."""
+    loans = _tables(spark, data_dir).loans()
+    out = run_folder(spark, "loan_repayment_calendar")
+    write_table(journeys.unscheduled_loans(loans), f"{out}/unscheduled")
+    return write_and_reload(journeys.loan_repayment_calendar(loans), f"{out}/result")
+
+
+def page_purchase_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, buyers and spending per page clicked last before buying."""
+    t = _tables(spark, data_dir)
+    return journeys.page_purchase_credit(t.click_lines(), t.raw_purchases())
+
+
 # Loading the exports ----------------------------------------------------------------
 
 
@@ -601,6 +635,25 @@ def streaming_click_counts_per_user(
     return current_view(spark, table, ["key"], "key string, clicks bigint").select("key", "clicks")
 
 
+def stream_click_visits(
+    spark: SparkSession,
+    data_dir: str,
+    pause_minutes: int = journeys.PAUSE_MINUTES,
+    source: MessageSource | None = None,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Visits per user from the stream of click messages, late and repeated ones included.
+
+    Each micro-batch adds its clicks to a table; visits are formed from all
+    of them, so neither arrival order nor batch boundaries matter. With the
+    same ``state_dir`` a later call resumes after the last message read.
+    """
+    records = _message_stream(spark, source or _tables(spark, data_dir).message_source())
+    out = state_dir or run_folder(spark, "stream_click_visits")
+    run_to_end(msg.start_click_table(records, f"{out}/clicks", f"{out}/checkpoint"))
+    return journeys.click_visits(_read_batches(spark, f"{out}/clicks", "key string, value string"), pause_minutes)
+
+
 def message_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day: how late click messages reach the broker."""
     return deliveries.message_delivery_lag(_tables(spark, data_dir).click_messages())

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from spendlens.functions import (
     MONEY,
     calendar_date,
+    click_field,
     click_uid,
     event_time,
     is_blank,
@@ -107,7 +108,7 @@ def loan_ledger(loans: DataFrame) -> DataFrame:
 
 def click_ledger(lines: DataFrame) -> DataFrame:
     """One ledger row per click log line, keyed by the text before its first comma."""
-    return lines.select(*_ledger(nonblank(click_uid("line")), CLICK))
+    return lines.select(*_ledger(nonblank(click_uid("line")), CLICK, event_time=event_time(click_field("line", 1))))
 
 
 def ledger(*parts: DataFrame) -> DataFrame:
@@ -135,6 +136,7 @@ def summary_columns(*names: str) -> list[Column]:
         "loan_total": F.sum("amount"),
         "loan_count": F.count(F.when(F.col("amount_text"), F.lit(1))),
         "clicks": _count_of(CLICK),
+        "first_click": F.min(F.when(_is(CLICK), F.col("event_time"))),
         "first_purchase": F.min(F.when(_is(PURCHASE), F.col("event_time"))),
         "last_purchase": F.max(F.when(_is(PURCHASE), F.col("event_time"))),
         "first_loan": F.min(F.when(_is(LOAN), F.col("event_time"))),
