@@ -80,57 +80,59 @@ def loan_amount_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending.loan_amount_counts(_tables(spark, data_dir).loans())
 
 
-def big_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+def big_borrowers(spark: SparkSession, data_dir: str, min_loan=lending.MIN_LOAN) -> DataFrame:
     """Users who borrowed more than 200 in total."""
-    return lending.big_borrowers(_tables(spark, data_dir).loans())
+    return lending.big_borrowers(_tables(spark, data_dir).loans(), min_loan)
 
 
-def borrower_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrower_summary(spark: SparkSession, data_dir: str, min_loan=lending.MIN_LOAN) -> DataFrame:
     """Both totals of each borrower over 200 who bought anything; previews 20 rows by uid."""
     t = _tables(spark, data_dir)
-    result = _stored(spark, "borrower_summary", lending.borrower_summary(t.loans(), t.purchases()))
+    result = _stored(spark, "borrower_summary", lending.borrower_summary(t.loans(), t.purchases(), min_loan))
     preview(result, "uid")
     return result
 
 
-def spend_exceeds_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_exceeds_loan(spark: SparkSession, data_dir: str, min_loan=lending.MIN_LOAN) -> DataFrame:
     """Borrowers over 200 who spent more than they borrowed; one text line per user."""
     t = _tables(spark, data_dir)
     return _stored(
         spark,
         "spend_exceeds_loan",
-        lending.spend_exceeds_loan(t.loans(), t.purchases()),
+        lending.spend_exceeds_loan(t.loans(), t.purchases(), min_loan),
         format_line("%s---%s---%s", "uid", "spend_total", "loan_total"),
     )
 
 
-def loan_exceeds_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_exceeds_spend(spark: SparkSession, data_dir: str, min_loan=lending.MIN_LOAN) -> DataFrame:
     """Borrowers over 200 whose loans exceed their spending; one text line per uid."""
     t = _tables(spark, data_dir)
     return _stored(
         spark,
         "loan_exceeds_spend",
-        lending.loan_exceeds_spend(t.loans(), t.purchases()),
+        lending.loan_exceeds_spend(t.loans(), t.purchases(), min_loan),
         format_line("%s", "uid"),
     )
 
 
-def loan_exceeds_spend_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_exceeds_spend_filled(spark: SparkSession, data_dir: str, min_loan=lending.MIN_LOAN) -> DataFrame:
     """As loan_exceeds_spend, with blank prices counted as 0."""
     t = _tables(spark, data_dir)
-    return lending.loan_exceeds_spend_filled(t.loans(), t.purchases())
+    return lending.loan_exceeds_spend_filled(t.loans(), t.purchases(), min_loan)
 
 
-def borrower_balance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrower_balance_segments(spark: SparkSession, data_dir: str, min_loan=lending.MIN_LOAN) -> DataFrame:
     """Borrowers over 200 who bought anything, labelled by spend against loans."""
     t = _tables(spark, data_dir)
-    return lending.borrower_balance_segments(t.loans(), t.purchases())
+    return lending.borrower_balance_segments(t.loans(), t.purchases(), min_loan)
 
 
-def spend_loan_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_loan_threshold_sweep(
+    spark: SparkSession, data_dir: str, thresholds=lending.DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Borrower counts above thresholds 0, 100, 200, 500 and 1000."""
     t = _tables(spark, data_dir)
-    return lending.spend_loan_threshold_sweep(t.loans(), t.purchases())
+    return lending.spend_loan_threshold_sweep(t.loans(), t.purchases(), thresholds)
 
 
 def spend_minus_loan_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,9 +384,9 @@ def token_frequency_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.token_frequency_by_field(_tables(spark, data_dir).click_lines())
 
 
-def top_click_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_click_tokens(spark: SparkSession, data_dir: str, k: int = clicks.TOP_K) -> DataFrame:
     """The 100 most frequent click log tokens."""
-    return clicks.top_click_tokens(_tables(spark, data_dir).click_lines())
+    return clicks.top_click_tokens(_tables(spark, data_dir).click_lines(), k)
 
 
 def click_counts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,7 +423,7 @@ def streaming_token_frequency(
     """Click log token counts kept current as log files arrive; the view after draining."""
     where = _running_table(spark, "streaming_token_frequency", state_dir)
     lines = _stream(spark, data_dir, "click_lines", running.LINE_SCHEMA)
-    running.drain(running.running_token_counts(lines), where)
+    running.drain(running.running_token_counts(lines), where, ["token"])
     return running.token_counts_view(spark, where)
 
 
@@ -431,7 +433,7 @@ def streaming_spend_totals(
     """Spend totals per uid kept current as purchase files arrive."""
     where = _running_table(spark, "streaming_spend_totals", state_dir)
     purchases = _stream(spark, data_dir, "purchase_records", running.PURCHASE_SCHEMA)
-    running.drain(running.running_spend_totals(purchases), where)
+    running.drain(running.running_spend_totals(purchases), where, ["uid"])
     return running.spend_totals_view(spark, where)
 
 
@@ -441,7 +443,7 @@ def streaming_loan_totals(
     """Loan totals per uid kept current as loan files arrive."""
     where = _running_table(spark, "streaming_loan_totals", state_dir)
     loans = _stream(spark, data_dir, "loan_records", running.LOAN_SCHEMA)
-    running.drain(running.running_loan_totals(loans), where)
+    running.drain(running.running_loan_totals(loans), where, ["uid"])
     return running.loan_totals_view(spark, where)
 
 
@@ -451,7 +453,7 @@ def streaming_big_borrowers(
     """Users whose running loan total is above 200."""
     where = _running_table(spark, "streaming_big_borrowers", state_dir)
     loans = _stream(spark, data_dir, "loan_records", running.LOAN_SCHEMA)
-    running.drain(running.running_loan_totals(loans), where)
+    running.drain(running.running_loan_totals(loans), where, ["uid"])
     return running.big_borrowers_view(spark, where)
 
 
@@ -463,7 +465,7 @@ def _running_balances(
         _stream(spark, data_dir, "purchase_records", running.PURCHASE_SCHEMA),
         _stream(spark, data_dir, "loan_records", running.LOAN_SCHEMA),
     )
-    running.drain(updates, where)
+    running.drain(updates, where, ["uid"])
     return where
 
 
@@ -563,12 +565,14 @@ def click_round_trip(spark: SparkSession, data_dir: str, topic: str = "test") ->
     return spark.read.parquet(f"{out}/consumed").select("topic", "key", "value")
 
 
-def archive_click_messages(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def archive_click_messages(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, source: MessageSource | None = None
+) -> DataFrame:
     """Copy the click message stream into a table holding each record exactly once.
 
     With the same ``state_dir`` a later call appends only records that arrived since.
     """
-    records = _message_stream(spark, _tables(spark, data_dir).message_source())
+    records = _message_stream(spark, source or _tables(spark, data_dir).message_source())
     out = state_dir or run_folder(spark, "archive_click_messages")
     run_to_end(msg.start_archive(records, f"{out}/archive", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/archive")
@@ -580,59 +584,64 @@ def _message_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
     return source.read_stream(spark, max_per_batch=limit)
 
 
-def _message_changelog(
-    spark: SparkSession, data_dir: str, job: str, updates_of, state_dir: str | None = None
-) -> str:
-    records = _message_stream(spark, _tables(spark, data_dir).message_source())
+def _message_view(
+    spark: SparkSession, data_dir: str, job: str, updates_of, keys: list[str], schema: str,
+    state_dir: str | None, source: MessageSource | None,
+) -> DataFrame:
+    """Keep a running aggregate of the messages of ``source`` (default: the stored ones) and view it."""
+    records = _message_stream(spark, source or _tables(spark, data_dir).message_source())
     where = _running_table(spark, job, state_dir)
-    running.drain(updates_of(records), where)
-    return where.table
+    running.drain(updates_of(records), where, keys)
+    return current_view(spark, where.table, keys, schema)
 
 
 def message_key_counts(
-    spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = msg.CLICK_TOPIC,
+    state_dir: str | None = None,
+    source: MessageSource | None = None,
 ) -> DataFrame:
     """Records, first and last broker time per message key, kept current."""
-    table = _message_changelog(
-        spark, data_dir, "message_key_counts", lambda r: msg.running_key_counts(r, topic), state_dir
-    )
+    updates = lambda r: msg.running_key_counts(r, topic)
     schema = "key string, records bigint, first_seen timestamp, last_seen timestamp"
-    return current_view(spark, table, ["key"], schema).select(
-        "key", "records", "first_seen", "last_seen"
-    )
+    view = _message_view(spark, data_dir, "message_key_counts", updates, ["key"], schema, state_dir, source)
+    return view.select("key", "records", "first_seen", "last_seen")
 
 
-def hourly_message_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def hourly_message_counts(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, source: MessageSource | None = None
+) -> DataFrame:
     """Records and distinct keys per topic and broker hour, kept current."""
-    table = _message_changelog(
-        spark, data_dir, "hourly_message_counts", msg.running_hourly_key_counts, state_dir
-    )
-    schema = "topic string, hour timestamp, raw_key binary, records bigint"
-    return msg.hourly_view(current_view(spark, table, ["topic", "hour", "raw_key"], schema))
+    keys, schema = ["topic", "hour", "raw_key"], "topic string, hour timestamp, raw_key binary, records bigint"
+    updates = msg.running_hourly_key_counts
+    return msg.hourly_view(_message_view(spark, data_dir, "hourly_message_counts", updates, keys, schema, state_dir, source))
 
 
 def message_token_frequency(
-    spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = msg.CLICK_TOPIC,
+    state_dir: str | None = None,
+    source: MessageSource | None = None,
 ) -> DataFrame:
     """Token counts of the click message feed, kept current."""
-    table = _message_changelog(
-        spark, data_dir, "message_token_frequency", lambda r: msg.running_message_tokens(r, topic), state_dir
-    )
-    return current_view(spark, table, ["token"], "token string, n bigint").select("token", "n")
+    updates, schema = lambda r: msg.running_message_tokens(r, topic), "token string, n bigint"
+    view = _message_view(spark, data_dir, "message_token_frequency", updates, ["token"], schema, state_dir, source)
+    return view.select("token", "n")
 
 
 def streaming_click_counts_per_user(
-    spark: SparkSession, data_dir: str, topic: str = msg.CLICK_TOPIC, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = msg.CLICK_TOPIC,
+    state_dir: str | None = None,
+    source: MessageSource | None = None,
 ) -> DataFrame:
     """Clicks per message key (tombstones ignored), kept current."""
-    table = _message_changelog(
-        spark,
-        data_dir,
-        "streaming_click_counts_per_user",
-        lambda r: msg.running_clicks_per_key(r, topic),
-        state_dir,
-    )
-    return current_view(spark, table, ["key"], "key string, clicks bigint").select("key", "clicks")
+    updates, schema = lambda r: msg.running_clicks_per_key(r, topic), "key string, clicks bigint"
+    view = _message_view(spark, data_dir, "streaming_click_counts_per_user", updates, ["key"], schema, state_dir, source)
+    return view.select("key", "clicks")
 
 
 def stream_click_visits(

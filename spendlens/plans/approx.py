@@ -1,7 +1,7 @@
 """Approximate answers with bounded memory, for dashboards over very large tables.
 
-- Distinct users: HyperLogLog++ (``approx_count_distinct``), one sketch per
-  task merged on the way up; relative error ``rsd``.
+- Distinct users: HyperLogLog sketches, merged first per group of tasks and
+  then over all; about 1% relative error.
 - Quantiles of per-user spending: Greenwald-Khanna summaries
   (``percentile_approx``); the answer is always one of the values, with rank
   error at most ``1/accuracy`` of the count.
@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import click_uid, nonblank
-from spendlens.operators.frequent import frequent_values
+from spendlens.operators.frequent import frequent_values, task_group
 from spendlens.operators.tokens import tokens
 from spendlens.plans.lending import spend_totals
 from spendlens.sources.messages import utf8_text
 
-DISTINCT_RSD = 0.01
+# Sketches keep 2**14 counters: about 1% relative error.
+SKETCH_BITS = 14
 HEAVY_USER_SHARE = 0.01
 TOKEN_SUPPORT = 0.001
 QUANTILES = (0.5, 0.9, 0.99)
@@ -35,7 +36,7 @@ def approx_distinct_users(
     loans: DataFrame,
     click_lines: DataFrame,
     click_messages: DataFrame,
-    rsd: float = DISTINCT_RSD,
+    sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Estimated distinct non-empty uids of each activity table, rows taken as given."""
     uids = {
@@ -46,10 +47,10 @@ def approx_distinct_users(
     }
     tagged = [df.select(F.lit(name).alias("table_name"), "uid") for name, df in uids.items()]
     union = reduce(lambda a, b: a.unionByName(b), tagged)
-    # One pass: each task keeps one HyperLogLog++ sketch per table, merged after one small shuffle.
-    return union.groupBy("table_name").agg(
-        F.approx_count_distinct("uid", rsd).cast("double").alias("approx_uids")
-    )
+    groups = union.select("*", task_group().alias("tasks")).groupBy("table_name", "tasks")
+    sketches = groups.agg(F.hll_sketch_agg("uid", sketch_bits).alias("sketch"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.groupBy("table_name").agg(estimate.cast("double").alias("approx_uids"))
 
 
 def approx_heavy_click_users(click_lines: DataFrame, share: float = HEAVY_USER_SHARE) -> DataFrame:

@@ -21,6 +21,10 @@ LOAN_COLUMNS = ("uid", "loan_time", "loan_amount", "plannum")
 LABEL_COLUMNS = ("uid", "loan_sum")
 
 
+# Headed CSV, every field as text and exactly as written.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_export(
     spark: SparkSession, path: str, columns: tuple[str, ...], fmt: str = "parquet"
 ) -> DataFrame:
@@ -31,12 +35,7 @@ def read_export(
     Spark's reader of that name.
     """
     if fmt == "csv":
-        df = spark.read.options(
-            header=True,
-            inferSchema=False,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        ).csv(path)
+        df = spark.read.options(**CSV_OPTIONS).csv(path)
     else:
         df = spark.read.format(fmt).load(path)
     return df.select(*columns)

@@ -7,6 +7,9 @@ table (``<name>/`` holding any number of part files, as Spark writes them),
 and streams watch that table's folder, so a trigger lists only its own
 table's files. Large tables belong in the folder layout.
 
+With ``fmt="csv"`` the exports are headed CSV files and the click log is plain text
+lines (``click_lines.txt``, ``.log`` or ``.csv``); click messages stay Parquet, as they hold bytes.
+
 :class:`DataFolder` is the single place that knows the file layout. Every
 reader returns a lazy DataFrame; nothing is scanned until a job runs.
 """
@@ -18,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.sources.exports import (
+    CSV_OPTIONS,
     LABEL_COLUMNS,
     LOAN_COLUMNS,
     PROFILE_COLUMNS,
@@ -25,6 +29,7 @@ from spendlens.sources.exports import (
     drop_header_rows,
     read_export,
 )
+from spendlens.sources.lines import read_lines
 from spendlens.sources.messages import MESSAGE_COLUMNS, MessageSource
 
 # Names of the tables this library reads, as stored.
@@ -47,15 +52,23 @@ class DataFolder:
     fmt: str = "parquet"
     layout: str = "file"
 
+    def format_of(self, name: str) -> str:
+        """The format that table ``name`` is stored in."""
+        return {"click_lines": "text", "click_messages": "parquet"}.get(name, "csv") if self.fmt == "csv" else self.fmt
+
     def path(self, name: str) -> str:
         """Where table ``name`` is stored."""
         if self.layout == "folder":
             return f"{self.root.rstrip('/')}/{name}"
-        return f"{self.root.rstrip('/')}/{name}{{,-*}}.{self.fmt}"
+        fmt = self.format_of(name)
+        return f"{self.root.rstrip('/')}/{name}{{,-*}}.{'{txt,log,csv}' if fmt == 'text' else fmt}"
 
     def table(self, name: str) -> DataFrame:
         """A stored table exactly as it is, all columns."""
-        return self.spark.read.format(self.fmt).load(self.path(name))
+        fmt = self.format_of(name)
+        if fmt == "text":
+            return read_lines(self.spark, self.path(name))
+        return self.spark.read.format(fmt).options(**(CSV_OPTIONS if fmt == "csv" else {})).load(self.path(name))
 
     # Raw exports, with stray header rows still in them.
     def raw_profiles(self) -> DataFrame:
@@ -106,11 +119,17 @@ class DataFolder:
         Appending ``<name>-<anything>.<fmt>`` (file layout) or a file in
         ``<name>/`` (folder layout) feeds the running jobs.
         """
-        reader = self.spark.readStream.schema(schema).format(self.fmt)
+        fmt = self.format_of(name)
+        reader = self.spark.readStream.format(fmt)
+        if fmt == "csv":
+            # Fields are read in the schema's order; a header that names others is an error.
+            reader = reader.options(**CSV_OPTIONS, enforceSchema=False)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.load(self.path(name))
+        if fmt == "text":
+            return reader.load(self.path(name)).withColumnRenamed("value", "line")
+        return reader.schema(schema).load(self.path(name))
 
     def message_source(self) -> MessageSource:
         """The stored click messages as a file-backed message source."""
-        return MessageSource.files(self.path("click_messages"), fmt=self.fmt)
+        return MessageSource.files(self.path("click_messages"), fmt=self.format_of("click_messages"))

@@ -9,8 +9,10 @@ replay rewrites the same folder and no change is ever counted twice. The
 aggregation state itself lives in Spark's checkpointed state store.
 
 :func:`current_view` reads the change log back as the current result: for
-each group, the row of its latest batch. :func:`compact` folds the log into
-a snapshot when it has grown long.
+each group, the row of its latest batch. Every :data:`SNAPSHOT_EVERY` batches
+the running job writes the current result to ``<table>-snapshots``, so a view
+reads one snapshot and the batches after it, however long the job has run.
+A snapshot counts once its number is in ``<table>-complete``.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ EVERY_SECOND = {"processingTime": "1 second"}
 # Bounds on one micro-batch, so a backlog is worked off in steady steps.
 FILES_PER_BATCH = 1000
 RECORDS_PER_BATCH = 20_000_000
+SNAPSHOT_EVERY = 100
 
 
 def batch_folder(table: str, batch_id: int) -> str:
@@ -42,11 +45,18 @@ def start_changelog(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    keys: list[str] | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Start writing the changed groups of a streaming aggregate to ``table``."""
+    """Start writing the changed groups of a streaming aggregate to ``table``.
+
+    With the aggregate's ``keys``, every ``snapshot_every`` batches are folded into a snapshot.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+        if keys and (batch_id + 1) % snapshot_every == 0:
+            write_snapshot(batch.sparkSession, table, keys, batch_id)
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -92,6 +102,22 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The last batch that a complete snapshot of the change log covers, or None."""
+    complete = read_if_written(spark, f"{table.rstrip('/')}-complete")
+    return None if complete is None else complete.agg(F.max("batch_id")).first()[0]
+
+
+def write_snapshot(spark: SparkSession, table: str, keys: list[str], batch_id: int) -> None:
+    """Store the result up to ``batch_id``; a replayed batch finds its snapshot complete and keeps it."""
+    covered = latest_snapshot(spark, table)
+    if covered is not None and covered >= batch_id:
+        return
+    view = current_view(spark, table, keys)
+    view.write.mode("overwrite").parquet(batch_folder(f"{table.rstrip('/')}-snapshots", batch_id))
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(batch_folder(f"{table.rstrip('/')}-complete", batch_id))
+
+
 def current_view(spark: SparkSession, table: str, keys: list[str], schema=None) -> DataFrame:
     """The latest row of every group in a change log (``batch_id`` dropped).
 
@@ -106,14 +132,13 @@ def current_view(spark: SparkSession, table: str, keys: list[str], schema=None)
         if schema is None:
             raise ValueError(f"{table} holds no batch yet, so its columns are unknown")
         return spark.createDataFrame([], schema)
+    covered = latest_snapshot(spark, table)
+    if covered is not None:
+        # The folder's number is a partition column, so earlier batches are not read.
+        snapshot = spark.read.parquet(batch_folder(f"{table.rstrip('/')}-snapshots", covered))
+        log = log.where(F.col("batch_id") > covered).unionByName(snapshot.withColumn("batch_id", F.lit(covered)))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
     )
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
-
-
-def compact(spark: SparkSession, table: str, keys: list[str], snapshot: str) -> DataFrame:
-    """Write the current view of a change log to ``snapshot`` and return it read back."""
-    current_view(spark, table, keys).write.mode("errorifexists").parquet(snapshot)
-    return spark.read.parquet(snapshot)

@@ -28,7 +28,7 @@ from spendlens.operators.ledger import ledger, loan_ledger, purchase_ledger, sum
 from spendlens.operators.tokens import MIN_TOKEN_LENGTH, tokens
 from spendlens.plans.lending import MIN_LOAN
 from spendlens.sources.exports import LOAN_COLUMNS, PURCHASE_COLUMNS, drop_header_rows
-from spendlens.streaming.changelog import DRAIN, current_view, run_to_end, start_changelog
+from spendlens.streaming.changelog import DRAIN, SNAPSHOT_EVERY, current_view, run_to_end, start_changelog
 
 PURCHASE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PURCHASE_COLUMNS])
 LOAN_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LOAN_COLUMNS])
@@ -79,14 +79,22 @@ def running_token_counts(click_lines: DataFrame, min_length: int = MIN_TOKEN_LEN
     )
 
 
-def keep_running(updates: DataFrame, where: RunningTable, trigger: dict | None = None):
-    """Start keeping ``updates`` in ``where``; returns the streaming query."""
-    return start_changelog(updates, where.table, where.checkpoint, trigger)
+def keep_running(
+    updates: DataFrame,
+    where: RunningTable,
+    trigger: dict | None = None,
+    keys: list[str] | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
+):
+    """Start keeping ``updates`` in ``where``, with snapshots if their ``keys`` are given; returns the query."""
+    return start_changelog(updates, where.table, where.checkpoint, trigger, keys=keys, snapshot_every=snapshot_every)
 
 
-def drain(updates: DataFrame, where: RunningTable) -> None:
+def drain(
+    updates: DataFrame, where: RunningTable, keys: list[str] | None = None, snapshot_every: int = SNAPSHOT_EVERY
+) -> None:
     """Process all input available now into ``where``, then stop."""
-    run_to_end(keep_running(updates, where, DRAIN))
+    run_to_end(keep_running(updates, where, DRAIN, keys, snapshot_every))
 
 
 # Current views of the running tables --------------------------------------------------

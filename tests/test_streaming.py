@@ -7,13 +7,14 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.plans import clicks, lending
 from spendlens.sinks import MessageSink
 from spendlens.sources import DataFolder, MessageSource
 from spendlens.streaming import messages as msg
 from spendlens.streaming import totals as running
-from spendlens.streaming.changelog import DRAIN, current_view, run_to_end
+from spendlens.streaming.changelog import DRAIN, current_view, latest_snapshot, run_to_end
 from tests.helpers import duck_bag, duckdb_over, spark_bag
 
 
@@ -200,7 +201,6 @@ def test_stream_publish_to_file_topic(spark, small, work):
 
 
 def test_failed_batch_is_replayed_exactly_once(spark, small, work):
-    from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
     marker = os.path.join(work, "failed-once")
@@ -228,3 +228,23 @@ def test_failed_batch_is_replayed_exactly_once(spark, small, work):
     assert os.path.exists(marker)
     running.drain(updates(), where)
     assert spark_bag(running.loan_totals_view(spark, where)) == spark_bag(lending.loan_totals(small.loans()))
+
+
+def test_views_read_a_snapshot_and_later_batches(spark, small, work):
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    files = split_table(spark, small, "loan_records", 5, work)
+    where = running.RunningTable(os.path.join(work, "loans"))
+    for part in (files[:3], files[3:]):
+        publish(part, inbox, "loan_records")
+        loans = DataFolder(spark, inbox).stream("loan_records", running.LOAN_SCHEMA, 1)
+        running.drain(running.running_loan_totals(loans), where, ["uid"], snapshot_every=2)
+    covered = latest_snapshot(spark, where.table)
+    assert covered is not None and covered % 2 == 1
+    view = running.loan_totals_view(spark, where)
+    assert spark_bag(view) == spark_bag(lending.loan_totals(small.loans()))
+    # A made-up user in a batch that the snapshot covers stays unseen: views no longer read that batch.
+    extra = spark.createDataFrame([("made up", 1)], "uid string, n int").select("uid", F.col("n").cast("decimal(28,6)").alias("loan_total"))
+    extra.write.mode("append").parquet(os.path.join(where.table, "batch_id=0"))
+    again = current_view(spark, where.table, ["uid"], running.LOAN_SCHEMA_OUT)
+    assert spark_bag(again.select("uid", "loan_total")) == spark_bag(lending.loan_totals(small.loans()))
