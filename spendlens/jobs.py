@@ -677,7 +677,7 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct uids of each activity table (HyperLogLog++, 1% error).
+    """Estimated distinct uids of each activity table (HyperLogLog, 1% error).
 
     Rows count as stored, stray header rows included.
     """
