@@ -22,8 +22,9 @@ MAX_EDITS = 2
 #: Shorter lines are too common to tell copies by, and stay.
 MIN_CHARS = 20
 #: Letters counted to rule out lines that differ too much; frequent ones tell most.
-LETTERS = "entirsao"
-MORE_LETTERS = "dlhucmpg"
+LETTERS = "entirsaodlhucmp"
+#: Size of the filter that spares texts no candidate needs from being shuffled: at most 4 MB.
+FILTER_WORDS = 1 << 18
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -38,15 +39,17 @@ def _lines(rows: DataFrame) -> DataFrame:
     return split.withColumn("size", F.length("line")).withColumn("key", F.xxhash64("line", "size"))
 
 
-def _letter_counts(letters: str) -> Column:
-    """The counts of eight letters in a line, up to 127 each, one to a byte."""
-    count = lambda c: F.least(F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit(""))), F.lit(127)).cast("long")
-    return sum((F.shiftleft(count(c), 8 * k) for k, c in enumerate(letters)), F.lit(0).cast("long"))
+def _counts() -> Column:
+    """A line's length and how often each of :data:`LETTERS` stands in it, modulo 16, four bits each."""
+    letter = lambda c: F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit("")))
+    numbers = [F.col("size"), *map(letter, LETTERS)]
+    return sum((F.shiftleft(n.cast("long").bitwiseAND(F.lit(15)), 4 * k) for k, n in enumerate(numbers)), F.lit(0).cast("long"))
 
 
-def _count_difference(a: str, b: str) -> Column:
-    byte = lambda col, k: F.shiftright(col, 8 * k).bitwiseAND(F.lit(127))
-    return sum((F.abs(byte(a, k) - byte(b, k)) for k in range(len(LETTERS))), F.lit(0))
+def _more(a: str, b: str, k: int) -> Column:
+    """By how much number ``k`` of ``b`` exceeds that of ``a``, from -8 to 7; exact for close lines, never too large for others."""
+    number = lambda counts: F.shiftright(counts, 4 * k).bitwiseAND(F.lit(15))
+    return (number(b) - number(a) + 8).bitwiseAND(F.lit(15)) - 8
 
 
 def _segment(size: Column, k: int, parts: int) -> tuple[Column, Column]:
@@ -121,21 +124,32 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     return (F.abs(apart) <= max_edits) & (end.bitwiseAND(F.lit(1)) == 1)
 
 
+def _maybe_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not among ``keys``.
+
+    A bit table of fixed size goes to all tasks. The fuller it is, the more other rows pass; none of the wanted ones is lost.
+    """
+    word, bit = F.pmod("key", F.lit(FILTER_WORDS)), F.shiftright("key", 32).bitwiseAND(F.lit(63)).cast("int")
+    bits = keys.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    found = rows.join(F.broadcast(bits), word == F.col("word"))
+    return found.filter(F.call_function("shiftright", F.col("bits"), bit).bitwiseAND(F.lit(1)) == 1).drop("word", "bits")
+
+
 def close_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``(a, b)``: keys of all pairs of different lines at most ``max_edits`` edits apart, each pair once."""
-    once = lines.select("key", "size", _letter_counts(LETTERS).alias("some"), _letter_counts(MORE_LETTERS).alias("more"), _indexed(max_edits).alias("own"), _probed(max_edits).alias("others"))
+    once = lines.select("key", _counts().alias("counts"), _indexed(max_edits).alias("own"), _probed(max_edits).alias("others"))
     once = stored(once.dropDuplicates(["key"]), "segments")
-    entry = lambda name, keys: once.select(
-        F.col("key").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("size", "some", "more")), F.explode(keys).alias("segment")
-    )
+    entry = lambda name, keys: once.select(F.col("key").alias(name), F.col("counts").alias(f"{name}_counts"), F.explode(keys).alias("segment"))
     pairs = entry("a", "own").join(entry("b", "others"), "segment")
-    # One edit changes at most two letter counts by one.
-    possible = _count_difference("a_some", "b_some") + _count_difference("a_more", "b_more") <= 2 * max_edits
-    ordered = (F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a") < F.col("b")))
+    # One edit changes at most two of the numbers, by one each.
+    more = [_more("a_counts", "b_counts", k) for k in range(len(LETTERS) + 1)]
+    possible = sum(map(F.abs, more), F.lit(0)) <= 2 * max_edits
+    ordered = (more[0] > 0) | ((more[0] == 0) & (F.col("a") < F.col("b")))
     pairs = stored(pairs.filter(ordered & possible).select("a", "b").distinct(), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = stored(lines.select("key", "line").join(wanted, "key").dropDuplicates(["key"]), "texts")
+    texts = _maybe_among(lines.select("key", "line"), wanted).join(wanted, "key")
+    texts = stored(texts.dropDuplicates(["key"]), "texts")
     pairs = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
     # Comparing is much work for few bytes, so spread it evenly over the tasks.
     spread = pairs.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))

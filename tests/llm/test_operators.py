@@ -172,7 +172,7 @@ def test_languages_and_mixed_spans(spark, empty):
 
 def test_edit_distance_and_close_lines(spark):
     rng = random.Random(2)
-    pool = sorted({"".join(rng.choice("abé") for _ in range(rng.randint(5, 11))) for _ in range(90)})
+    pool = sorted({"".join(rng.choice("abé") for _ in range(rng.randint(5, 11))) for _ in range(90)} | {"p" * n for n in (6, 7, 8, 9, 16, 18)})
     pairs = [(a, b) for i, a in enumerate(pool) for b in pool[:i]]
     close = {p for p in pairs if distance(*p) <= 2}
     frame = spark.createDataFrame(pairs, "a string, b string")
