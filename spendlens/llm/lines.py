@@ -21,8 +21,9 @@ from spendlens.llm.stored import stored
 MAX_EDITS = 2
 #: Shorter lines are too common to tell copies by, and stay.
 MIN_CHARS = 20
-#: Letters counted to rule out lines that differ too much; frequent ones tell most.
+#: Letters counted to rule out lines that differ too much: the frequent ones, then the others.
 LETTERS = "entirsaodlhucmp"
+OTHER_LETTERS = "gbfywkvxzjq"
 #: Size of the filter that spares texts no candidate needs from being shuffled: at most 4 MB.
 FILTER_WORDS = 1 << 18
 
@@ -39,13 +40,16 @@ def _lines(rows: DataFrame) -> DataFrame:
     return split.withColumn("size", F.length("line")).withColumn("key", F.xxhash64("line", "size"))
 
 
-def _counts() -> Column:
-    """A line's length and how often each of :data:`LETTERS` stands in it, modulo 16, four bits each."""
-    letter = lambda c: F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit("")))
-    numbers = [F.col("size"), *map(letter, LETTERS)]
+def _packed(numbers: list[Column]) -> Column:
+    """Up to 16 numbers modulo 16, four bits each."""
     return sum((F.shiftleft(n.cast("long").bitwiseAND(F.lit(15)), 4 * k) for k, n in enumerate(numbers)), F.lit(0).cast("long"))
 
 
+def _letters(letters: str) -> list[Column]:
+    """How often each letter stands in a line."""
+    return [F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit(""))) for c in letters]
+
+
 def _more(a: str, b: str, k: int) -> Column:
     """By how much number ``k`` of ``b`` exceeds that of ``a``, from -8 to 7; exact for close lines, never too large for others."""
     number = lambda counts: F.shiftright(counts, 4 * k).bitwiseAND(F.lit(15))
@@ -137,13 +141,16 @@ def _maybe_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def close_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``(a, b)``: keys of all pairs of different lines at most ``max_edits`` edits apart, each pair once."""
-    once = lines.select("key", _counts().alias("counts"), _indexed(max_edits).alias("own"), _probed(max_edits).alias("others"))
+    once = lines.select("key", _packed([F.col("size"), *_letters(LETTERS)]).alias("counts"), _packed(_letters(OTHER_LETTERS)).alias("others"), _indexed(max_edits).alias("own"), _probed(max_edits).alias("probes"))
     once = stored(once.dropDuplicates(["key"]), "segments")
-    entry = lambda name, keys: once.select(F.col("key").alias(name), F.col("counts").alias(f"{name}_counts"), F.explode(keys).alias("segment"))
-    pairs = entry("a", "own").join(entry("b", "others"), "segment")
+    entry = lambda name, keys: once.select(
+        F.col("key").alias(name), F.col("counts").alias(f"{name}_counts"), F.col("others").alias(f"{name}_others"), F.explode(keys).alias("segment")
+    )
+    pairs = entry("a", "own").join(entry("b", "probes"), "segment")
     # One edit changes at most two of the numbers, by one each.
     more = [_more("a_counts", "b_counts", k) for k in range(len(LETTERS) + 1)]
-    possible = sum(map(F.abs, more), F.lit(0)) <= 2 * max_edits
+    rest = [_more("a_others", "b_others", k) for k in range(len(OTHER_LETTERS))]
+    possible = sum(map(F.abs, more + rest), F.lit(0)) <= 2 * max_edits
     ordered = (more[0] > 0) | ((more[0] == 0) & (F.col("a") < F.col("b")))
     pairs = stored(pairs.filter(ordered & possible).select("a", "b").distinct(), "pairs")
 
