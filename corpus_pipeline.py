@@ -23,10 +23,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that stand earlier; those with nothing else are dropped."""
-    left = lines.without_known_lines(docs)
-    n_lines, n_removed = left.columns[-2:]
-    some = (F.col(f"`{n_removed}`") == 0) | (F.col(f"`{n_removed}`") < F.col(f"`{n_lines}`"))
-    return left.filter(some).drop(n_lines, n_removed)
+    # Numbered, since documents may have columns named like the counts.
+    *columns, n_lines, n_removed = map(str, range(len(docs.columns) + 2))
+    left = lines.without_known_lines(docs).toDF(*columns, n_lines, n_removed)
+    some = (F.col(n_removed) == 0) | (F.col(n_removed) < F.col(n_lines))
+    return left.filter(some).select(*columns).toDF(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
