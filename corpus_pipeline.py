@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens go in sequences of 4096; ``TOKENIZER_DIR`` names the tokenizer's folder."""
+    """Each document's token ids and their places in sequences of 4096; ``TOKENIZER_DIR`` names the tokenizer's folder."""
     return packing.packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
 

@@ -5,13 +5,14 @@ dealt to partitions at random, and each partition packs its own by best-fit decr
 longest piece first, into the fullest sequence that has room. Lower bounds from dual-feasible
 functions certify partitions that cannot do with fewer sequences. The others release their emptiest
 sequences; these partitions exchange the released pieces and pack them again, as long as that saves sequences.
+
+Only lengths take part in packing. The token ids are stored once and meet their places at the end.
 """
 
 from __future__ import annotations
 
 import os
 import struct
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -87,10 +88,10 @@ def _plain(word: str) -> tuple[str, str]:
 def pieces(
     docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY, end_id: int = END_ID
 ) -> DataFrame:
-    """``(id, piece, start, length, ids_crc32)``: every document's ids and one end id, cut at ``capacity``.
+    """``(id, piece, start, length, ids)``: every document's ids and one end id, cut at ``capacity``.
 
-    A null text is an empty one, which has the end id alone. The checksum is that of
-    the piece's ids as unsigned little-endian 32-bit integers.
+    A null text is an empty one, which has the end id alone. ``ids`` holds a piece's ids
+    as unsigned little-endian 32-bit integers.
     """
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
@@ -98,21 +99,23 @@ def pieces(
         encoder = _encoder(tokenizer_path)
         for batch in batches:
             for part in words.slices(batch, "text"):
-                rows = []
+                rows, cut = [], []
                 for row, ids in enumerate(encoder.encode([t or "" for t in part.column("text").to_pylist()])):
                     ids += end
                     for k, at in enumerate(range(0, len(ids), width)):
                         one = ids[at : at + width]
-                        rows.append((row, k, at // 4, len(one) // 4, zlib.crc32(one)))
+                        rows.append((row, k, at // 4, len(one) // 4))
+                        cut.append(one)
                 row, *columns = (np.array(c, np.int64) for c in zip(*rows, strict=True))
                 columns[0] = columns[0].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(row)), *map(pa.array, columns)], ["id", "piece", "start", "length", "ids_crc32"]
+                    [part.column("id").take(pa.array(row)), *map(pa.array, columns), pa.array(cut, pa.binary())],
+                    ["id", "piece", "start", "length", "ids"],
                 )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(of, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(of, f"id {kind}, piece int, start long, length long, ids binary")
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
@@ -204,14 +207,20 @@ def pack(items: DataFrame, length_col: str = "length", capacity: int = CAPACITY,
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document's pieces with their place in a sequence."""
-    return pack(stored(pieces(docs, tokenizer_path, id_col, text_col), "pieces")).withColumnRenamed("id", id_col)
+    """Every document's pieces with their token ids and their place in a sequence.
+
+    The ``ids`` of a sequence's pieces, joined in the order of ``offset``, are the sequence.
+    """
+    cut = stored(pieces(docs, tokenizer_path, id_col, text_col).withColumn("key", F.monotonically_increasing_id()), "pieces")
+    places = pack(cut.select("key", "length")).select("key", "sequence_id", "offset")
+    return cut.join(places, "key").drop("key").withColumnRenamed("id", id_col)
 
 
 def document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 4096 tokens.
+    """All documents packed into sequences of at most 4096 tokens, with a checksum of each piece's ids.
 
     The environment variable ``TOKENIZER_DIR`` names the folder of the tokenizer file.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return packed_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), path)
+    found = packed_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), path)
+    return found.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -213,6 +213,22 @@ def test_word_by_word_ids_equal_whole_text_ids(rows):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+def test_packed_sequences_hold_the_documents_tokens(docs, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    found = packing.packed_documents(docs, path).collect()
+    sequences: dict[int, bytes] = {}
+    for r in sorted(found, key=lambda r: (r.sequence_id, r.offset)):
+        before = sequences.get(r.sequence_id, b"")
+        assert (len(before), len(r.ids)) == (4 * r.offset, 4 * r.length)
+        sequences[r.sequence_id] = before + r.ids
+    assert max(map(len, sequences.values())) <= 4 * packing.CAPACITY
+    end = np.array([packing.END_ID], "<u4").tobytes()
+    wanted = [ids + end for ids in packing.Encoder(path).encode([t or "" for _, t, _ in rows])]
+    cut = [w[at : at + 4 * packing.CAPACITY] for w in wanted for at in range(0, len(w), 4 * packing.CAPACITY)]
+    assert sorted(bytes(r.ids) for r in found) == sorted(cut)
+
+
 def test_quality_on_held_out_texts():
     rng = random.Random(3)
     good = lambda: "\n".join(" ".join(rng.choice(["the", "river", "runs", "over", "old", "stones"]) for _ in range(12)) + "." for _ in range(4))
