@@ -116,6 +116,13 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return to_hubs.union(across.select("a", "b").distinct())
 
 
+def _grouped(rows: DataFrame, choice: Column, max_bits: int) -> DataFrame:
+    """``(print, root, least)``: each fingerprint's component, and the smallest ``choice`` among its rows."""
+    prints = stored(rows.groupBy("print").agg(F.count("*").alias("n"), F.min(choice).alias("least")), "prints")
+    roots = components(links(prints.select("print", "n"), max_bits))
+    return prints.join(roots.toDF("print", "root"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -126,9 +133,7 @@ def near_copies(
     become a component's id if it has no other.
     """
     rows = stored(fingerprints(docs, id_col, text_col, length).toDF("id", "print"), "fingerprints")
-    prints = stored(rows.groupBy("print").agg(F.count("*").alias("n"), F.min("id").alias("least")), "prints")
-    roots = components(links(prints.select("print", "n"), max_bits))
-    grouped = prints.join(roots.toDF("print", "root"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    grouped = _grouped(rows, F.col("id"), max_bits)
     least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     named = stored(grouped.join(least, "root").select("print", "component_id"), "components")
     return rows.join(named, "print").select(
@@ -139,14 +144,19 @@ def near_copies(
 def keep_one_of_each(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its component, unchanged.
+    """One row of ``docs`` from each component, unchanged: the one with the smallest id.
 
-    Rows that repeat a kept id all stay; rows with a null id stay only if
-    nothing else is linked to them.
+    A row with a null id stays only if its component has no other id. Among rows that
+    repeat an id any one may stay.
     """
-    kept = near_copies(docs, id_col, text_col, length, max_bits).filter(F.col(id_col).eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col(id_col).alias("kept id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept id"]), "left_semi")
+    # Rows are told apart by a number of their own, since ids and whole rows may repeat.
+    numbered = stored(docs.select(F.struct("*").alias("whole"), F.monotonically_increasing_id().alias("row")), "rows")
+    whole = F.col("whole")
+    texts = numbered.select(F.struct(whole[id_col].alias("id"), "row").alias("id"), whole[text_col].alias("text"))
+    rows = stored(fingerprints(texts, "id", "text", length).toDF("id", "print"), "fingerprints")
+    order = F.struct(F.col("id.id").isNull().alias("unnamed"), F.col("id.id").alias("id"), F.col("id.row").alias("row"))
+    kept = _grouped(rows, order, max_bits).groupBy("root").agg(F.min("least")["row"].alias("row")).select("row")
+    return numbered.join(kept, "row", "left_semi").select("whole.*")
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

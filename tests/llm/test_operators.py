@@ -101,6 +101,14 @@ def test_near_copies_are_linked_exactly(docs, rows, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(rng.choice(["river", "stone", "cloud", "grass", "lamp", "door"]) + str(rng.randint(1, 99)) for _ in range(80)) for _ in range(3))
+    texts = [(1, a, "x"), (1, a, "x"), (2, b, "x"), (2, a, "x"), (3, b, "x"), (None, c, "x"), (None, c, "x"), (None, a, "x")]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(texts, SCHEMA).repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([texts[0], texts[2], texts[5]], key=str)
+
+
 def test_half_replaced_texts(docs, rows, empty):
     found = fingerprints.edit_stability(docs).collect()
     order = sorted(((i, t or "") for i, t, _ in rows), key=lambda r: (r[0] is None, -(r[0] or 0), r[1].encode()))
