@@ -2,8 +2,8 @@
 
 One Aho-Corasick automaton finds all phrases of :data:`NOTICES` and the tag
 ``SPDX-License-Identifier`` in one pass over a text's words (A-Z lower-cased runs of
-letters and digits). What follows a tag on its line is read as a license
-expression with ``and``, ``or``, ``with`` and parentheses.
+letters and digits). A tag's license expression, with ``and``, ``or``, ``with`` and parentheses, goes
+as far on its line as it is well-formed; a comment's end or other text may follow.
 
 The score tells how freely a text may be reused: 0 if it names no license, otherwise the
 lowest freedom among its notices and tags. In an expression ``or`` takes the freer side and
@@ -53,7 +53,9 @@ UNKNOWN_FREEDOM = 0.5
 EXCEPTION_BONUS = 0.1
 
 _TAG = "spdx license identifier"
-_TOKEN = re.compile(r"[A-Za-z0-9.+-]+|[()]")
+_TOKEN = re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9])?\+?|[()]")
+_AFTER_TAG = re.compile(r"[^\w(]*?[:=][^\w(-]*")
+_GAP = re.compile(r"[\s\"'`]*")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -108,6 +110,28 @@ def parse_expression(expression: str) -> tuple[list[str], float] | None:
     return names, values[0][1]
 
 
+def tagged_expression(line: str) -> str:
+    """The longest well-formed expression that begins right after a tag, given the rest of the tag's line.
+
+    Without a colon the tag may be part of a sentence, so all of the line has to be an expression.
+    """
+    opening = _AFTER_TAG.match(line)
+    if not opening:
+        return line
+    start = at = end = opening.end()
+    depth, operand_next = 0, True
+    while found := _TOKEN.match(line, at):
+        token = found[0].lower()
+        depth += (token == "(") - (token == ")")
+        if depth < 0 or operand_next != (token == "(" or (token not in _BINDS and token != ")")):
+            break
+        operand_next = token == "(" or token in _BINDS
+        if not operand_next and not depth:
+            end = found.end()
+        at = _GAP.match(line, found.end()).end()
+    return line[start:end]
+
+
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase in [*NOTICES, _TAG]:
@@ -136,7 +160,7 @@ def _scan(part: words.Block, automaton: ahocorasick.Automaton) -> list[tuple[int
             continue
         rest = part.data[part.ends[word] : part.offsets[row + 1]]
         line = np.flatnonzero((rest == 10) | (rest == 13))
-        parsed = parse_expression(rest[: line[0] if len(line) else None].tobytes().decode(errors="replace"))
+        parsed = parse_expression(tagged_expression(rest[: line[0] if len(line) else None].tobytes().decode(errors="replace")))
         found += [(row, place, phrase, name, parsed[1]) for name in (parsed[0] if parsed else [])]
     return sorted(found)
 

@@ -159,6 +159,23 @@ def test_license_expressions():
     assert all(licenses.parse_expression(bad) is None for bad in ("", "MIT OR", "(MIT", "MIT)", "MIT GPL"))
 
 
+def test_license_tags_with_more_on_their_line(spark):
+    tag = "SPDX-License-Identifier"
+    wanted = {
+        f"<!-- {tag}: MIT -->": ["mit"],
+        f"# {tag}: MIT Copyright 2020": ["mit"],
+        f"It says {tag}: MIT.": ["mit"],
+        f"/* {tag}: (MIT OR GPL-2.0+) AND */ int x;": ["gpl-2.0+", "mit"],
+        f'{tag} = "MIT" OR "ISC", and more': ["isc", "mit"],
+        f"{tag} MIT\nnext line": ["mit"],
+        f"The {tag} tag names a license.": [],
+        f"{tag}: -->": [],
+    }
+    texts = spark.createDataFrame([(i, t, "") for i, t in enumerate(wanted)], SCHEMA)
+    found = {r.doc_id: [n.label for n in r.notices] for r in licenses.license_notices(texts).collect()}
+    assert [found[i] for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_license_notices_do_not_cross_texts(spark, empty):
     texts = spark.createDataFrame([(1, "Under the\nMIT-License", ""), (2, "cc by", ""), (3, "nc", ""), (4, None, "")], SCHEMA)
     found = {r.doc_id: (r.n_words, [n.label for n in r.notices]) for r in licenses.license_notices(texts).collect()}
