@@ -12,6 +12,7 @@ with which no earlier document used it, so neither copies nor repetition make wo
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -98,22 +99,34 @@ def _weigh(texts: pa.Array, automaton: ahocorasick.Automaton) -> tuple[np.ndarra
     return weight, np.array([len(f) for f in folded], np.int64)
 
 
-def _contexts(texts: DataFrame) -> DataFrame:
-    """``(label, doc, word, before, after)``: the words of labelled texts with their neighbours, each different one once a text."""
+def _uses(texts: DataFrame, model: Model | None = None) -> DataFrame:
+    """``(label, doc, word, around)``: each word of labelled texts, with a hash of its neighbours, once a text.
+
+    With a ``model`` the words are the two-word phrases around its terms.
+    """
+
+    def seen(folded: list[str]) -> Iterator[tuple[str, tuple]]:
+        if model is None:
+            yield from zip(folded[2:-2], zip(folded[1:], folded[3:], strict=False), strict=False)
+            return
+        terms = {w for w in set(folded) if any(s in model.terms for s in (f"{w} ", *(w[:n] for n in range(STEM[0], STEM[1] + 1))))}
+        for i, word in enumerate(folded):
+            for at in (i - 1, i) if word in terms else ():
+                yield f"{folded[at]} {folded[at + 1]}", (folded[at - 1], folded[at + 2])
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch, "text"):
                 rows = []
                 for label, doc, text in zip(*(part.column(c).to_pylist() for c in ("label", "doc", "text")), strict=True):
-                    folded = ["", *fold(text), ""]
-                    rows += [(label, doc, *seen) for seen in set(zip(folded[1:-1], folded, folded[2:], strict=False))]
-                columns = zip(*rows, strict=True) if rows else [[]] * 5
+                    folded = ["", "", *fold(text), "", ""]
+                    rows += [(label, doc, word, zlib.crc32(" ".join(around).encode())) for word, around in set(seen(folded))]
+                columns = zip(*rows, strict=True) if rows else [[]] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    names = ["label", "doc", "word", "before", "after"]
-    types = [pa.int32(), pa.int64(), pa.string(), pa.string(), pa.string()]
-    return texts.select("label", "doc", "text").mapInArrow(of, "label int, doc long, word string, before string, after string")
+    names, types = ["label", "doc", "word", "around"], [pa.int32(), pa.int64(), pa.string(), pa.int64()]
+    found = texts.select("label", "doc", "text").mapInArrow(of, "label int, doc long, word string, around long")
+    return found.groupBy("word", "around", "label").agg(F.min("doc").alias("doc"))
 
 
 def _starts(word: str = "word") -> Column:
@@ -123,9 +136,9 @@ def _starts(word: str = "word") -> Column:
     return F.concat(F.array(F.concat(word, F.lit(" "))), F.coalesce(F.transform(sizes, lambda n: F.substring(word, F.lit(1), n)), F.array()))
 
 
-def _terms(first: DataFrame) -> dict[str, float]:
-    """Terms and weights, given the first document of each word between its neighbours."""
-    uses = stored(first.select("label", "doc", "word").distinct().groupBy("word", "label").agg(F.count("*").alias("n")), "word-uses")
+def _terms(texts: DataFrame) -> dict[str, float]:
+    """Terms and weights, from how many toxic and clean documents use each word anew."""
+    uses = stored(_uses(texts).select("label", "doc", "word").distinct().groupBy("word", "label").agg(F.count("*").alias("n")), "word-uses")
     total = {r["label"]: r["n"] for r in uses.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if len(total) < 2:
         return {}
@@ -148,18 +161,11 @@ def _terms(first: DataFrame) -> dict[str, float]:
     return terms
 
 
-def _exceptions(first: DataFrame, terms: dict[str, float]) -> list[str]:
-    """Two-word phrases around terms that several clean documents and no toxic one use."""
-    known = first.sparkSession.createDataFrame([(t,) for t in terms], "term string")
-    near = first.select("label", "doc", "word", "before", "after", F.explode(_starts()).alias("term")).join(known, "term")
-    phrases = near.select(
-        "label",
-        "doc",
-        F.explode(F.array(F.concat_ws(" ", "before", "word"), F.concat_ws(" ", "word", "after"))).alias("phrase"),
-    )
-    uses = phrases.filter("trim(phrase) = phrase").groupBy("phrase").agg(F.max("label").alias("toxic"), F.count_distinct("doc").alias("n"))
-    found = uses.filter((F.col("toxic") == 0) & (F.col("n") >= EXCEPTION_DOCUMENTS)).orderBy(F.desc("n"), "phrase")
-    return [r["phrase"] for r in found.limit(CANDIDATES).collect()]
+def _exceptions(texts: DataFrame, model: Model) -> list[str]:
+    """Two-word phrases around terms that clean documents use in several surroundings, and no toxic document does."""
+    uses = _uses(texts, model).groupBy("word").agg(F.max("label").alias("toxic"), F.count_distinct("doc").alias("n"))
+    found = uses.filter((F.col("toxic") == 0) & (F.col("n") >= EXCEPTION_DOCUMENTS) & (F.trim("word") == F.col("word")))
+    return [r["word"] for r in found.orderBy(F.desc("n"), "word").limit(CANDIDATES).collect()]
 
 
 def _curve(weight: np.ndarray, n_words: np.ndarray, label: np.ndarray) -> tuple[float, float, float]:
@@ -184,12 +190,10 @@ def learn_toxicity(
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     # The sample's size is fixed, so it may go to every task.
     texts = stored(texts.join(F.broadcast(chosen), "id").select("label", "text").withColumn("doc", F.monotonically_increasing_id()), "labelled")
-    first = _contexts(texts).groupBy("word", "before", "after", "label").agg(F.min("doc").alias("doc"))
-    first = stored(first, "contexts")
-    terms = _terms(first)
-    if not terms:
-        return Model({}, [], (0.0, 0.0, -30.0))
-    model = Model(terms, _exceptions(first, terms), (0.0, 0.0, 0.0))
+    model = Model(_terms(texts), [], (0.0, 0.0, -30.0))
+    if not model.terms:
+        return model
+    model.exceptions = _exceptions(texts, model)
     found = weigh(texts, model, "label").toPandas()
     model.curve = _curve(*(found[c].to_numpy() for c in ("weight", "n_words", "label")))
     return model
