@@ -10,7 +10,6 @@ a pair of ids linked is counted over the whole corpus by Spark.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import text as words
 from spendlens.llm.stored import stored
+from spendlens.llm.vocabularies import token_ranks
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
@@ -33,8 +33,12 @@ PIECES_FILE = "piece_bpe_32k.model"
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A single space between two words; no token reaches over it.
 _BETWEEN_WORDS = re.compile(r"(?<=[\w!-~]) (?!\Z)")
+#: Pairs of ids whose counts every task may hold; more meet the documents in a shuffled join.
+BROADCAST_PAIRS = 1_000_000
+#: Text bytes aligned at once, half of what simpler operators take, as each token needs several numbers.
+BLOCK_BYTES = words.BLOCK_BYTES // 2
 #: Links listed at once; more are listed and counted part by part.
-PART_LINKS = 4_000_000
+PART_LINKS = 500_000
 
 
 @dataclass
@@ -51,20 +55,9 @@ class Vocabulary:
         return np.array([len(t) for t in self.tokens], np.int64)
 
 
-def _byte_characters() -> dict[str, int]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
-
-
 def byte_level(path: str) -> Vocabulary:
     """A byte-level BPE tokenizer file whose ids follow the order of its merges. Strings of special tokens are plain text."""
-    with open(path, encoding="utf-8") as file:
-        described = json.load(file)
-    special = {t["content"] for t in described["added_tokens"]}
-    byte = _byte_characters()
-    ranks = {bytes(byte[c] for c in token): i for token, i in described["model"]["vocab"].items() if token not in special}
+    ranks = token_ranks(path)
     encoding = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
@@ -90,8 +83,8 @@ class Side:
     def end_to_index(self, sizes: np.ndarray) -> np.ndarray:
         """For every byte of the block, the token that ends there, or -1."""
         ends = np.cumsum(sizes[self.ids])
-        found = np.full(int(ends[-1]) + 1 if len(ends) else 1, -1, np.int64)
-        found[ends] = np.arange(len(ends))
+        found = np.full(int(ends[-1]) + 1 if len(ends) else 1, -1, np.int32)
+        found[ends] = np.arange(len(ends), dtype=np.int32)
         return found
 
 
@@ -114,9 +107,8 @@ def _encoded(texts: list[str], a: Vocabulary, b: Vocabulary) -> tuple[Side, Side
     for ids in encoded:
         sizes = np.array([len(i) for i in ids], np.int64)
         flat = np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum())
-        ends = np.cumsum(sizes[word])
-        place = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[word] - ends + sizes[word], sizes[word])
-        sides.append(Side(flat[place], np.r_[0, ends][first]))
+        place = words.places((np.cumsum(sizes) - sizes)[word], sizes[word])
+        sides.append(Side(flat[place], np.r_[0, np.cumsum(sizes[word])][first]))
     return sides[0], sides[1]
 
 
@@ -164,7 +156,8 @@ def _aligned(texts: list[str], a: Vocabulary, b: Vocabulary, sizes: tuple[np.nda
     left, right = _encoded(texts, a, b)
     index_a, index_b = (side.end_to_index(size) for side, size in zip((left, right), sizes, strict=True))
     common = np.flatnonzero((index_a >= 0) & (index_b >= 0))
-    left.cuts, right.cuts = (np.r_[0, index[common] + 1] for index in (index_a, index_b))
+    left.cuts, right.cuts = (np.r_[0, index[common].astype(np.int64) + 1] for index in (index_a, index_b))
+    del index_a, index_b
     group_first = np.searchsorted(left.cuts, left.first)
     group_row = np.repeat(np.arange(len(texts)), np.diff(group_first))
     first, pairs, times = _links(left, right, group_row, len(texts))
@@ -190,7 +183,7 @@ def align(
         sizes = one.sizes(), other.sizes()
         labels = _labels(max(map(len, sizes)))
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", BLOCK_BYTES):
                 columns = _aligned([t or "" for t in part.column("text").to_pylist()], one, other, sizes, labels)
                 yield pa.RecordBatch.from_arrays([part.column("id"), *columns], names)
 
@@ -220,6 +213,8 @@ def document_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     own = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
     found = stored(found.select(F.monotonically_increasing_id().alias("row"), *own[:-1], digest, "pairs", "times"), "alignments")
     counts = stored(pair_counts(found), "pair-counts")
+    if counts.count() <= BROADCAST_PAIRS:
+        counts = F.broadcast(counts)
     links = found.select("row", *own, F.explode_outer(F.arrays_zip("pairs", "times")).alias("link"))
     links = links.select("row", *own, F.col("link.pairs").alias("pair"), F.col("link.times").alias("times")).join(counts, "pair", "left")
     total = lambda c: F.coalesce(F.sum(c), F.lit(0))

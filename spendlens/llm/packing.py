@@ -12,77 +12,83 @@ Only lengths take part in packing. The token ids are stored once and meet their
 from __future__ import annotations
 
 import os
-import struct
+import unicodedata
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spendlens.llm import text as words
 from spendlens.llm.stored import stored
+from spendlens.llm.vocabularies import token_ranks
 
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces that one partition packs at once.
 PART_PIECES = 50_000
-#: Words whose ids a worker keeps; others are tokenized again when they return.
-KNOWN_WORDS = 400_000
+#: Ends every word in the form that the merges take.
+_WORD_END = b"\0"
 #: Words tokenized in one call; the library's results take about a kilobyte a word.
 CALL_WORDS = 5_000
 
 
 class Encoder:
-    """Ids of whole texts, as little-endian 32-bit integers.
+    """Ids of whole texts by a tokenizer that lower-cases words and never joins characters over white space.
 
-    The tokenizer never joins characters over white space, so each different word is tokenized once.
+    Each different word of some texts is encoded once. Words of letters alone, most of all, go through
+    the tokenizer's merges directly; all others through the whole tokenizer.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _tokenize(self, new: list[str]) -> dict[str, bytes]:
-        found = {}
-        for at in range(0, len(new), CALL_WORDS):
-            some = new[at : at + CALL_WORDS]
-            ids = (e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
-            found |= {w: struct.pack(f"<{len(i)}I", *i) for w, i in zip(some, ids, strict=True)}
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        new = {w for part in parts for w in part if w not in known}
-        # Letters are lower-cased by the tokenizer and never joined with a full stop or comma after them.
-        forms = {w: _plain(w) for w in new}
-        missing = {form for pair in forms.values() for form in pair if form not in known}
-        found = self._tokenize(list(missing))
-        added = found | {w: b"".join(known[f] if f in known else found[f] for f in pair) for w, pair in forms.items()}
-        known.update(added)
-        ids = [b"".join(map(known.__getitem__, part)) for part in parts]
-        if len(known) > KNOWN_WORDS:
-            for w in added:
-                del known[w]
-        return ids
-
-
-@cache
-def _encoder(path: str) -> Encoder:
-    """One encoder for each worker process, which keeps its words from task to task."""
-    return Encoder(path)
-
-
-def _plain(word: str) -> tuple[str, str]:
-    """A word as one or two parts with the same ids, in lower case if it has only letters."""
-    body, tail = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-    if body.isalpha() and "Σ" not in body:
-        return body.lower(), tail
-    return word, ""
+        ranks = token_ranks(path, _WORD_END)
+        self.merges = tiktoken.Encoding("words", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends_word[[i for token, i in ranks.items() if token.endswith(_WORD_END) and token != _WORD_END]] = True
+
+    def _encode_words(self, known: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in any order, and where each word's begin and how many they are."""
+        simple = [_letters(w) for w in known]
+        direct = np.array([i for i, s in enumerate(simple) if s], np.int64)
+        ids = np.array(self.merges.encode_ordinary(" ".join(filter(None, simple))), np.uint32)
+        n_parts = np.array([s.count(" ") + 1 for s in simple if s], np.int64)
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1)[np.cumsum(n_parts) - 1]
+        starts, sizes = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
+        starts[direct], sizes[direct] = np.r_[0, ends][:-1], np.diff(ends, prepend=0)
+        others = [i for i, s in enumerate(simple) if not s]
+        flat, end = [ids], len(ids)
+        for at in range(0, len(others), CALL_WORDS):
+            some = others[at : at + CALL_WORDS]
+            for i, e in zip(some, self.tokenizer.encode_batch_fast([known[i] for i in some], add_special_tokens=False), strict=True):
+                own = np.array(e.ids, np.uint32)
+                flat.append(own)
+                starts[i], sizes[i] = end, len(own)
+                end += len(own)
+        return np.concatenate(flat), starts, sizes
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts; those of text ``i`` are from ``first[i]`` to ``first[i + 1]``."""
+        known: dict[str, int] = {}
+        parts = [np.array([known.setdefault(w, len(known)) for w in t.replace("\n", " ").split(" ")], np.int64) for t in texts]
+        word = np.concatenate([np.zeros(0, np.int64), *parts])
+        flat, starts, sizes = self._encode_words(list(known))
+        ends = np.r_[0, np.cumsum(sizes[word])]
+        return flat[words.places(starts[word], sizes[word])], ends[np.r_[0, np.cumsum([len(p) for p in parts], dtype=np.int64)]]
+
+
+def _letters(word: str) -> str:
+    """A word of letters in the form that the tokenizer's merges take, also with a full stop or comma after it; else nothing."""
+    body, tail = (word[:-1], f" {word[-1]}\0") if word[-1:] in (".", ",") else (word, "")
+    if not body.isascii():
+        # Lower-casing a final sigma depends on its surroundings.
+        body = "" if "Σ" in body else unicodedata.normalize("NFC", body)
+    body = body.lower()
+    return f"{body}\0{tail}" if body.isalpha() else ""
 
 
 def pieces(
@@ -93,25 +99,23 @@ def pieces(
     A null text is an empty one, which has the end id alone. ``ids`` holds a piece's ids
     as unsigned little-endian 32-bit integers.
     """
-    end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        encoder = Encoder(tokenizer_path)
         for batch in batches:
             for part in words.slices(batch, "text"):
-                rows, cut = [], []
-                for row, ids in enumerate(encoder.encode([t or "" for t in part.column("text").to_pylist()])):
-                    ids += end
-                    for k, at in enumerate(range(0, len(ids), width)):
-                        one = ids[at : at + width]
-                        rows.append((row, k, at // 4, len(one) // 4))
-                        cut.append(one)
-                row, *columns = (np.array(c, np.int64) for c in zip(*rows, strict=True))
-                columns[0] = columns[0].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(row)), *map(pa.array, columns), pa.array(cut, pa.binary())],
-                    ["id", "piece", "start", "length", "ids"],
-                )
+                ids, first = encoder.encode([t or "" for t in part.column("text").to_pylist()])
+                ids = np.insert(ids, first[1:], end_id).astype("<u4")
+                sizes = np.diff(first) + 1
+                n = -(-sizes // capacity)
+                row = np.repeat(np.arange(len(n)), n)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+                start = piece * capacity
+                length = np.minimum(sizes[row] - start, capacity)
+                offsets = (4 * np.r_[0, np.cumsum(length)]).astype(np.int32)
+                cut = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+                columns = [part.column("id").take(pa.array(row)), *map(pa.array, (piece.astype(np.int32), start, length)), cut]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -29,18 +29,19 @@ _RANDOM = np.random.default_rng(20231101)
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_POWERS = {}
+#: Values hashed at once, which keeps the tables of powers small; a longer single range has tables of its own.
+_PART = 1 << 17
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
-    if not _POWERS or len(_POWERS["up"]) < n:
-        size = max(n, BLOCK_BYTES + (1 << 16))
-        for name, base in (("up", _BASE), ("down", _INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.cumprod(steps, dtype=np.uint64)
-    return _POWERS["up"][:n], _POWERS["down"][:n]
+    steps = np.stack([np.full(n, _BASE), np.full(n, _INVERSE)])
+    steps[:, 0] = 1
+    up, down = np.cumprod(steps, axis=1, dtype=np.uint64)
+    return up, down
+
+
+_POWERS = _powers(_PART)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -53,11 +54,25 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Karp-Rabin hashes of ``values[start:end]``, equal for equal ranges wherever they stand."""
-    up, down = _powers(len(values))
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up, out=total[1:])
-    return mix((total[ends] - total[starts]) * down[np.minimum(starts, len(values) - 1)])
+    """Karp-Rabin hashes of ``values[start:end]``, equal for equal ranges wherever they stand; both bounds ascend."""
+    found, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        base = starts[at]
+        until = max(at + 1, int(np.searchsorted(ends, base + _PART, side="right")))
+        size = int(ends[until - 1] - base)
+        up, down = _POWERS if size <= _PART else _powers(size)
+        total = np.zeros(size + 1, np.uint64)
+        np.cumsum(values[base : base + size] * up[:size], out=total[1:])
+        first = starts[at:until] - base
+        found[at:until] = mix((total[ends[at:until] - base] - total[first]) * down[first])
+        at = until
+    return found
+
+
+def places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start`` to ``start + size`` of all ranges, one range after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
 @dataclass
@@ -110,10 +125,10 @@ def window_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return _range_hashes(words, starts, starts + length) if length > 1 else words[starts]
 
 
-def slices(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about :data:`BLOCK_BYTES` of text."""
+def slices(batch: pa.RecordBatch, text_col: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``size`` bytes of text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // size
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
     for a, b in zip(edges, edges[1:], strict=False):
         if b > a:

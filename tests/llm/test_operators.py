@@ -234,8 +234,10 @@ def test_packing_is_gapless_and_near_its_bound(spark):
 def test_word_by_word_ids_equal_whole_text_ids(rows):
     encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     texts = [t or "" for _, t, _ in rows] + ["It's 'tis <|endoftext|>x a..b, ΣΑΣ. ÉTÉ. İx, \x1c\x85 中文。字, don't."]
-    for text, ids in zip(texts, encoder.encode(texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    texts += ["e\u0301te\u0301. \u212bngstro\u0308m Straße, ǅ ª", "\0 a\0b \0.", "..", ".", "a.,", " , "]
+    ids, first = encoder.encode(texts)
+    for text, a, b in zip(texts, first, first[1:], strict=False):
+        assert ids[a:b].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
@@ -248,8 +250,8 @@ def test_packed_sequences_hold_the_documents_tokens(docs, rows):
         assert (len(before), len(r.ids)) == (4 * r.offset, 4 * r.length)
         sequences[r.sequence_id] = before + r.ids
     assert max(map(len, sequences.values())) <= 4 * packing.CAPACITY
-    end = np.array([packing.END_ID], "<u4").tobytes()
-    wanted = [ids + end for ids in packing.Encoder(path).encode([t or "" for _, t, _ in rows])]
+    whole = packing.Encoder(path).tokenizer
+    wanted = [np.array([*whole.encode(t or "", add_special_tokens=False).ids, packing.END_ID], "<u4").tobytes() for _, t, _ in rows]
     cut = [w[at : at + 4 * packing.CAPACITY] for w in wanted for at in range(0, len(w), 4 * packing.CAPACITY)]
     assert sorted(bytes(r.ids) for r in found) == sorted(cut)
 
