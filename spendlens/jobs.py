@@ -17,13 +17,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from spendlens.plans import activity, approx, clicks, deliveries, forecast, journeys, lending, loading, segments
+from spendlens.plans import activity, approx, breakdowns, clicks, deliveries, forecast, journeys, lending, loading, segments, summaries
 from spendlens.runtime import run_folder, write_and_reload
 from spendlens.sinks import format_line, write_lines, write_table
 from spendlens.sinks import MessageSink
 from spendlens.sources import TABLE_NAMES, DataFolder, MessageSource, decoded_messages
 from spendlens.streaming import messages as msg
 from spendlens.streaming import totals as running
+from spendlens.streaming import visits
 from spendlens.streaming.changelog import (
     EVERY_SECOND,
     FILES_PER_BATCH,
@@ -284,6 +285,12 @@ def category_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.category_repeat_buyers(_tables(spark, data_dir).purchases())
 
 
+def spend_breakdown_cube(spark: SparkSession, data_dir: str, min_buyers: int = breakdowns.MIN_BUYERS) -> DataFrame:
+    """Spending by every combination of month, category, sex and age group with at least 10 buyers."""
+    t = _tables(spark, data_dir)
+    return breakdowns.spend_breakdown_cube(t.purchases(), t.profiles(), min_buyers)
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and distinct-row counts of every input table."""
     t = _tables(spark, data_dir)
@@ -318,6 +325,17 @@ def loan_repayment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(journeys.loan_repayment_calendar(loans), f"{out}/result")
 
 
+def user_peak_debt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most each borrower owed at any one time under overlapping instalment plans, and when."""
+    return journeys.user_peak_debt(_tables(spark, data_dir).loans())
+
+
+def time_to_first_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users still without a loan by days since their first purchase."""
+    t = _tables(spark, data_dir)
+    return journeys.time_to_first_loan(t.profiles(), t.purchases(), t.loans())
+
+
 def page_purchase_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, buyers and spending per page clicked last before buying."""
     t = _tables(spark, data_dir)
@@ -448,13 +466,13 @@ def streaming_loan_totals(
 
 
 def streaming_big_borrowers(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, min_loan=lending.MIN_LOAN
 ) -> DataFrame:
     """Users whose running loan total is above 200."""
     where = _running_table(spark, "streaming_big_borrowers", state_dir)
     loans = _stream(spark, data_dir, "loan_records", running.LOAN_SCHEMA)
     running.drain(running.running_loan_totals(loans), where, ["uid"])
-    return running.big_borrowers_view(spark, where)
+    return running.big_borrowers_view(spark, where, min_loan)
 
 
 def _running_balances(
@@ -469,16 +487,20 @@ def _running_balances(
     return where
 
 
-def stream_spend_exceeds_loan(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_spend_exceeds_loan(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, min_loan=lending.MIN_LOAN
+) -> DataFrame:
     """Borrowers over 200 spending more than they borrow, from purchase and loan streams."""
     where = _running_balances(spark, data_dir, "stream_spend_exceeds_loan", state_dir)
-    return running.spend_exceeds_loan_view(spark, where)
+    return running.spend_exceeds_loan_view(spark, where, min_loan)
 
 
-def stream_loan_exceeds_spend(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_loan_exceeds_spend(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, min_loan=lending.MIN_LOAN
+) -> DataFrame:
     """Borrowers over 200 borrowing more than they spend, from purchase and loan streams."""
     where = _running_balances(spark, data_dir, "stream_loan_exceeds_spend", state_dir)
-    return running.loan_exceeds_spend_view(spark, where)
+    return running.loan_exceeds_spend_view(spark, where, min_loan)
 
 
 # Click messages -----------------------------------------------------------------------
@@ -653,14 +675,35 @@ def stream_click_visits(
 ) -> DataFrame:
     """Visits per user from the stream of click messages, late and repeated ones included.
 
-    Each micro-batch adds its clicks to a table; visits are formed from all
-    of them, so neither arrival order nor batch boundaries matter. With the
-    same ``state_dir`` a later call resumes after the last message read.
+    Each micro-batch adds parts of visits, which are joined when read, so neither arrival order nor
+    batch boundaries matter. With the same ``state_dir`` a later call resumes after the last message read.
     """
     records = _message_stream(spark, source or _tables(spark, data_dir).message_source())
-    out = state_dir or run_folder(spark, "stream_click_visits")
-    run_to_end(msg.start_click_table(records, f"{out}/clicks", f"{out}/checkpoint"))
-    return journeys.click_visits(_read_batches(spark, f"{out}/clicks", "key string, value string"), pause_minutes)
+    # Parts only join under the pause that they were made with.
+    out = f"{state_dir or run_folder(spark, 'stream_click_visits')}/pause-{pause_minutes}"
+    run_to_end(visits.start_visit_parts(records, f"{out}/parts", f"{out}/checkpoint", pause_minutes))
+    return journeys.visit_summary(visits.visit_parts(spark, f"{out}/parts", pause_minutes))
+
+
+def stream_click_purchase_matches(
+    spark: SparkSession,
+    data_dir: str,
+    window_hours: int = visits.WINDOW_HOURS,
+    source: MessageSource | None = None,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Purchases matched with the pages clicked in the 24 hours before, from click and purchase streams.
+
+    With the same ``state_dir`` a later call adds only the matches that new rows of either stream complete.
+    """
+    t = _tables(spark, data_dir)
+    records = _message_stream(spark, source or t.message_source())
+    purchases = t.stream("purchase_records", running.PURCHASE_SCHEMA, FILES_PER_BATCH)
+    out = f"{state_dir or run_folder(spark, 'stream_click_purchase_matches')}/hours-{window_hours}"
+    matches = visits.click_purchase_matches(records, purchases, window_hours)
+    run_to_end(visits.start_matches(matches, f"{out}/matches", f"{out}/checkpoint"))
+    schema = "uid string, buy_time timestamp_ntz, price decimal(18,6), click_time timestamp_ntz, page string"
+    return _read_batches(spark, f"{out}/matches", schema)
 
 
 def message_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -702,6 +745,15 @@ def approx_spend_total_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return approx.approx_spend_total_quantiles(_tables(spark, data_dir).purchases())
 
 
+def period_price_quantiles(
+    spark: SparkSession, data_dir: str, days: int = summaries.PERIOD_DAYS, probabilities: tuple[float, ...] = approx.QUANTILES
+) -> DataFrame:
+    """Median and upper percentiles of purchase prices over 30 days up to each day, from stored daily summaries."""
+    daily = summaries.daily_price_summaries(_tables(spark, data_dir).purchases())
+    daily = write_and_reload(daily, f"{run_folder(spark, 'period_price_quantiles')}/summaries")
+    return summaries.period_price_quantiles(daily, days, probabilities)
+
+
 # Forecast -----------------------------------------------------------------------------
 
 

@@ -38,6 +38,15 @@ def latest_so_far(rows: DataFrame, column: str, name: str, strictly_before: bool
     return rows.join(days, ["uid", "_day"]).withColumn(name, F.coalesce(today, "_earlier")).drop("_day", "_earlier")
 
 
+def highest_before(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """``rows`` and, as ``name``, the user's highest ``column`` before each row; of rows with equal times one still precedes the other."""
+    rows = rows.withColumn("_day", F.to_date("event_time"))
+    days = rows.groupBy("uid", "_day").agg(F.max(column).alias("_highest"))
+    days = days.select("uid", "_day", F.max("_highest").over(_earlier_days()).alias("_earlier"))
+    today = F.max(column).over(_same_day().rowsBetween(Window.unboundedPreceding, -1))
+    return rows.join(days, ["uid", "_day"]).withColumn(name, F.greatest(today, "_earlier")).drop("_day", "_earlier")
+
+
 def totals_so_far(rows: DataFrame, *columns: str) -> DataFrame:
     """``rows`` with each of ``columns`` (never null) replaced by its sum up to and including that time."""
     rows = rows.withColumn("_day", F.to_date("event_time"))

@@ -21,7 +21,7 @@ from spendlens.operators.ledger import (
     purchase_ledger,
     summary_columns,
 )
-from spendlens.operators.timelines import latest_so_far, totals_so_far
+from spendlens.operators.timelines import highest_before, latest_so_far, totals_so_far
 from spendlens.plans.activity import _M, _T
 from spendlens.plans.lending import LOANS_SQL, MIN_LOAN, PURCHASES_SQL
 from spendlens.runtime import run_folder, write_and_reload
@@ -120,14 +120,14 @@ def unscheduled_loans(loans: DataFrame) -> DataFrame:
     return loans.where(~_schedulable())
 
 
-def loan_repayment_calendar(loans: DataFrame) -> DataFrame:
-    """What each borrower must repay in each month under their instalment plans.
+def _instalments(loans: DataFrame) -> DataFrame:
+    """``(uid, taken, parts, amount, number, due)``: every instalment of every schedulable loan, money in millionths.
 
-    Instalments start in the month after the loan. Each is an equal part cut to two decimals; the last takes the rest.
+    Each is an equal part of the amount, cut to two decimals; the last takes the rest.
     """
     plans = loans.where(_schedulable()).select(
         "uid",
-        F.trunc(event_time("loan_time").cast("date"), "month").alias("month"),
+        event_time("loan_time").cast("date").alias("taken"),
         F.trim("plannum").cast("int").alias("parts"),
         # Amounts in millionths are whole numbers, so parts are cut exactly.
         (money("loan_amount") * 1_000_000).cast("long").alias("amount"),
@@ -136,9 +136,61 @@ def loan_repayment_calendar(loans: DataFrame) -> DataFrame:
     due = plans.withColumn("number", F.explode(F.sequence(F.lit(1), F.col("parts"))))
     rest = F.col("amount") - F.col("part") * (F.col("parts") - 1)
     value = F.when(F.col("number") == F.col("parts"), rest).otherwise(F.col("part")).cast("decimal(18,0)")
-    due = due.select("uid", F.date_format(F.add_months("month", "number"), "yyyy-MM").alias("month"), value.alias("due"))
-    total = (F.sum("due") * F.lit(Decimal("0.000001"))).cast(MONEY_TOTAL)
-    return due.groupBy("uid", "month").agg(F.count("*").alias("instalments"), total.alias("due_total"))
+    return due.select("uid", "taken", "parts", "amount", "number", value.alias("due"))
+
+
+def _money_total(millionths: str) -> Column:
+    return (F.col(millionths) * F.lit(Decimal("0.000001"))).cast(MONEY_TOTAL)
+
+
+def loan_repayment_calendar(loans: DataFrame) -> DataFrame:
+    """What each borrower must repay in each month under their instalment plans, which start in the month after the loan."""
+    month = F.date_format(F.add_months(F.trunc("taken", "month"), F.col("number")), "yyyy-MM")
+    due = _instalments(loans).groupBy("uid", month.alias("month")).agg(F.count("*").alias("instalments"), F.sum("due").alias("total"))
+    return due.select("uid", "month", "instalments", _money_total("total").alias("due_total"))
+
+
+def user_peak_debt(loans: DataFrame) -> DataFrame:
+    """The most each borrower owed on any date under their overlapping plans, the first such date and the loans then open.
+
+    Loans and instalments are changes of a user's debt on a date. They are summed per date first, so the
+    running total follows at most one row for each date, however many loans a user has.
+    """
+    due = _instalments(loans).where("amount > 0")
+    change = lambda day, debt, loans: F.struct(day.alias("day"), debt.cast("decimal(18,0)").alias("debt"), loans.cast("int").alias("loans"))
+    last = F.col("number") == F.col("parts")
+    paid = change(F.add_months("taken", F.col("number")), -F.col("due"), F.when(last, -1).otherwise(0))
+    taken = F.when(F.col("number") == 1, change(F.col("taken"), F.col("amount"), F.lit(1)))
+    changes = due.select("uid", F.explode(F.array(paid, taken)).alias("change")).where("change is not null").select("uid", "change.*")
+    days = changes.groupBy("uid", "day").agg(F.sum("debt").alias("debt"), F.sum("loans").alias("loans"))
+    so_far = Window.partitionBy("uid").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    debts = days.select("uid", "day", F.sum("debt").over(so_far).alias("debt"), F.sum("loans").over(so_far).alias("loans"))
+    first_highest = F.max(F.struct("debt", (-F.unix_date("day")).alias("early"), "day", "loans")).alias("peak")
+    peaks = debts.groupBy("uid").agg(first_highest)
+    return peaks.select("uid", _money_total("peak.debt").alias("peak_debt"), F.col("peak.day").alias("peak_date"), F.col("peak.loans").alias("open_loans"))
+
+
+def time_to_first_loan(profiles: DataFrame, purchases: DataFrame, loans: DataFrame) -> DataFrame:
+    """How soon after their first purchase users start to borrow, by the Kaplan-Meier estimate.
+
+    Users who have not borrowed yet count as at risk up to the last date of any purchase or loan. Those who
+    borrowed before the day of their first purchase are left out.
+    """
+    rows = ledger(profile_ledger(profiles), purchase_ledger(purchases), loan_ledger(loans))
+    users = rows.groupBy("uid").agg(
+        *summary_columns("registered", "first_purchase"),
+        F.min(F.when(F.col("amount") != 0, F.col("event_time"))).alias("first_loan"),
+        F.max("event_time").alias("last_seen"),
+    )
+    users = _stored(users, "first-events")
+    end = users.agg(F.to_date(F.max("last_seen"))).first()[0]
+    followed = F.datediff(F.coalesce(F.to_date("first_loan"), F.lit(end).cast("date")), F.to_date("first_purchase"))
+    known = users.where("registered and uid is not null and first_purchase is not null").select("first_loan", followed.alias("days")).where("days >= 0")
+    # At most one row for each number of days.
+    days = known.groupBy("days").agg(F.count("first_loan").alias("borrowers"), F.count("*").alias("users"))
+    days = days.select("days", "borrowers", F.sum("users").over(Window.orderBy(F.desc("days"))).alias("at_risk"))
+    left = F.product(1 - F.col("borrowers") / F.col("at_risk")).over(Window.orderBy("days"))
+    return days.select("days", "at_risk", "borrowers", left.alias("share_without_loan")).where("borrowers > 0")
 
 
 def page_purchase_credit(click_lines: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -168,25 +220,47 @@ def page_purchase_credit(click_lines: DataFrame, purchases: DataFrame) -> DataFr
     )
 
 
-def click_visits(messages: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
-    """Visits of each user: runs of clicks with no longer pause than ``pause_minutes`` between them.
+def click_moments(messages: DataFrame) -> DataFrame:
+    """``(uid, event_time, page, until, clicks)``: different messages per user, second and page, each a visit of no length.
 
-    ``messages`` has decoded columns ``key`` (the uid) and ``value`` (click time, page, ...).
-    Messages equal in both are one click; those without a uid or a readable time are skipped.
+    ``messages`` has decoded columns ``key`` (the uid) and ``value`` (click time, page, ...); those without a uid or a readable time are skipped.
     """
-    clicks = messages.select("key", "value").distinct().select(
+    clicks = messages.select(
         nonblank("key").alias("uid"),
         event_time(click_field("value", 0)).alias("event_time"),
         nonblank(click_field("value", 1)).alias("page"),
     )
     clicks = clicks.where("uid is not null and event_time is not null")
-    moments = _stored(clicks.groupBy("uid", "event_time", "page").agg(F.count("*").alias("clicks")), "moments")
-    rows = latest_so_far(moments.withColumn("seen", F.col("event_time")), "seen", "previous", strictly_before=True)
+    moments = clicks.groupBy("uid", "event_time", "page").agg(F.count("*").alias("clicks"))
+    return moments.select("uid", "event_time", "page", F.col("event_time").alias("until"), "clicks")
+
+
+def joined_visits(parts: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
+    """Join parts of visits (``event_time`` to ``until``) that lie no further apart than the pause.
+
+    The result is of the same form, with a row for each visit and page, so it may be joined with further parts.
+    """
+    rows = highest_before(_stored(parts, "visit-parts"), "until", "previous")
     new = F.col("previous").isNull() | (F.col("event_time") - F.col("previous") > F.make_dt_interval(mins=F.lit(pause_minutes)))
     visits = latest_so_far(rows.withColumn("start", F.when(new, F.col("event_time"))), "start", "visit_start")
-    return visits.groupBy("uid", "visit_start").agg(
-        F.max("event_time").alias("visit_end"), F.sum("clicks").alias("clicks"), F.count_distinct("page").alias("pages")
-    ).select("uid", "visit_start", "visit_end", "clicks", "pages")
+    joined = visits.groupBy("uid", "visit_start", "page").agg(F.max("until").alias("until"), F.sum("clicks").alias("clicks"))
+    return joined.withColumnRenamed("visit_start", "event_time")
+
+
+def visit_summary(parts: DataFrame) -> DataFrame:
+    """One row per visit from its rows per page."""
+    visits = parts.groupBy("uid", F.col("event_time").alias("visit_start")).agg(
+        F.max("until").alias("visit_end"), F.sum("clicks").alias("clicks"), F.count("page").alias("pages")
+    )
+    return visits.select("uid", "visit_start", "visit_end", "clicks", "pages")
+
+
+def click_visits(messages: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
+    """Visits of each user: runs of clicks with no longer pause than ``pause_minutes`` between them.
+
+    Messages equal in ``key`` and ``value`` are one click.
+    """
+    return visit_summary(joined_visits(click_moments(messages.select("key", "value").distinct()), pause_minutes))
 
 
 # Oracle SQL (DuckDB): one sorted history per user.
@@ -230,6 +304,31 @@ SELECT uid, strftime(date_trunc('month', t) + to_months(CAST(k AS INTEGER)), '%Y
        SUM(CASE WHEN k = n THEN m - part * (n - 1) ELSE part END) AS due_total
 FROM i GROUP BY 1, 2"""
 
+USER_PEAK_DEBT_SQL = f"""
+WITH l AS (SELECT uid, CAST({_T.format(c='loan_time')} AS DATE) AS d, {_M.format(c='loan_amount')} AS m, TRY_CAST(trim(plannum) AS INTEGER) AS n
+           FROM ({LOANS_SQL}) x WHERE uid <> '' AND trim(plannum) IN ('1', '3', '6', '12')),
+ g AS (SELECT *, CAST(CAST(m * 1000000 AS HUGEINT) // (n * 10000) AS DECIMAL(18,0)) * 0.01 AS part FROM l WHERE d IS NOT NULL AND m > 0),
+ i AS (SELECT *, unnest(range(1, n + 1)) AS k FROM g),
+ c AS (SELECT uid, d, m AS debt, 1 AS loans FROM g
+       UNION ALL SELECT uid, CAST(d + to_months(CAST(k AS INTEGER)) AS DATE), -CASE WHEN k = n THEN m - part * (n - 1) ELSE part END,
+                        CASE WHEN k = n THEN -1 ELSE 0 END FROM i),
+ t AS (SELECT uid, d, SUM(debt) AS debt, SUM(loans) AS loans FROM c GROUP BY uid, d),
+ r AS (SELECT uid, d, SUM(debt) OVER w AS debt, SUM(loans) OVER w AS loans FROM t WINDOW w AS (PARTITION BY uid ORDER BY d))
+SELECT uid, debt AS peak_debt, d AS peak_date, CAST(loans AS BIGINT) AS open_loans
+FROM r QUALIFY row_number() OVER (PARTITION BY uid ORDER BY debt DESC, d) = 1"""
+
+TIME_TO_FIRST_LOAN_SQL = f"""
+WITH l AS (SELECT uid, CAST({_T.format(c='loan_time')} AS DATE) AS d, {_M.format(c='loan_amount')} AS m FROM ({LOANS_SQL}) x),
+ p AS (SELECT uid, CAST({_T.format(c='buy_time')} AS DATE) AS d FROM ({PURCHASES_SQL}) x),
+ e AS (SELECT MAX(d) AS d FROM (SELECT d FROM l UNION ALL SELECT d FROM p) x),
+ u AS (SELECT uid, (SELECT MIN(d) FROM p WHERE p.uid = u.uid) AS bought, (SELECT MIN(d) FROM l WHERE l.uid = u.uid AND m <> 0) AS borrowed
+       FROM user_profiles u),
+ f AS (SELECT borrowed, date_diff('day', bought, COALESCE(borrowed, (SELECT d FROM e))) AS days FROM u WHERE bought IS NOT NULL),
+ g AS (SELECT days, COUNT(borrowed) AS borrowers, COUNT(*) AS n FROM f WHERE days >= 0 GROUP BY days),
+ r AS (SELECT days, borrowers, SUM(n) OVER (ORDER BY days DESC) AS at_risk FROM g)
+SELECT CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, borrowers, product(1 - borrowers / at_risk) OVER (ORDER BY days) AS share_without_loan
+FROM r QUALIFY borrowers > 0"""
+
 PAGE_PURCHASE_CREDIT_SQL = f"""
 WITH c AS (SELECT uid, t, MAX(page) AS page FROM ({_CLICKS}) x WHERE page <> '' AND t IS NOT NULL GROUP BY uid, t),
  p AS ({_BOUGHT})

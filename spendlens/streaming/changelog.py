@@ -56,7 +56,8 @@ def start_changelog(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(table, batch_id))
         if keys and (batch_id + 1) % snapshot_every == 0:
-            write_snapshot(batch.sparkSession, table, keys, batch_id)
+            spark = batch.sparkSession
+            store_snapshot(spark, table, batch_id, lambda: current_view(spark, table, keys))
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -108,13 +109,12 @@ def latest_snapshot(spark: SparkSession, table: str) -> int | None:
     return None if complete is None else complete.agg(F.max("batch_id")).first()[0]
 
 
-def write_snapshot(spark: SparkSession, table: str, keys: list[str], batch_id: int) -> None:
-    """Store the result up to ``batch_id``; a replayed batch finds its snapshot complete and keeps it."""
+def store_snapshot(spark: SparkSession, table: str, batch_id: int, result: Callable[[], DataFrame]) -> None:
+    """Store the ``result`` up to ``batch_id``; a replayed batch finds its snapshot complete and keeps it."""
     covered = latest_snapshot(spark, table)
     if covered is not None and covered >= batch_id:
         return
-    view = current_view(spark, table, keys)
-    view.write.mode("overwrite").parquet(batch_folder(f"{table.rstrip('/')}-snapshots", batch_id))
+    result().write.mode("overwrite").parquet(batch_folder(f"{table.rstrip('/')}-snapshots", batch_id))
     spark.range(1).coalesce(1).write.mode("overwrite").parquet(batch_folder(f"{table.rstrip('/')}-complete", batch_id))
 
 

@@ -77,15 +77,6 @@ def start_consumer(
     return start_batches(decoded, handle, checkpoint, trigger)
 
 
-def start_click_table(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Add the decoded key and value of every record to the table ``out``, each pair once a batch."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(batch_folder(out, batch_id))
-
-    return start_batches(decoded_messages(records).select("key", "value"), handle, checkpoint, trigger)
-
-
 def start_archive(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Append every record, decoded, to the Parquet table ``out`` exactly once."""
     decoded = decoded_messages(records).select(

@@ -88,3 +88,26 @@ def test_empty_tables_give_empty_answers(table):
     assert journeys.buyer_rfm_scores(purchases).count() == 0
     assert journeys.page_purchase_credit(lines, purchases).count() == 0
     assert journeys.click_visits(table(["key", "value"], [])).count() == 0
+
+
+def test_peak_debt_is_the_first_highest_day(table):
+    loans = [
+        ("1", "2023-08-31 10:00:00", "300", "3"), ("1", "2023-09-30 00:00:00", "100", "1"), ("1", "2023-10-30 12:00:00", "100", "1"),
+        ("2", "2023-08-01 00:00:00", "0.01", " 3 "), ("3", "2023-08-01 00:00:00", "-5", "1"), ("3", "2023-08-01 00:00:00", "5", "2"),
+    ]
+    found = {r.uid: (r.peak_debt, str(r.peak_date), r.open_loans) for r in journeys.user_peak_debt(table(LOAN_COLUMNS, loans)).collect()}
+    # User 1 repays 100 on the last of September, the day of the second loan, so the debt never passes 300.
+    assert found == {"1": (Decimal(300), "2023-08-31", 1), "2": (Decimal("0.01"), "2023-08-01", 1)}
+
+
+def test_first_loans_of_users_still_waiting(table):
+    users = table(PROFILE_COLUMNS, [(str(u), None, None, None, None) for u in range(1, 7)])
+    purchases = [bought(str(u), "2023-08-01 10:00:00", "1") for u in (1, 2, 3)] + [bought("4", "2023-08-09 00:00:00", "1"), bought("5", "2023-08-05 00:00:00", "1")]
+    loans = [
+        ("1", "2023-08-01 09:00:00", "5", "1"), ("2", "2023-08-03 00:00:00", "5", "1"), ("3", "2023-08-02 00:00:00", "0", "1"),
+        ("5", "2023-08-04 00:00:00", "5", "1"), ("9", "2023-08-11 00:00:00", "5", "1"),
+    ]
+    found = journeys.time_to_first_loan(users, table(PURCHASE_COLUMNS, purchases), table(LOAN_COLUMNS, loans)).orderBy("days").collect()
+    # User 1 borrows on the first day, user 2 after two days, when users 3 and 4 are still without a loan; user 5 borrowed before buying.
+    assert [tuple(r)[:3] for r in found] == [(0, 4, 1), (2, 3, 1)]
+    assert [round(r.share_without_loan, 9) for r in found] == [0.75, 0.5]
