@@ -93,3 +93,9 @@ def test_streaming_jobs_resume_from_their_state(spark, tiny_dir, tiny):
     archive = tempfile.mkdtemp(prefix="spendlens-archive-")
     jobs.archive_click_messages(spark, tiny_dir, state_dir=archive)
     assert jobs.archive_click_messages(spark, tiny_dir, state_dir=archive).count() == tiny.click_messages().count()
+
+
+def test_preview_prints_the_first_rows_in_order(spark, capsys):
+    jobs.preview(spark.createDataFrame([(str(u), "x" * 30) for u in range(39, 9, -1)], "uid string, note string"), "uid")
+    shown = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert shown == ["uid", *map(str, range(10, 30))]
