@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions import MONEY, MONEY_TOTAL, click_field, click_uid, event_time, money, nonblank
+from spendlens.functions import MONEY_TOTAL, click_field, click_uid, event_time, money, nonblank
 from spendlens.operators.ledger import (
     click_ledger,
     ledger,
