@@ -1,14 +1,15 @@
 """Benchmark decontamination: texts that hold most of a test item, in whatever order.
 
-Words are lower-cased (A-Z) runs of letters and digits. Places where a text and a
-test item share a few consecutive words are seeds. Greedy string tiling joins seeds
-into matches and marks the longest one first, then the longest among what is left,
-so that no word is used twice. An item counts as leaked if the marked words make up enough
+Words are lower-cased (A-Z) runs of letters and digits. A few consecutive words that a text and a
+test item share are a seed. Items that shared seeds could cover well enough are compared with the text by greedy
+string tiling: the longest match is marked first, then the longest among what is left,
+so that no word is used twice. Running Karp-Rabin hashes find each match, so repeated words cost no more than
+others. An item counts as leaked if the marked words make up enough
 of it; a passage whose sentences were reordered is still covered by its sentences.
 
-Test items are handled in blocks of limited size, each sent to all tasks, so
-that any number of items works; every block reads the texts once. Items shorter than
-a seed cannot be found. Null texts hold nothing.
+Items shorter than a seed are leaked where all their words stand together. Leave out items of one or two
+words that ordinary texts hold too. Test items are handled in blocks of limited size, each sent to all tasks, so
+that any number of items works; every block reads the texts once. Null texts hold nothing.
 """
 
 from __future__ import annotations
@@ -29,71 +30,101 @@ BLOCK_BYTES = 32 << 20
 
 
 class Items:
-    """Seeds of some test items, sorted by hash."""
+    """Seeds of some test items: for every seed length their hashes in order, and where they start."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, seed_words: int):
         found = words.block(texts, lower=True, separators=words.PUNCTUATION)
-        self.ids, self.seed_words = ids, seed_words
-        self.sizes, self.words = found.counts(), found.word_hashes()
-        starts = found.windows(seed_words)
-        hashes = words.window_hashes(self.words, starts, seed_words)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.starts = hashes[order], starts[order]
-        self.first, self.item = found.first, np.repeat(np.arange(found.rows), self.sizes)
+        self.ids, self.sizes, self.words, self.first = ids, found.counts(), found.word_hashes(), found.first
+        self.item, self.seed_words = found.row_of_word(), seed_words
+        self.seeds: list[tuple[int, np.ndarray, np.ndarray]] = []
         self.likely = np.zeros(1 << 22, bool)
-        self.likely[self._slot(hashes)] = True
+        for length in range(1, seed_words + 1):
+            starts = found.windows(length)
+            if length < seed_words:
+                starts = starts[self.sizes[self.item[starts]] == length]
+            if len(starts):
+                hashes = words.window_hashes(self.words, starts, length)
+                order = np.argsort(hashes, kind="stable")
+                self.seeds.append((length, hashes[order], starts[order]))
+                self.likely[self._slot(hashes)] = True
 
     def _slot(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes & np.uint64(len(self.likely) - 1)).astype(np.int64)
 
-    def seeds(self, own: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All places where a text's word position and an item's word position share a seed."""
-        hashes = words.window_hashes(own, starts, self.seed_words)
-        kept = self.likely[self._slot(hashes)]
-        hashes, starts = hashes[kept], starts[kept]
-        low = np.searchsorted(self.hashes, hashes, side="left")
-        times = np.searchsorted(self.hashes, hashes, side="right") - low
-        here = np.repeat(starts, times)
-        there = self.starts[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
-        same = np.ones(len(here), bool)
-        for k in range(self.seed_words):
-            same &= own[here + k] == self.words[there + k]
-        return here[same], there[same]
-
-
-def tiled_words(here: np.ndarray, there: np.ndarray, seed_words: int) -> int:
-    """How many words greedy string tiling marks, given all seeds of a text and an item."""
-    order = np.lexsort((here, here - there))
-    here, there, marked = here[order], there[order], 0
-    while len(here):
-        # Seeds that follow one another in both texts form one match.
-        broken = (np.diff(here) != 1) | (np.diff(there) != 1)
-        edges = np.r_[0, np.flatnonzero(broken) + 1, len(here)]
-        longest = np.argmax(np.diff(edges))
-        a, n = edges[longest], np.diff(edges)[longest] + seed_words - 1
-        marked += int(n)
-        free = [(at + seed_words <= at[a]) | (at >= at[a] + n) for at in (here, there)]
-        keep = free[0] & free[1]
-        here, there = here[keep], there[keep]
-    return marked
+    def candidates(self, found: words.Block, own: np.ndarray, coverage: float) -> Iterator[tuple[int, int]]:
+        """Each text and item whose shared seeds hold enough of the item's words."""
+        for length, seeds, places in self.seeds:
+            starts = found.windows(length)
+            hashes = words.window_hashes(own, starts, length)
+            kept = self.likely[self._slot(hashes)]
+            hashes, starts = hashes[kept], starts[kept]
+            low, high = (np.searchsorted(seeds, hashes, side=side) for side in ("left", "right"))
+            shared = high > low
+            row = np.searchsorted(found.first, starts[shared], side="right") - 1
+            # A seed counts once a text, however often it stands there.
+            once, at = np.unique(row * len(seeds) + low[shared], return_index=True)
+            times = (high - low)[shared][at]
+            row, there = np.repeat(once // len(seeds), times), places[words.places(once % len(seeds), times)]
+            order = np.lexsort((there, row))
+            row, there = row[order], there[order]
+            item = self.item[there]
+            new = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(item) != 0)][: len(row)])
+            if len(new):
+                covered = np.minimum(np.diff(there, append=0), length)
+                covered[np.r_[new[1:], len(row)] - 1] = length
+                enough = np.add.reduceat(covered, new) >= coverage * self.sizes[item[new]]
+                yield from zip(row[new[enough]].tolist(), item[new[enough]].tolist(), strict=True)
+
+
+def _shared_run(text: np.ndarray, item: np.ndarray, free: list[np.ndarray], length: int) -> tuple[int, int] | None:
+    """Where ``length`` unmarked words of a text and an item are equal; None if they are nowhere."""
+    found = []
+    for side, unmarked in zip((text, item), free, strict=True):
+        marked = np.r_[0, np.cumsum(~unmarked)]
+        starts = np.flatnonzero(marked[length:] == marked[:-length])
+        found.append((starts, words.window_hashes(side, starts, length)))
+    (here, own), (there, wanted) = found
+    if not len(here) or not len(there):
+        return None
+    order = np.argsort(wanted, kind="stable")
+    at = np.searchsorted(wanted[order], own, side="right") - 1
+    same = np.flatnonzero((at >= 0) & (wanted[order[at]] == own))
+    if not len(same):
+        return None
+    here, there = here[same], there[order[at[same]]]
+    first = np.argmin(here - there)
+    return int(here[first]), int(there[first])
+
+
+def tiled_words(text: np.ndarray, item: np.ndarray, seed_words: int) -> int:
+    """How many words of an item greedy string tiling marks, given the word hashes of a text and the item."""
+    free, marked, longest = [np.ones(len(text), bool), np.ones(len(item), bool)], 0, min(len(text), len(item))
+    while True:
+        # A shared run of some length holds shared runs of all smaller ones.
+        low, high, match = seed_words, longest, None
+        while low <= high:
+            length = (low + high) // 2
+            found = _shared_run(text, item, free, length)
+            if found:
+                low, match, longest = length + 1, found, length
+            else:
+                high = length - 1
+        if match is None:
+            return marked
+        for unmarked, start in zip(free, match, strict=True):
+            unmarked[start : start + longest] = False
+        marked += longest
 
 
 def leaks(texts: pa.Array, items: Items, coverage: float) -> list[tuple[int, int, int]]:
     """``(text, item, marked words)`` for every item that a text covers well enough."""
     found = words.block(texts, lower=True, separators=words.PUNCTUATION)
-    own = found.word_hashes()
-    here, there = items.seeds(own, found.windows(items.seed_words))
-    row, item = np.searchsorted(found.first, here, side="right") - 1, items.item[there]
-    order = np.lexsort((item, row))
-    here, there, row, item = here[order], there[order], row[order], item[order]
-    edges = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(item) != 0), True]) if len(row) else []
-    result = []
-    for a, b in zip(edges, edges[1:], strict=False):
-        needed = coverage * items.sizes[item[a]]
-        if (b - a) * items.seed_words >= needed:
-            marked = tiled_words(here[a:b], there[a:b], items.seed_words)
-            if marked >= needed:
-                result.append((int(row[a]), int(item[a]), marked))
+    own, result = found.word_hashes(), []
+    for row, item in items.candidates(found, own, coverage):
+        text, wanted = (side[first[k] : first[k + 1]] for side, first, k in ((own, found.first, row), (items.words, items.first, item)))
+        marked = tiled_words(text, wanted, min(items.seed_words, len(wanted)))
+        if marked >= coverage * len(wanted):
+            result.append((row, item, marked))
     return result
 
 

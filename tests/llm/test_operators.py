@@ -149,11 +149,62 @@ def test_reordered_test_items_are_found(spark, empty):
     turned = "Zeta eta theta iota kappa lambda mu! Alpha, beta gamma delta epsilon."
     texts = spark.createDataFrame([(1, f"so {turned}", ""), (2, item[:30], ""), (3, None, ""), (4, "clean", "")], SCHEMA)
     tests = spark.createDataFrame([(9, item), (9, item), (8, None), (7, "clean")], "item_id int, text string")
-    assert [(r.doc_id, r.item_id, r.coverage) for r in decontamination.benchmark_leaks(texts, tests).collect()] == [(1, 9, 1.0)]
-    assert sorted(r.doc_id for r in decontamination.without_leaks(texts, tests).collect()) == [2, 3, 4]
+    assert [(r.doc_id, r.item_id, r.coverage) for r in decontamination.benchmark_leaks(texts, tests).collect()] == [(1, 9, 1.0), (4, 7, 1.0)]
+    assert sorted(r.doc_id for r in decontamination.without_leaks(texts, tests).collect()) == [2, 3]
     assert decontamination.benchmark_leaks(empty, tests).count() == 0
 
 
+def tiled(text: list[str], item: list[str], least: int) -> int:
+    """Greedy string tiling over all pairs of places."""
+    free, marked = [[True] * len(text), [True] * len(item)], 0
+    while True:
+        best = (0, 0, 0, 0)
+        for a in range(len(text)):
+            for b in range(len(item)):
+                n = 0
+                while a + n < len(text) and b + n < len(item) and free[0][a + n] and free[1][b + n] and text[a + n] == item[b + n]:
+                    n += 1
+                best = max(best, (n, b - a, -a, b))
+        n, _, a, b = best
+        if n < least:
+            return marked
+        for side, start in zip(free, (-a, b), strict=True):
+            side[start : start + n] = [False] * n
+        marked += n
+
+
+def test_leaks_equal_greedy_tiling_of_all_pairs():
+    rng = random.Random(6)
+    text = lambda n: [rng.choice("abc") for _ in range(n)]
+    items, texts = [text(rng.randint(1, 14)) for _ in range(25)], [text(rng.randint(0, 40)) for _ in range(25)]
+    known = decontamination.Items(pa.array(range(25)), pa.array(map(" ".join, items)), 3)
+    found = decontamination.leaks(pa.array(map(" ".join, texts)), known, 0.8)
+    wanted = [(i, k, tiled(t, item, min(3, len(item)))) for i, t in enumerate(texts) for k, item in enumerate(items)]
+    assert sorted(found) == [w for w in wanted if w[2] >= 0.8 * len(items[w[1]])]
+
+
+def test_short_items_and_repeated_words():
+    items = decontamination.Items(pa.array([1, 2, 3]), pa.array(["who wrote hamlet", "so " * 300, ""]), 5)
+    texts = pa.array(["Quiz: who wrote Hamlet?", "hamlet wrote who", "so " * 1_000_000, None])
+    assert sorted(decontamination.leaks(texts, items, 0.8)) == [(0, 0, 3), (2, 1, 300)]
+
+
+def test_common_license_notices(spark):
+    wanted = {
+        "This work is CC BY 4.0.": ["cc-by"],
+        "Creative Commons Attribution-NonCommercial 4.0": ["cc-by-nc"],
+        "Creative Commons Attribution license": ["cc-by"],
+        "released under the BSD license": ["bsd"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "Under the MIT license, or the GNU Lesser General Public License": ["mit", "lgpl"],
+        "Apache License, Version 2.0": ["apache-2"],
+        "a licence to print money": [],
+    }
+    texts = spark.createDataFrame([(i, t, "") for i, t in enumerate(wanted)], SCHEMA)
+    found = {r.doc_id: [n.label for n in r.notices] for r in licenses.license_notices(texts).collect()}
+    assert [found[i] for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_license_expressions():
     assert licenses.parse_expression(" (MIT OR GPL-2.0 WITH Classpath-exception-2.0) AND MPL-2.0") == (["mit", "gpl-2.0", "mpl-2.0"], 0.7)
     assert all(licenses.parse_expression(bad) is None for bad in ("", "MIT OR", "(MIT", "MIT)", "MIT GPL"))
@@ -215,6 +266,13 @@ def test_known_lines_go(spark, empty):
     assert lines.without_known_lines(empty).count() == 0
 
 
+def test_lines_with_other_numbers_stay(spark):
+    texts = [(1, "The order total was 1370 euros.", ""), (2, "The order total was 1250 euros.", ""), (3, "The order total is 1370 euros.", "")]
+    texts += [(4, "The order total was 1371 euros.", "")]
+    found = {r.doc_id: r.text for r in lines.without_known_lines(spark.createDataFrame(texts, SCHEMA)).collect()}
+    assert found == {1: texts[0][1], 2: texts[1][1], 3: "", 4: texts[3][1]}
+
+
 def test_packing_is_gapless_and_near_its_bound(spark):
     rng = random.Random(4)
     sizes = [rng.choice([rng.randint(1, 100), rng.randint(30, 70)]) for _ in range(3000)]
