@@ -30,23 +30,49 @@ BASE_NOTICES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: All notice phrases and the label each stands for.
+#: All notice phrases and the label each stands for; one phrase may begin or hold another.
 NOTICES = BASE_NOTICES | {
+    "mit license": "mit",
     "permission is hereby granted free of charge": "mit",
+    "licensed under the apache license": "apache",
+    "bsd license": "bsd",
+    "2 clause bsd": "bsd-2-clause",
+    "3 clause bsd": "bsd-3-clause",
     "redistribution and use in source and binary forms": "bsd",
+    "isc license": "isc",
+    "permission to use copy modify and or distribute this software": "isc",
+    "boost software license": "bsl",
+    "zlib license": "zlib",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "released into the public domain": "public-domain",
+    "dedicated to the public domain": "public-domain",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
     "gnu lesser general public license": "lgpl",
     "gnu general public license": "gpl",
     "gnu affero general public license": "agpl",
+    "gnu free documentation license": "gfdl",
+    "cc0 1 0": "cc0",
+    "creative commons zero": "cc0",
+    "cc by 2 0": "cc-by",
+    "cc by 3 0": "cc-by",
+    "cc by 4 0": "cc-by",
     "cc by sa": "cc-by-sa",
     "cc by nd": "cc-by-nd",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
     "all rights reserved": "all-rights-reserved",
 }
 
 #: How freely a license lets a text be reused, by the beginning of its name; the longest fitting one counts.
 FREEDOM = {
-    "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "unlicense": 1.0, "cc-by": 0.9,
-    "mpl": 0.7, "lgpl": 0.6, "cc-by-sa": 0.6, "gpl": 0.4, "agpl": 0.3,
+    "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "unlicense": 1.0, "public-domain": 1.0,
+    "bsl": 1.0, "zlib": 1.0, "cc-by": 0.9, "mpl": 0.7, "epl": 0.7, "eupl": 0.6, "lgpl": 0.6, "cc-by-sa": 0.6, "gfdl": 0.4, "gpl": 0.4, "agpl": 0.3,
     "cc-by-nd": 0.2, "cc-by-nc": 0.2, "all-rights-reserved": 0.1,
 }
 UNKNOWN_FREEDOM = 0.5
@@ -162,7 +188,20 @@ def _scan(part: words.Block, automaton: ahocorasick.Automaton) -> list[tuple[int
         line = np.flatnonzero((rest == 10) | (rest == 13))
         parsed = parse_expression(tagged_expression(rest[: line[0] if len(line) else None].tobytes().decode(errors="replace")))
         found += [(row, place, phrase, name, parsed[1]) for name in (parsed[0] if parsed else [])]
-    return sorted(found)
+    return _outermost(found)
+
+
+def _outermost(found: list[tuple[int, int, str, str, float]]) -> list[tuple[int, int, str, str, float]]:
+    """The notices in order, without those that lie within a longer one; base notices always stay."""
+    kept, row, end = [], -1, 0
+    for one in sorted(found, key=lambda f: (f[0], f[1], -len(f[2]), f[3])):
+        until = one[1] + one[2].count(" ") + 1
+        if one[0] != row or until > end or one[2] == _TAG:
+            row, end = one[0], until
+        elif one[2] not in BASE_NOTICES:
+            continue
+        kept.append(one)
+    return kept
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
