@@ -5,7 +5,8 @@ cut into one segment more than edits are allowed, so that two close lines share
 at least one of the shorter line's segments unchanged. Segments are indexed by line length and
 number; a longer or equal line looks up only those substrings of its own that can be that segment, given where
 edits may have moved it. Letter counts rule out most chance matches inside the
-join, and a bit-parallel edit distance limited to a narrow band decides the rest.
+join, and a bit-parallel edit distance limited to a narrow band decides the rest. Lines with different
+numbers say different things and are never close, so a line's digits are part of all its keys.
 
 Everything here is a DataFrame expression; no Python runs on the executors. Lines are known by
 their 64-bit hash and length until texts are compared.
@@ -24,6 +25,8 @@ MIN_CHARS = 20
 #: Letters counted to rule out lines that differ too much: the frequent ones, then the others.
 LETTERS = "entirsaodlhucmp"
 OTHER_LETTERS = "gbfywkvxzjq"
+#: What is left out to compare the numbers of two lines: all but digits, and digits inside a word.
+NOT_NUMBERS = r"(?<=\p{L})[0-9]+(?=\p{L})|[^0-9]+"
 #: Size of the filter that spares texts no candidate needs from being shuffled: at most 4 MB.
 FILTER_WORDS = 1 << 18
 
@@ -67,7 +70,7 @@ def _indexed(max_edits: int) -> Column:
     keys = []
     for k in range(max_edits + 1):
         start, length = _segment(F.col("size"), k, max_edits + 1)
-        keys.append(F.xxhash64(F.col("size"), F.lit(k), F.substr("line", start + 1, length)))
+        keys.append(F.xxhash64(F.col("size"), F.lit(k), F.col("digits"), F.substr("line", start + 1, length)))
     return F.array(*keys)
 
 
@@ -84,7 +87,7 @@ def _probed(max_edits: int) -> Column:
             start, length = _segment(size, k, max_edits + 1)
             rest = max_edits - k
             for move in range(max(-k, shorter - rest), min(k, shorter + rest) + 1):
-                keys.append(F.xxhash64(size, F.lit(k), F.substr("line", start + 1 + move, length)))
+                keys.append(F.xxhash64(size, F.lit(k), F.col("digits"), F.substr("line", start + 1 + move, length)))
     return F.array_distinct(F.array(*keys))
 
 
@@ -140,7 +143,8 @@ def _maybe_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def close_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``(a, b)``: keys of all pairs of different lines at most ``max_edits`` edits apart, each pair once."""
+    """``(a, b)``: keys of all pairs of different lines with equal numbers at most ``max_edits`` edits apart, each pair once."""
+    lines = lines.withColumn("digits", F.regexp_replace("line", NOT_NUMBERS, ""))
     once = lines.select("key", _packed([F.col("size"), *_letters(LETTERS)]).alias("counts"), _packed(_letters(OTHER_LETTERS)).alias("others"), _indexed(max_edits).alias("own"), _probed(max_edits).alias("probes"))
     once = stored(once.dropDuplicates(["key"]), "segments")
     entry = lambda name, keys: once.select(
@@ -188,7 +192,7 @@ def without_known_lines(
     """``docs`` with known lines removed from the text, and two more columns at the end.
 
     A line is known if an equal one, or one at most ``max_edits`` edits away, stands before it in the
-    order of ids, repeated ids' texts and lines. The new columns ``lines`` and ``removed lines`` count a text's lines.
+    order of ids, repeated ids' texts and lines, and has the same numbers. The new columns ``lines`` and ``removed lines`` count a text's lines.
     Null texts stay null and have none. Of rows equal in id and text each keeps the lines of the first.
     """
     known = known_lines(_rows(docs, id_col, text_col), max_edits, min_chars).toDF("known row", "known lines")
