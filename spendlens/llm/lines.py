@@ -6,7 +6,7 @@ at least one of the shorter line's segments unchanged. Segments are indexed by l
 number; a longer or equal line looks up only those substrings of its own that can be that segment, given where
 edits may have moved it. Letter counts rule out most chance matches inside the
 join, and a bit-parallel edit distance limited to a narrow band decides the rest. Lines with different
-numbers say different things and are never close, so a line's digits are part of all its keys.
+numbers say different things and are never close.
 
 Everything here is a DataFrame expression; no Python runs on the executors. Lines are known by
 their 64-bit hash and length until texts are compared.
@@ -70,7 +70,7 @@ def _indexed(max_edits: int) -> Column:
     keys = []
     for k in range(max_edits + 1):
         start, length = _segment(F.col("size"), k, max_edits + 1)
-        keys.append(F.xxhash64(F.col("size"), F.lit(k), F.col("digits"), F.substr("line", start + 1, length)))
+        keys.append(F.xxhash64(F.col("size"), F.lit(k), F.substr("line", start + 1, length)))
     return F.array(*keys)
 
 
@@ -87,7 +87,7 @@ def _probed(max_edits: int) -> Column:
             start, length = _segment(size, k, max_edits + 1)
             rest = max_edits - k
             for move in range(max(-k, shorter - rest), min(k, shorter + rest) + 1):
-                keys.append(F.xxhash64(size, F.lit(k), F.col("digits"), F.substr("line", start + 1 + move, length)))
+                keys.append(F.xxhash64(size, F.lit(k), F.substr("line", start + 1 + move, length)))
     return F.array_distinct(F.array(*keys))
 
 
@@ -144,7 +144,6 @@ def _maybe_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def close_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``(a, b)``: keys of all pairs of different lines with equal numbers at most ``max_edits`` edits apart, each pair once."""
-    lines = lines.withColumn("digits", F.regexp_replace("line", NOT_NUMBERS, ""))
     once = lines.select("key", _packed([F.col("size"), *_letters(LETTERS)]).alias("counts"), _packed(_letters(OTHER_LETTERS)).alias("others"), _indexed(max_edits).alias("own"), _probed(max_edits).alias("probes"))
     once = stored(once.dropDuplicates(["key"]), "segments")
     entry = lambda name, keys: once.select(
@@ -164,7 +163,9 @@ def close_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     pairs = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
     # Comparing is much work for few bytes, so spread it evenly over the tasks.
     spread = pairs.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return stored(spread.filter(within_edits(F.col("a_line"), F.col("b_line"), max_edits)).select("a", "b"), "close")
+    numbers = lambda line: F.regexp_replace(line, NOT_NUMBERS, "")
+    close = spread.filter((numbers("a_line") == numbers("b_line")) & within_edits(F.col("a_line"), F.col("b_line"), max_edits))
+    return stored(close.select("a", "b"), "close")
 
 
 def known_lines(rows: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
