@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", words.SMALL_BLOCK_BYTES):
                 found = words.block(part.column("text"), lower=True)
                 hashes, row = shingle_hashes(found, length)
                 votes = set_votes(hashes, row, found.rows)

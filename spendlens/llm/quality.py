@@ -198,7 +198,7 @@ def score_quality(docs: DataFrame, model: Model, id_col: str = "doc_id", text_co
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", words.SMALL_BLOCK_BYTES):
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(score_texts(part.column("text"), model))], ["id", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -210,7 +210,7 @@ def good_documents(docs: DataFrame, model: Model, text_col: str = "text", thresh
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, text_col):
+            for part in words.slices(batch, text_col, words.SMALL_BLOCK_BYTES):
                 yield part.filter(pa.array(score_texts(part.column(text_col), model) >= threshold))
 
     return docs.mapInArrow(of, docs.schema)

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at once; a longer single text forms a block of its own.
 BLOCK_BYTES = 4 << 20
+#: The same for work that gathers nothing over a block's texts, and so gains nothing from a larger one but memory in use.
+SMALL_BLOCK_BYTES = 1 << 20
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
