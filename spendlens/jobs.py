@@ -17,7 +17,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from spendlens.plans import activity, approx, breakdowns, clicks, deliveries, forecast, journeys, lending, loading, segments, summaries
+from spendlens.plans import (
+    activity,
+    approx,
+    baskets,
+    breakdowns,
+    clicks,
+    deliveries,
+    forecast,
+    identities,
+    journeys,
+    lending,
+    loading,
+    segments,
+    summaries,
+)
 from spendlens.runtime import run_folder, write_and_reload
 from spendlens.sinks import format_line, write_lines, write_table
 from spendlens.sinks import MessageSink
@@ -716,6 +730,17 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.redelivered_messages(_tables(spark, data_dir).click_messages())
 
 
+def link_unregistered_uids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unregistered uids of purchases and loans, linked to the user they most likely misspell."""
+    t = _tables(spark, data_dir)
+    return identities.link_unregistered_uids(t.profiles(), t.purchases(), t.loans())
+
+
+def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of product categories that many of the same buyers buy."""
+    return baskets.categories_bought_together(_tables(spark, data_dir).purchases())
+
+
 # Approximate answers ------------------------------------------------------------------
 
 
