@@ -29,6 +29,7 @@ from spendlens.plans import (
     journeys,
     lending,
     loading,
+    page_paths,
     segments,
     summaries,
 )
@@ -741,6 +742,12 @@ def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.categories_bought_together(_tables(spark, data_dir).purchases())
 
 
+def page_removal_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases shared out among all pages on the way to them, by how many would be lost without each page."""
+    t = _tables(spark, data_dir)
+    return page_paths.page_removal_credit(t.click_lines(), t.purchases())
+
+
 # Approximate answers ------------------------------------------------------------------
 
 
