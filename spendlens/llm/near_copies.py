@@ -14,6 +14,10 @@ compared.
 first linked to the most frequent one among them, which joins most of a large
 group by one link a node. After that only links between different components are
 taken, so that no group is expanded into all its pairs, yet none is left apart.
+
+**Joins of variants.** Spark takes a table of variants to be about as small as the
+fingerprints it comes from, though it has 64 times as many rows. These joins ask for
+a merge join, since a broadcast would gather all variants on the driver.
 """
 
 from __future__ import annotations
@@ -106,13 +110,13 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     index = _variants(prints, max_bits)
     hubs = index.groupBy("bit", "rest").agg(F.max(F.struct("n", "print"))["print"].alias("hub"), F.count("*").alias("members"))
     near = _apart("print", "hub")
-    to_hubs = index.join(hubs.filter("members > 1"), ["bit", "rest"]).filter((near > 0) & (near <= max_bits))
+    to_hubs = index.hint("merge").join(hubs.filter("members > 1"), ["bit", "rest"]).filter((near > 0) & (near <= max_bits))
     to_hubs = stored(to_hubs.select(F.col("print").alias("a"), F.col("hub").alias("b")).distinct(), "links")
 
     grouped = prints.select("print").join(components(to_hubs).toDF("print", "root"), "print", "left")
     grouped = stored(grouped.select("print", F.coalesce("root", "print").alias("root")), "groups")
     side = lambda name: _variants(grouped, max_bits).select("bit", "rest", F.col("print").alias(name), F.col("root").alias(f"{name}_root"))
-    across = side("a").join(side("b"), ["bit", "rest"]).filter((F.col("a_root") < F.col("b_root")) & (_apart("a", "b") <= max_bits))
+    across = side("a").hint("merge").join(side("b"), ["bit", "rest"]).filter((F.col("a_root") < F.col("b_root")) & (_apart("a", "b") <= max_bits))
     return to_hubs.union(across.select("a", "b").distinct())
 
 

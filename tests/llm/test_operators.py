@@ -109,6 +109,21 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([texts[0], texts[2], texts[5]], key=str)
 
 
+@pytest.mark.parametrize("operator", [near_copies.keep_one_of_each])
+def test_variants_are_never_gathered_on_the_driver(docs, monkeypatch, capsys, operator):
+    def explained(df, what, store=near_copies.stored):
+        df.explain()
+        return store(df, what)
+
+    for module in (near_copies, components):
+        monkeypatch.setattr(module, "stored", explained)
+    operator(docs)
+    plans = capsys.readouterr().out.split("== Physical Plan ==")
+    joins = [p for p in plans if "explode" in p and "Join" in p]
+    assert len(joins) == 2
+    assert not any("Broadcast" in p for p in joins)
+
+
 def test_half_replaced_texts(docs, rows, empty):
     found = fingerprints.edit_stability(docs).collect()
     order = sorted(((i, t or "") for i, t, _ in rows), key=lambda r: (r[0] is None, -(r[0] or 0), r[1].encode()))
