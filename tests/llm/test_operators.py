@@ -109,7 +109,7 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([texts[0], texts[2], texts[5]], key=str)
 
 
-@pytest.mark.parametrize("operator", [near_copies.keep_one_of_each])
+@pytest.mark.parametrize("operator", [near_copies.keep_one_of_each, near_copies.near_copies])
 def test_variants_are_never_gathered_on_the_driver(docs, monkeypatch, capsys, operator):
     def explained(df, what, store=near_copies.stored):
         df.explain()
