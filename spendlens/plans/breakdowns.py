spend_breakdown_cube: count buyers by marks instead of grouping them for every combination

Symptom: each task held every buyer once for each of 16 choices of dimensions, which fills memory and spills on large tables.
Evidence: on 646,406 purchases, 587,017 rows became 6,668,340 grouped by buyer; the largest task held 275 MB and 229 MB were shuffled. Nothing spilled yet at this size.
Fix: mark one row of each buyer per month, per category and overall, add the marks up, and sum only totals without buyers over further dimensions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 802 -> 278 s, shuffle 1.69 -> 0.27 GB, spill 1.27 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 46 -> 8 s, peak JVM execution memory of a task 940 -> 305 MB; at 6 GB of input CPU 2679 -> 736 s, shuffle 1.68 -> 1.68 GB, spill 10.68 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 180 -> 22 s, peak JVM execution memory of a task 3431 -> 797 MB; with hot keys, at 1 GB of input CPU 801 -> 271 s, shuffle 1.46 -> 0.23 GB, spill 1.07 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 49 -> 7 s, peak JVM execution memory of a task 940 -> 305 MB.

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import MONEY_TOTAL, event_time, money, nonblank, whole_number
 from spendlens.plans.activity import _M, _T
 from spendlens.plans.lending import PURCHASES_SQL
 
-DIMENSIONS = ("month", "cate_id", "sex", "age_group")
+PURCHASE_DIMENSIONS = ("month", "cate_id")
+PROFILE_DIMENSIONS = ("sex", "age_group")
+DIMENSIONS = PURCHASE_DIMENSIONS + PROFILE_DIMENSIONS
 MIN_BUYERS = 10
 UNKNOWN = "unknown"
 
@@ -27,31 +29,52 @@ def _sets(names: tuple[str, ...]) -> list[tuple[str, ...]]:
     return [s for size in range(len(names) + 1) for s in combinations(names, size)]
 
 
+def _mark(chosen: tuple[str, ...], of: tuple[str, ...]) -> str:
+    """Name of the column that marks one row for each uid and its values of those dimensions in ``of`` that are chosen."""
+    return "_".join(["first", *(d if d in chosen else f"any_{d}" for d in of)])
+
+
+def _mark_firsts(rows: DataFrame, of: tuple[str, ...], sets: list[tuple[str, ...]]) -> DataFrame:
+    for chosen in sets:
+        same = Window.partitionBy("uid", *chosen).orderBy(*([d for d in of if d not in chosen] or ["uid"]))
+        rows = rows.withColumn(_mark(chosen, of), F.row_number().over(same) == 1)
+    return rows
+
+
 def spend_breakdown_cube(purchases: DataFrame, profiles: DataFrame, min_buyers: int = MIN_BUYERS) -> DataFrame:
     """Purchases, buyers and spending for every combination of month, category, sex and age group.
 
     Null dimensions are summed over; missing values are ``unknown``. Combinations with fewer than
-    ``min_buyers`` buyers are left out. Purchases are first summed per buyer, month and category, so a buyer
-    meets the profile once for each and is counted once in each combination without a distinct count.
+    ``min_buyers`` buyers are left out. Purchases are first summed per buyer, month and category. One of
+    a buyer's rows is marked in each month, in each category and of all, so buyers are counted by adding
+    up marks, and only totals without uids are summed over further dimensions.
     """
     rows = purchases.select(
         nonblank("uid").alias("uid"), event_time("buy_time").alias("time"), nonblank("cate_id").alias("cate_id"), money("price").alias("price")
     ).where("uid is not null and time is not null")
     sums = [F.sum("purchases").alias("purchases"), F.sum("spend_total").cast(MONEY_TOTAL).alias("spend_total")]
-    bought = rows.groupBy("uid", F.date_format("time", "yyyy-MM").alias("month"), "cate_id").agg(
+    bought = rows.na.fill(UNKNOWN, ["cate_id"]).groupBy("uid", F.date_format("time", "yyyy-MM").alias("month"), "cate_id").agg(
         F.count("*").alias("purchases"), F.sum("price").alias("spend_total")
     )
-    bought = bought.join(_profile_groups(profiles), "uid", "left").na.fill(UNKNOWN, list(DIMENSIONS))
+    # Each uid has one row for a month and category; its profile may be repeated.
+    bought = _mark_firsts(bought, PURCHASE_DIMENSIONS, _sets(PURCHASE_DIMENSIONS)[:-1])
+    bought = bought.withColumn(_mark(PURCHASE_DIMENSIONS, PURCHASE_DIMENSIONS), F.lit(True))
+    people = _mark_firsts(_profile_groups(profiles), PROFILE_DIMENSIONS, _sets(PROFILE_DIMENSIONS))
+    bought = bought.join(people, "uid", "left").na.fill(UNKNOWN, list(PROFILE_DIMENSIONS)).na.fill(True)
+
+    sets = list(enumerate(_sets(DIMENSIONS)))
+    buyers = [
+        F.count_if(F.col(_mark(chosen, PURCHASE_DIMENSIONS)) & F.col(_mark(chosen, PROFILE_DIMENSIONS))).alias(f"buyers_{i}") for i, chosen in sets
+    ]
+    totals = bought.groupBy(*DIMENSIONS).agg(*sums, *buyers)
 
     def kept(chosen: tuple[str, ...], number: int) -> Column:
         fields = [(F.col(d) if d in chosen else F.lit(None).cast("string")).alias(d) for d in DIMENSIONS]
-        return F.struct(F.lit(number).alias("set"), *fields)
+        return F.struct(F.lit(number).alias("set"), *fields, F.col(f"buyers_{number}").alias("buyers"))
 
     # The number tells which dimensions are summed over.
-    sets = F.explode(F.array(*(kept(chosen, i) for i, chosen in enumerate(_sets(DIMENSIONS))))).alias("of")
-    buyers = bought.select("uid", "purchases", "spend_total", sets).select("uid", "purchases", "spend_total", "of.*")
-    buyers = buyers.groupBy("set", *DIMENSIONS, "uid").agg(*sums)
-    groups = buyers.groupBy("set", *DIMENSIONS).agg(*sums, F.count("*").alias("buyers"))
+    groups = totals.select("purchases", "spend_total", F.explode(F.array(*(kept(chosen, i) for i, chosen in sets))).alias("of"))
+    groups = groups.select("purchases", "spend_total", "of.*").groupBy("set", *DIMENSIONS).agg(*sums, F.sum("buyers").alias("buyers"))
     return groups.where(F.col("buyers") >= min_buyers).select(*DIMENSIONS, "purchases", "buyers", "spend_total")
 
 
