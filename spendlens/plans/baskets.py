@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from decimal import ROUND_CEILING, Decimal
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +19,70 @@ MIN_SHARE = "0.04"
 MIN_BUYERS = 5
 
 
+# Buyers whose categories are compared at once, in one task.
+BLOCK_BUYERS = 20_000
+
+
+def _held(baskets: pa.Table, categories: np.ndarray) -> np.ndarray:
+    """Who bought each of the ascending ``categories``: a row a category, a column a buyer."""
+    items = baskets["items"].combine_chunks()
+    values, buyer = items.flatten().to_numpy(), np.repeat(np.arange(len(items)), items.value_lengths().to_numpy())
+    known = np.isin(values, categories)
+    held = np.zeros((len(categories), len(items)), dtype=bool)
+    held[np.searchsorted(categories, values[known]), buyer[known]] = True
+    return held
+
+
+def _common_sets(categories: np.ndarray, held: np.ndarray, least: int, chosen: tuple[int, ...] = ()) -> Iterator[tuple[int, ...]]:
+    """Every set that at least ``least`` buyers bought in full, grown by one greater category at a time among its buyers."""
+    often = np.count_nonzero(held, axis=1) >= least
+    categories, held = categories[often], held[often]
+    for i, category in enumerate(categories.tolist()):
+        yield (*chosen, category)
+        yield from _common_sets(categories[i + 1 :], held[i + 1 :, held[i]], least, (*chosen, category))
+
+
+def frequent_sets(baskets: DataFrame, n: int, least: int, block_buyers: int = BLOCK_BUYERS) -> DataFrame:
+    """Sets of categories, ascending, that at least ``least`` of the ``n`` buyers bought in full, with their number.
+
+    A set with the wanted share of all buyers has it in some block of buyers too. So the sets with that share
+    in any block are found first, and then counted in all blocks.
+    """
+    blocks = max(1, -(-n // block_buyers))
+    baskets = baskets.select(F.pmod("buyer", F.lit(blocks)).alias("block"), "items")
+
+    def common(block: pa.Table) -> pa.Table:
+        share = -(-least * block.num_rows // n)
+        categories, buyers = np.unique(block["items"].combine_chunks().flatten().to_numpy(), return_counts=True)
+        often = categories[buyers >= share]
+        return pa.table({"items": pa.array(list(_common_sets(often, _held(block, often), share)), pa.list_(pa.int64()))})
+
+    def counted(block: pa.Table, sets: pa.Table) -> pa.Table:
+        categories = np.unique(sets["items"].combine_chunks().flatten().to_numpy())
+        of = dict(zip(categories.tolist(), _held(block, categories), strict=True))
+        buyers = [np.count_nonzero(reduce(np.logical_and, [of[c] for c in items])) for items in sets["items"].to_pylist()]
+        return pa.table({"items": sets["items"], "freq": pa.array(buyers, pa.int64())})
+
+    found = baskets.groupBy("block").applyInArrow(common, "items array<bigint>").distinct()
+    everywhere = found.crossJoin(baskets.sparkSession.range(blocks).withColumnRenamed("id", "block"))
+    counts = baskets.groupBy("block").cogroup(everywhere.groupBy("block")).applyInArrow(counted, "items array<bigint>, freq bigint")
+    return counts.groupBy("items").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= least)
+
+
 def categories_bought_together(purchases: DataFrame, min_share: str = MIN_SHARE, min_buyers: int = MIN_BUYERS) -> DataFrame:
     """Sets of two or more categories that at least ``min_share`` of all buyers, and ``min_buyers`` of them, bought in full.
 
     ``lift`` is how many times more buyers bought the whole set than if they chose each category
-    independently. Frequent sets are found by FP-growth, which spreads its trees over the tasks by category.
+    independently.
     """
     spark = purchases.sparkSession
     number = F.when(F.trim("cate_id").rlike(r"^\d+\z"), F.trim("cate_id").try_cast("bigint"))
     rows = purchases.select(nonblank("uid").alias("uid"), number.alias("category")).where("uid is not null and category is not null")
-    baskets = rows.groupBy("uid").agg(F.collect_set("category").alias("items")).select("items")
+    baskets = rows.groupBy("uid").agg(F.collect_set("category").alias("items")).select(F.xxhash64("uid").alias("buyer"), "items")
     baskets = write_and_reload(baskets, run_folder(spark, "baskets"))
     n = baskets.count()
     least = max(min_buyers, int((Decimal(min_share) * n).to_integral_value(ROUND_CEILING)))
-    # Half a buyer less than needed, since a share times the number of buyers may be rounded up to one more.
-    support = min(1.0, (least - 0.5) / max(n, 1))
-    sets = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets.where(F.col("freq") >= least)
-    sets = write_and_reload(sets.select(F.array_sort("items").alias("items"), "freq"), run_folder(spark, "category-sets"))
+    sets = write_and_reload(frequent_sets(baskets, n, least), run_folder(spark, "category-sets"))
 
     alone = sets.where("size(items) = 1").select(F.col("items")[0].alias("category"), (F.col("freq") / n).alias("share"))
     members = sets.where("size(items) > 1").select("items", "freq", F.explode("items").alias("category")).join(alone, "category")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import product
+import random
+from collections import Counter
+from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.plans import baskets, identities
 from spendlens.sources import LOAN_COLUMNS, PROFILE_COLUMNS, PURCHASE_COLUMNS
@@ -64,3 +67,13 @@ def test_category_sets_and_their_lift(table):
     }
     assert baskets.categories_bought_together(rows).count() == 0
     assert baskets.categories_bought_together(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block_buyers", [1, 12, 1000])
+def test_sets_of_all_buyers_are_found_in_blocks(spark, block_buyers):
+    rng = random.Random(4)
+    carts = [sorted(rng.sample([1, 2, 3, 5, 8, 2**40], rng.randint(1, 5))) for _ in range(60)]
+    counts = Counter(s for cart in carts for size in range(1, 6) for s in combinations(cart, size))
+    rows = spark.createDataFrame([(cart,) for cart in carts], "items array<bigint>").select(F.xxhash64("items").alias("buyer"), "items")
+    found = [(tuple(r["items"]), r.freq) for r in baskets.frequent_sets(rows, len(carts), 9, block_buyers).collect()]
+    assert sorted(found) == sorted((s, n) for s, n in counts.items() if n >= 9)
