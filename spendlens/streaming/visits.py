@@ -11,7 +11,7 @@ joined and stored as one snapshot, so a read meets one snapshot and the parts af
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions import click_field, event_time, money, nonblank
@@ -62,26 +62,40 @@ def visit_parts(spark: SparkSession, table: str, pause_minutes: int = PAUSE_MINU
     return joined_visits(parts.select("uid", "event_time", "page", "until", "clicks"), pause_minutes)
 
 
+def period_days(window_hours: int) -> int:
+    """Days in a period of clicks that purchases are joined with: two windows, or one day for shorter windows.
+
+    The window before a purchase touches two periods for every other purchase only, so fewer copies of
+    purchases are sent and remembered; longer periods would have a busy user's purchases meet more clicks in vain.
+    """
+    return max(1, window_hours // 12)
+
+
 def click_purchase_matches(records: DataFrame, purchases: DataFrame, window_hours: int = WINDOW_HOURS) -> DataFrame:
     """Every purchase with each page its buyer clicked in the ``window_hours`` before it; tables or streams.
 
     Messages equal in user, click time and page are one click; repeated purchase rows each match.
-    Users and days are joined first: a purchase meets the clicks of the few days that its window
-    touches, so a busy user's clicks lie in many small groups.
+    Users and periods are joined first: a purchase meets the clicks of the one or two periods that its
+    window touches, so a busy user's clicks lie in many small groups.
     """
     clicks = decoded_messages(records).select(
         nonblank("key").alias("clicker"),
         event_time(click_field("value", 0)).alias("click_time"),
         nonblank(click_field("value", 1)).alias("page"),
     )
-    clicks = clicks.dropna().dropDuplicates().withColumn("click_day", F.to_date("click_time"))
+    clicks = clicks.dropna().dropDuplicates()
     window = F.make_dt_interval(hours=F.lit(window_hours))
     bought = purchases.select(nonblank("uid").alias("uid"), event_time("buy_time").alias("buy_time"), money("price").alias("price"))
     bought = bought.where("uid is not null and buy_time is not null")
-    days = F.sequence(F.to_date(F.col("buy_time") - window), F.to_date("buy_time"))
-    bought = bought.withColumn("day", F.explode(days))
+    length = F.lit(period_days(window_hours))
+
+    def period(time: Column) -> Column:
+        day = F.unix_date(F.to_date(time))
+        return day - F.pmod(day, length)
+
+    bought = bought.withColumn("period", F.explode(F.sequence(period(F.col("buy_time") - window), period(F.col("buy_time")), length)))
     within = (F.col("click_time") <= F.col("buy_time")) & (F.col("click_time") >= F.col("buy_time") - window)
-    same = (F.col("uid") == F.col("clicker")) & (F.col("day") == F.col("click_day"))
+    same = (F.col("uid") == F.col("clicker")) & (F.col("period") == period(F.col("click_time")))
     return bought.join(clicks, same & within).select("uid", "buy_time", "price", "click_time", "page")
 
 

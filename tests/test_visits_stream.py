@@ -85,3 +85,30 @@ def test_stored_tables_as_streams(spark, odd):
     t = DataFolder(spark, odd.root)
     streamed = jobs.stream_click_purchase_matches(spark, odd.root)
     assert spark_bag(streamed) == spark_bag(visits.click_purchase_matches(t.click_messages(), t.purchases()))
+
+
+@pytest.mark.parametrize("hours", [1, 24, 60])
+def test_matches_equal_comparing_all_pairs(spark, inbox, hours):
+    rng = random.Random(hours)
+    at = lambda minutes: START + timedelta(minutes=minutes)
+    clicks = [(rng.choice("12"), 60 * rng.randrange(200), rng.choice("ab")) for _ in range(80)]
+    bought = [(rng.choice("12"), 60 * rng.randrange(200)) for _ in range(40)]
+    rows = [(u, str(at(m)), "5", "1", "7", "0") for u, m in bought] + [(None, str(at(0)), "5", "1", "7", "0"), ("1", None, "5", "1", "7", "0")]
+    purchases = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in PURCHASE_COLUMNS))
+    found = visits.click_purchase_matches(spark.createDataFrame(messages(clicks, 0), MESSAGE_SCHEMA), purchases, hours).collect()
+    expected = [(u, at(m), at(c), page) for u, m in bought for v, c, page in set(clicks) if u == v and 0 <= m - c <= 60 * hours]
+    assert sorted((r.uid, r.buy_time, r.click_time, r.page) for r in found) == sorted(expected)
+
+
+def test_every_other_purchase_is_remembered_once(spark, inbox):
+    schema = ", ".join(f"{c} string" for c in PURCHASE_COLUMNS)
+    deliver(spark, inbox, "click_messages", messages([("1", 0, "a")], 0), MESSAGE_SCHEMA)
+    deliver(spark, inbox, "purchase_records", [("1", str(START + timedelta(days=d)), "5", "1", "7", "0") for d in range(8)], schema)
+    t = DataFolder(spark, inbox)
+    matches = visits.click_purchase_matches(t.message_source().read_stream(spark), t.stream("purchase_records", schema))
+    table = tempfile.mkdtemp(prefix="spendlens-matches-") + "/matches"
+    query = visits.start_matches(matches, table, f"{table}-checkpoint")
+    run_to_end(query)
+    (join,) = (o for o in query.lastProgress["stateOperators"] if o["operatorName"] == "symmetricHashJoin")
+    # One click, and eight purchases of which four have a window that touches two periods.
+    assert join["numRowsTotal"] == 1 + 12
